@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadpulse.operators import documents, profiles, windows
 from roadpulse.operators import speed_analysis as sa
 from roadpulse.sources import read_table
 
@@ -68,3 +69,60 @@ def daily_overspeed_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_reading_per_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vehicle's most recent reading."""
     return sa.latest_reading_per_vehicle(_drive_log(spark, tables_dir))
+
+
+def overspeed_windows_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles whose mean speed in a ten-minute window is above 80 km/h."""
+    return windows.overspeed_windows_batch(_drive_log(spark, tables_dir), "10 minutes")
+
+
+def rules_batch_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Back-test of the enabled alert rules over ten-minute windows."""
+    return windows.rules_batch_eval(_drive_log(spark, tables_dir),
+                                    read_table(spark, tables_dir, "speed_rules"))
+
+
+def approx_distinct_vehicles_by_area_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct vehicles per area and UTC day."""
+    return profiles.approx_distinct_vehicles_by_area_day(_drive_log(spark, tables_dir))
+
+
+def speed_percentiles_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile speed per area."""
+    return profiles.speed_percentiles_by_area(_drive_log(spark, tables_dir))
+
+
+def lateness_quantiles_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate arrival-lag quantiles per UTC day."""
+    return profiles.lateness_quantiles_by_day(_drive_log(spark, tables_dir))
+
+
+def arrival_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per UTC day and lateness band."""
+    return profiles.arrival_lateness_profile(_drive_log(spark, tables_dir))
+
+
+def duplicate_readings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts of rows, exact repeats and corrected keys."""
+    return profiles.duplicate_readings_report(_drive_log(spark, tables_dir))
+
+
+def status_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per status file: rows, repeats, rejects, vehicles and time coverage."""
+    return profiles.status_file_audit(read_table(spark, tables_dir, "status_log"))
+
+
+def status_attribute_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each status attribute is present, null, absent or a string."""
+    return profiles.status_attribute_profile(read_table(spark, tables_dir, "status_log"))
+
+
+def keyed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed readings as sparse key-value documents."""
+    return documents.keyed_documents(_drive_log(spark, tables_dir))
+
+
+def keyed_documents_inverse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents built from the keyed readings, turned back into typed rows."""
+    return documents.keyed_documents_inverse(
+        documents.keyed_documents(_drive_log(spark, tables_dir)))
