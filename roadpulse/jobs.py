@@ -10,10 +10,15 @@ read back.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.operators import documents, profiles, windows
 from roadpulse.operators import speed_analysis as sa
+from roadpulse.plans import explore, status_load, storage
+from roadpulse.schemas import DRIVE_LOG
+from roadpulse.session import run_folder
 from roadpulse.sources import read_table
 
 
@@ -126,3 +131,104 @@ def keyed_documents_inverse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents built from the keyed readings, turned back into typed rows."""
     return documents.keyed_documents_inverse(
         documents.keyed_documents(_drive_log(spark, tables_dir)))
+
+
+# Stored tables and searches -------------------------------------------------
+
+DRIVING_COLUMNS = [f.name for f in DRIVE_LOG.fields]
+
+
+def _stored_driving(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
+    """drive_log loaded into a day-partitioned table of this run; the stored table."""
+    return storage.load_batch(_drive_log(spark, tables_dir), f"{run}/driving",
+                              sort_within=["vehicle_id", "event_time"])
+
+
+def driving_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """drive_log stored partitioned by event date, read back (repeats kept)."""
+    run = run_folder(spark, "driving_batch_load")
+    return _stored_driving(spark, tables_dir, run)
+
+
+def search_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored readings of 2026-03-08..14 in area A01 at 90 km/h or more."""
+    run = run_folder(spark, "search_loaded")
+    stored = _stored_driving(spark, tables_dir, run)
+    return explore.search_loaded(stored, datetime.date(2026, 3, 8), datetime.date(2026, 3, 14),
+                                 "A01", "90.00")
+
+
+def lookup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All keyed readings of the fleet test rig SC00000000."""
+    return explore.lookup_by_key(_drive_log(spark, tables_dir), "SC00000000")
+
+
+# Ad-hoc question answered by sql_query: overspeed readings per area and day,
+# the threshold taken from the named rule in the rule table.
+AREA_DAY_RULE_SQL = """
+SELECT d.area_id, date_from_unix_date(CAST(floor(unix_micros(d.event_time) / 86400000000) AS INT))
+         AS event_date,
+       count(*) AS n_readings, count(DISTINCT d.vehicle_id) AS n_vehicles,
+       max(d.speed_kmh) AS max_speed_kmh
+FROM drive_log d
+WHERE d.speed_kmh > (SELECT threshold FROM speed_rules WHERE rule_name = :rule)
+GROUP BY 1, 2
+"""
+
+
+def sql_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User SQL over the four telemetry tables (an overspeed-by-area-and-day example)."""
+    tables = {name: read_table(spark, tables_dir, name)
+              for name in ("drive_log", "drive_msgs", "status_log", "speed_rules")}
+    return explore.sql_query(spark, AREA_DAY_RULE_SQL, tables, {"rule": "overspeed_avg"})
+
+
+def area_leaders_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship question in SQL text over the stored driving table."""
+    run = run_folder(spark, "area_leaders_sql")
+    stored = _stored_driving(spark, tables_dir, run)
+    return explore.area_leaders_sql(spark, stored, "stored_drive_log")
+
+
+def area_leaders_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-day fastest vehicles per area, refreshed for every stored day."""
+    run = run_folder(spark, "area_leaders_daily_refresh")
+    stored = _stored_driving(spark, tables_dir, run)
+    days = [r[0] for r in stored.select("event_date").distinct().collect()]
+    table = storage.refresh_days(stored, sa.daily_area_leaders, days, f"{run}/daily_leaders")
+    return table.select("event_date", "area_id", "vehicle_id", "avg_speed_kmh", "n_readings")
+
+
+def driving_keyed_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """drive_log merged in arrival order, in four batches, into a keyed table."""
+    run = run_folder(spark, "driving_keyed_merge")
+    table = storage.merge_in_batches(_drive_log(spark, tables_dir), f"{run}/keyed", 4)
+    return table.select("vehicle_id", "event_time", "reading_id", "received_time", "area_id",
+                        "speed_kmh", "accel_step", "brake_step", "steer_angle", "turn_signal")
+
+
+# Status records ---------------------------------------------------------------
+
+def _status_ingest(spark: SparkSession, tables_dir: str, run: str) -> dict[str, DataFrame]:
+    return status_load.ingest_status(read_table(spark, tables_dir, "status_log"),
+                                     f"{run}/status", f"{run}/status_rejects")
+
+
+def status_batch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed status rows stored partitioned by event date (bad payloads quarantined)."""
+    run = run_folder(spark, "status_batch_ingest")
+    return _status_ingest(spark, tables_dir, run)["status"]
+
+
+def status_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined status records with raw payload and reason."""
+    run = run_folder(spark, "status_rejects")
+    return _status_ingest(spark, tables_dir, run)["rejects"]
+
+
+def status_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status records stored as keyed, loosely typed documents."""
+    run = run_folder(spark, "status_documents")
+    docs = status_load.store_status_documents(read_table(spark, tables_dir, "status_log"),
+                                              f"{run}/status_documents")
+    return docs.select("vehicle_id", "event_time", "reading_id", "attributes")

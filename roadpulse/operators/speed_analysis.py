@@ -241,3 +241,32 @@ WITH {KEYED_READINGS_SQL}
 SELECT vehicle_id, event_time, reading_id, area_id, speed_kmh FROM readings
 QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY event_time DESC) = 1
 """
+
+
+def daily_area_leaders(driving: DataFrame) -> DataFrame:
+    """Per UTC day and area, the vehicle(s) with the highest mean speed; ties kept.
+
+    ``driving`` may carry an ``event_date`` column (a day-partitioned table);
+    the keyed reduction never crosses days, since a key's event time fixes
+    its day. Columns: event_date, area_id, vehicle_id, avg_speed_kmh, n_readings.
+    """
+    readings = keyed_readings(driving, ["area_id", "speed_kmh"])
+    sums = (readings.where(F.col("area_id").isNotNull())
+            .groupBy(utc_date("event_time").alias("event_date"), "area_id", "vehicle_id")
+            .agg(*speed_aggregates()).where("n_readings > 0"))
+    means = sums.select("event_date", "area_id", "vehicle_id", *mean_columns(), "n_readings")
+    by_day_area = Window.partitionBy("event_date", "area_id").orderBy(F.desc("avg_speed_kmh"))
+    return (means.withColumn("_rank", F.rank().over(by_day_area))
+            .where("_rank = 1").drop("_rank"))
+
+
+DAILY_AREA_LEADERS_SQL = f"""
+WITH {KEYED_READINGS_SQL}, pairs AS (
+  SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date, area_id, vehicle_id,
+         {EXACT_MEAN_SQL} AS avg_speed_kmh, COUNT(speed_kmh) AS n_readings
+  FROM readings WHERE area_id IS NOT NULL
+  GROUP BY 1, 2, 3 HAVING COUNT(speed_kmh) > 0
+)
+SELECT * FROM pairs
+QUALIFY rank() OVER (PARTITION BY event_date, area_id ORDER BY avg_speed_kmh DESC) = 1
+"""
