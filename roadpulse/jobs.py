@@ -13,13 +13,18 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from roadpulse.functions import feed_codec
 
 from roadpulse.operators import documents, profiles, windows
 from roadpulse.operators import speed_analysis as sa
 from roadpulse.plans import explore, status_load, storage
-from roadpulse.schemas import DRIVE_LOG
+from roadpulse.schemas import DRIVE_LOG, READING
 from roadpulse.session import run_folder
-from roadpulse.sources import read_table
+from roadpulse.sources import read_table, stream_table
+from roadpulse.streaming import alerts, cumulative, feed, runner, upsert
 
 
 def _drive_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,3 +237,162 @@ def status_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = status_load.store_status_documents(read_table(spark, tables_dir, "status_log"),
                                               f"{run}/status_documents")
     return docs.select("vehicle_id", "event_time", "reading_id", "attributes")
+
+
+# Streams ------------------------------------------------------------------------
+# Each streaming job consumes its table as a stream with an availableNow
+# trigger (everything present, then stop), writes to its stores under a new
+# run folder, and returns the stored result.
+
+def _fanout(spark: SparkSession, tables_dir: str, job: str) -> feed.FanoutPaths:
+    paths = feed.FanoutPaths(run_folder(spark, job))
+    messages = stream_table(spark, tables_dir, "drive_msgs")
+    runner.drain(*feed.start_fanout(messages, paths, name=job))
+    return paths
+
+
+def driving_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live keyed store fed from the driving feed: one reading per key."""
+    paths = _fanout(spark, tables_dir, "driving_stream_ingest")
+    return feed.keyed_store(spark, paths).select(*READING.fieldNames())
+
+
+def driving_stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine of undecodable driving messages."""
+    paths = _fanout(spark, tables_dir, "driving_stream_rejects")
+    return feed.rejects_store(spark, paths)
+
+
+def overspeed_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-minute overspeed alerts appended to the overspeed store by the live fan-out."""
+    paths = _fanout(spark, tables_dir, "overspeed_alert_stream")
+    return feed.overspeed_store(spark, paths)
+
+
+def overspeed_vehicle_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-vehicle view of the overspeed store."""
+    paths = _fanout(spark, tables_dir, "overspeed_vehicle_store")
+    return feed.overspeed_vehicles(feed.overspeed_store(spark, paths))
+
+
+def compact_closed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed days of the live keyed store copied into a compact daily table."""
+    paths = _fanout(spark, tables_dir, "compact_closed_days")
+    keyed = feed.keyed_store(spark, paths)
+    daily = storage.compact_closed_days(keyed, f"{paths.root}/daily", 4)
+    return daily.select("event_date", "vehicle_id", "event_time", "reading_id", "area_id",
+                        "speed_kmh")
+
+
+def feed_raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feed message landed unchanged, partitioned by publish date."""
+    root = run_folder(spark, "feed_raw_archive")
+    messages = stream_table(spark, tables_dir, "drive_msgs")
+    runner.drain(feed.start_raw_archive(messages, f"{root}/archive", f"{root}/_checkpoint"))
+    return runner.read_files(spark, f"{root}/archive", feed.ARCHIVE)
+
+
+def publish_driving_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored readings published as keyed CSV messages to a feed folder."""
+    root = run_folder(spark, "publish_driving_feed")
+    feed.publish_messages(feed.feed_messages(_drive_log(spark, tables_dir)), f"{root}/feed")
+    return spark.read.schema("msg_key string, msg_value string").parquet(f"{root}/feed")
+
+
+def _driving_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_table(spark, tables_dir, "drive_log")
+
+
+def _alerts_to_files(spark: SparkSession, stream: DataFrame, job: str,
+                     schema) -> DataFrame:
+    root = run_folder(spark, job)
+    runner.drain(runner.start_file_sink(stream, f"{root}/store", f"{root}/_checkpoint", job))
+    return runner.read_files(spark, f"{root}/store", schema)
+
+
+def stream_overspeed_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overspeed alerts over ten-minute windows starting every five minutes."""
+    stream = alerts.overspeed_alerts(_driving_stream(spark, tables_dir), "10 minutes", "5 minutes")
+    return _alerts_to_files(spark, stream, "stream_overspeed_sliding", feed.ALERTS)
+
+
+def stream_area_vehicle_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live hourly mean speed per area and vehicle, appended per closed hour."""
+    stream = alerts.area_vehicle_means(_driving_stream(spark, tables_dir), "1 hour")
+    return _alerts_to_files(spark, stream, "stream_area_vehicle_avg", AREA_WINDOW_MEANS)
+
+
+def stream_area_leaders_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per closed hour and area, the fastest vehicle(s), written as windows close."""
+    root = run_folder(spark, "stream_area_leaders_hourly")
+    means = alerts.area_vehicle_means(_driving_stream(spark, tables_dir), "1 hour")
+    store = runner.batch_writer(f"{root}/leaders")
+
+    def write_leaders(batch: DataFrame, batch_id: int) -> None:
+        store(alerts.window_leaders(batch), batch_id)
+
+    runner.drain(runner.start_batch_sink(means, write_leaders, f"{root}/_checkpoint",
+                                         "stream_area_leaders_hourly"))
+    return runner.read_batches(spark, f"{root}/leaders", AREA_WINDOW_MEANS).drop(runner.BATCH_COL)
+
+
+def stream_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enabled alert rules evaluated over ten-minute windows of the live stream."""
+    rules = windows.load_rules(read_table(spark, tables_dir, "speed_rules"))
+    stream = alerts.rule_matches(_driving_stream(spark, tables_dir), rules, "10 minutes")
+    return _alerts_to_files(spark, stream, "stream_rules", RULE_MATCHES)
+
+
+def stream_overspeed_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-vehicle running mean with an overspeed flag that can turn false again."""
+    root = run_folder(spark, "stream_overspeed_cumulative")
+    totals = cumulative.slice_totals(_driving_stream(spark, tables_dir))
+    runner.drain(runner.start_batch_sink(totals, cumulative.cumulative_sink(root),
+                                         f"{root}/_checkpoint", "stream_overspeed_cumulative"))
+    return cumulative.cumulative_vehicles(spark, root)
+
+
+def stream_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected driving messages per publish hour and reason, updated live."""
+    root = run_folder(spark, "stream_reject_counts")
+    decoded = feed_codec.decode_messages(stream_table(spark, tables_dir, "drive_msgs"))
+    counts = feed.reject_counts(decoded.where(F.col("reason").isNotNull()))
+    runner.drain(runner.start_batch_sink(counts, upsert.counts_sink(f"{root}/counts"),
+                                         f"{root}/_checkpoint", "stream_reject_counts",
+                                         output_mode="update"))
+    return runner.read_current(spark, f"{root}/counts", REJECT_COUNTS, ["hour_start", "reason"])
+
+
+def status_current_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current status per vehicle, upserted from the status stream; newest event wins."""
+    root = run_folder(spark, "status_current_upsert")
+    accepted = upsert.accepted_status(stream_table(spark, tables_dir, "status_log"))
+    schema = upsert.status_schema(accepted)
+    runner.drain(runner.start_batch_sink(accepted, upsert.current_status_sink(f"{root}/current"),
+                                         f"{root}/_checkpoint", "status_current_upsert"))
+    return upsert.current_status(spark, f"{root}/current", schema)
+
+
+AREA_WINDOW_MEANS = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("area_id", T.StringType()),
+    T.StructField("vehicle_id", T.StringType()),
+    T.StructField("avg_speed_kmh", T.DoubleType()),
+    T.StructField("n_readings", T.LongType()),
+])
+
+RULE_MATCHES = T.StructType([
+    T.StructField("rule_name", T.StringType()),
+    T.StructField("vehicle_id", T.StringType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("value", T.DoubleType()),
+])
+
+REJECT_COUNTS = T.StructType([
+    T.StructField("hour_start", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("n_messages", T.LongType()),
+    T.StructField("n_keys", T.LongType()),
+])
