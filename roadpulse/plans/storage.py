@@ -185,3 +185,10 @@ def merge_in_batches(log: DataFrame, path: str, n_batches: int,
             cond = cond & (F.col(order) <= F.lit(hi))
         merge_keyed_batch(log.where(cond), path)
     return read_days(spark, path, table_schema(with_event_date(log)))
+
+
+# Reference SQL (DuckDB): the stored driving table read back equals drive_log
+# with its UTC event date.
+DRIVING_BATCH_LOAD_SQL = """
+SELECT *, CAST(timezone('UTC', event_time) AS DATE) AS event_date FROM drive_log
+"""

@@ -44,8 +44,13 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
 def stream_folder(spark: SparkSession, folder: str, schema: T.StructType,
                   fmt: str = "parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream every file landing in ``folder`` (a landing zone of a feed)."""
-    reader = spark.readStream.schema(schema).format(fmt)
+    """Stream every file landing anywhere under ``folder`` (a landing zone of a feed).
+
+    Sub-folders are searched recursively (each delivery may land as its own
+    folder of part files); the declared schema is used as is.
+    """
+    reader = (spark.readStream.schema(schema).format(fmt)
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)

@@ -91,3 +91,59 @@ def rule_matches(readings: DataFrame, rules: list[batch_windows.Rule], size: str
                   .agg(*batch_windows.rule_aggregates(rules, keyed.schema)))
     return batch_windows.matches(aggregated, rules, keyed.schema,
                                  [F.col("vehicle_id"), *batch_windows.window_bounds()])
+
+
+# Reference SQL (DuckDB): the live results restated over a table named drive_log.
+# A window is closed when its end is at most the greatest event time minus the
+# four-day lateness allowance.
+
+_KEYED_SQL = """readings AS (
+  SELECT * FROM drive_log
+  QUALIFY row_number() OVER (PARTITION BY vehicle_id, event_time ORDER BY reading_id DESC) = 1
+)"""
+_CLOSED_SQL = "(SELECT MAX(event_time) FROM drive_log) - INTERVAL 4 DAY"
+
+
+def _start_sql(minutes: int, shift: int = 0) -> str:
+    us = minutes * 60_000_000
+    base = f"epoch_us(event_time) - epoch_us(event_time) % {us}"
+    if shift:
+        base = f"{base} - {shift * 60_000_000}"
+    return f"timezone('UTC', make_timestamp({base}))"
+
+
+STREAM_OVERSPEED_SLIDING_SQL = f"""
+WITH {_KEYED_SQL}, assigned AS (
+  SELECT vehicle_id, {_start_sql(5)} AS window_start, speed_kmh FROM readings
+  UNION ALL
+  SELECT vehicle_id, {_start_sql(5, 5)} AS window_start, speed_kmh FROM readings
+), w AS (
+  SELECT vehicle_id, window_start, SUM(CAST(speed_kmh * 100 AS BIGINT)) AS s, COUNT(speed_kmh) AS n
+  FROM assigned GROUP BY 1, 2
+)
+SELECT vehicle_id, window_start, window_start + INTERVAL 10 MINUTE AS window_end,
+       CAST(s AS DOUBLE) / (n * 100) AS avg_speed_kmh, n AS n_readings
+FROM w
+WHERE n > 0 AND s > 8000 * n AND window_start + INTERVAL 10 MINUTE <= {_CLOSED_SQL}
+"""
+
+STREAM_AREA_VEHICLE_AVG_SQL = f"""
+WITH {_KEYED_SQL}, w AS (
+  SELECT {_start_sql(60)} AS window_start, area_id, vehicle_id,
+         SUM(CAST(speed_kmh * 100 AS BIGINT)) AS s, COUNT(speed_kmh) AS n
+  FROM readings WHERE area_id IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, area_id, vehicle_id,
+       CAST(s AS DOUBLE) / (n * 100) AS avg_speed_kmh, n AS n_readings
+FROM w WHERE n > 0 AND window_start + INTERVAL 1 HOUR <= {_CLOSED_SQL}
+"""
+
+STREAM_AREA_LEADERS_HOURLY_SQL = f"""
+SELECT * FROM ({STREAM_AREA_VEHICLE_AVG_SQL}) m
+QUALIFY rank() OVER (PARTITION BY window_start, area_id ORDER BY avg_speed_kmh DESC) = 1
+"""
+
+
+def stream_rules_sql(rules_batch_sql: str) -> str:
+    """The rule back-test restricted to windows closed under the allowance."""
+    return f"SELECT * FROM ({rules_batch_sql}) r WHERE r.window_end <= {_CLOSED_SQL}"

@@ -175,3 +175,108 @@ def reject_counts(rejected: DataFrame) -> DataFrame:
     return (rejected.groupBy(hour_start("publish_time").alias("hour_start"), "reason")
             .agg(F.count(F.lit(1)).alias("n_messages"),
                  F.size(F.collect_set("msg_key")).cast("long").alias("n_keys")))
+
+
+# Reference SQL (DuckDB) ---------------------------------------------------------
+# The decoding rule restated in SQL over a table named drive_msgs: split the
+# five CSV fields, unquote them, type them, and classify each message.
+
+_SQL_FIELD = r'("(?:[^"]|"")*"|[^,"\r\n]*)'
+
+
+def _sql_unquote(i: int) -> str:
+    f = f"m.f.f{i}"
+    return (f"NULLIF(CASE WHEN starts_with({f}, '\"') "
+            f"THEN replace(substring({f}, 2, length({f}) - 2), '\"\"', '\"') ELSE {f} END, '')")
+
+
+DECODED_MESSAGES_SQL = f"""
+decoded_split AS (
+  SELECT msg_offset, msg_key, msg_value, publish_time,
+         COALESCE(msg_value <> '' AND regexp_full_match(msg_value,
+           '{','.join([_SQL_FIELD] * 5)}'), FALSE) AS shape_ok,
+         regexp_extract(msg_value, '^{','.join([_SQL_FIELD] * 5)}$',
+                        ['f0', 'f1', 'f2', 'f3', 'f4']) AS f
+  FROM drive_msgs
+), decoded_text AS (
+  SELECT msg_offset, msg_key, msg_value, publish_time, shape_ok,
+         {_sql_unquote(0)} AS t_rid, {_sql_unquote(1)} AS t_time, {_sql_unquote(2)} AS t_vehicle,
+         {_sql_unquote(3)} AS t_area, {_sql_unquote(4)} AS t_speed
+  FROM decoded_split m
+), decoded_typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(t_rid, '-?[0-9]{{1,19}}') THEN TRY_CAST(t_rid AS BIGINT) END AS reading_id,
+    CASE WHEN regexp_full_match(t_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?')
+         THEN timezone('UTC', TRY_CAST(replace(t_time, 'T', ' ') AS TIMESTAMP)) END AS event_time,
+    t_vehicle AS vehicle_id, t_area AS area_id,
+    CASE WHEN regexp_full_match(t_speed, '-?[0-9]{{1,5}}(\\.[0-9]{{1,2}})?')
+         THEN TRY_CAST(t_speed AS DECIMAL(7,2)) END AS speed_kmh
+  FROM decoded_text
+), decoded AS (
+  SELECT msg_offset, msg_key, msg_value, publish_time, reading_id, event_time, vehicle_id,
+         area_id, speed_kmh,
+    CASE WHEN NOT shape_ok THEN 'malformed'
+         WHEN (t_rid IS NOT NULL AND reading_id IS NULL) OR (t_time IS NOT NULL AND event_time IS NULL)
+              OR (t_speed IS NOT NULL AND speed_kmh IS NULL) THEN 'malformed'
+         WHEN t_rid IS NULL OR t_time IS NULL OR t_vehicle IS NULL THEN 'missing_required'
+         WHEN speed_kmh < 0 THEN 'negative_speed' END AS reason
+  FROM decoded_typed
+), keyed_feed AS (
+  SELECT reading_id, event_time, vehicle_id, area_id, speed_kmh FROM decoded
+  WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY vehicle_id, event_time ORDER BY reading_id DESC) = 1
+)"""
+
+DRIVING_STREAM_INGEST_SQL = f"WITH {DECODED_MESSAGES_SQL}\nSELECT * FROM keyed_feed"
+
+DRIVING_STREAM_REJECTS_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT msg_offset, msg_key, msg_value, reason FROM decoded WHERE reason IS NOT NULL"""
+
+OVERSPEED_ALERT_STREAM_SQL = f"""WITH {DECODED_MESSAGES_SQL},
+w AS (
+  SELECT vehicle_id,
+         timezone('UTC', make_timestamp(epoch_us(event_time) - epoch_us(event_time) % 600000000))
+           AS window_start,
+         SUM(CAST(speed_kmh * 100 AS BIGINT)) AS s, COUNT(speed_kmh) AS n
+  FROM keyed_feed GROUP BY 1, 2
+)
+SELECT vehicle_id, window_start, window_start + INTERVAL 10 MINUTE AS window_end,
+       CAST(s AS DOUBLE) / (n * 100) AS avg_speed_kmh, n AS n_readings
+FROM w
+WHERE n > 0 AND s > 8000 * n
+  AND window_start + INTERVAL 10 MINUTE <= (SELECT MAX(event_time) FROM keyed_feed) - INTERVAL 4 DAY"""
+
+OVERSPEED_VEHICLE_STORE_SQL = f"""
+SELECT vehicle_id, MIN(window_start) AS first_window_start, MAX(window_start) AS last_window_start,
+       COUNT(*) AS n_windows, MAX(avg_speed_kmh) AS max_avg_speed_kmh
+FROM ({OVERSPEED_ALERT_STREAM_SQL}) a GROUP BY vehicle_id"""
+
+COMPACT_CLOSED_DAYS_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date, vehicle_id, event_time, reading_id,
+       area_id, speed_kmh
+FROM keyed_feed
+WHERE CAST(timezone('UTC', event_time) AS DATE) + INTERVAL 1 DAY
+      <= timezone('UTC', (SELECT MAX(event_time) FROM keyed_feed) - INTERVAL 4 DAY)"""
+
+STREAM_REJECT_COUNTS_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', publish_time))) AS hour_start, reason,
+       COUNT(*) AS n_messages, COUNT(DISTINCT msg_key) AS n_keys
+FROM decoded WHERE reason IS NOT NULL GROUP BY 1, 2"""
+
+FEED_RAW_ARCHIVE_SQL = """
+SELECT msg_offset, topic, msg_key, msg_value, publish_time,
+       CAST(timezone('UTC', publish_time) AS DATE) AS publish_date
+FROM drive_msgs"""
+
+
+def _sql_csv_field(c: str) -> str:
+    return (f"COALESCE(CASE WHEN regexp_matches({c}, '[,\"\\r\\n]') "
+            f"THEN '\"' || replace({c}, '\"', '\"\"') || '\"' ELSE {c} END, '')")
+
+
+PUBLISH_DRIVING_FEED_SQL = f"""
+SELECT DISTINCT vehicle_id AS msg_key,
+       CAST(reading_id AS VARCHAR) || ',' || strftime(timezone('UTC', event_time), '%Y-%m-%dT%H:%M:%S.%f')
+       || ',' || {_sql_csv_field('vehicle_id')} || ',' || {_sql_csv_field('area_id')}
+       || ',' || COALESCE(CAST(speed_kmh AS VARCHAR), '') AS msg_value
+FROM drive_log"""

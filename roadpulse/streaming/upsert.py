@@ -55,3 +55,16 @@ def counts_sink(path: str):
 def status_schema(df: DataFrame) -> T.StructType:
     return T.StructType([df.schema[c] for c in CURRENT_STATUS_COLUMNS])
 
+
+
+# Reference SQL (DuckDB): the newest accepted status record per vehicle.
+def _current_status_sql() -> str:
+    from roadpulse.plans.status_load import STATUS_BATCH_INGEST_SQL
+    cols = ", ".join(CURRENT_STATUS_COLUMNS)
+    return f"""
+SELECT {cols} FROM ({STATUS_BATCH_INGEST_SQL}) s
+QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY event_time DESC, reading_id DESC) = 1
+"""
+
+
+STATUS_CURRENT_UPSERT_SQL = _current_status_sql()
