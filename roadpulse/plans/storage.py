@@ -175,7 +175,8 @@ def merge_in_batches(log: DataFrame, path: str, n_batches: int,
     of similar size; the result does not depend on the number of batches.
     """
     spark = log.sparkSession
-    bounds = log.approxQuantile(order, [i / n_batches for i in range(1, n_batches)], 0.001)
+    probabilities = [i / n_batches for i in range(1, n_batches)]
+    bounds = log.approxQuantile(order, probabilities, 0.001) if probabilities else []
     edges = [None, *sorted(set(bounds)), None]
     for lo, hi in zip(edges[:-1], edges[1:]):
         cond = F.lit(True)
