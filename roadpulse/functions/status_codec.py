@@ -96,8 +96,7 @@ def number_texts(payload) -> Column:
     """Array of ``(k, v)``: each top-level numeric member's name and text as written.
 
     Matches scan left to right over whole string tokens, so text inside a
-    string value never starts a match; when a name repeats (only possible in
-    nested objects) the first occurrence is used.
+    string value never starts a match.
     """
     p = _col(payload)
     names = F.regexp_extract_all(p, F.lit(_NUMBER_MEMBER), 1)
@@ -105,21 +104,40 @@ def number_texts(payload) -> Column:
     return F.arrays_zip(names.alias("k"), values.alias("v"))
 
 
+def number_text_map(payload) -> Column:
+    """``map<string,string>`` of numeric members' texts as written.
+
+    Empty when a name repeats (only possible through nested objects), in
+    which case the members keep VARIANT's normalised number text.
+    """
+    p = _col(payload)
+    names = F.regexp_extract_all(p, F.lit(_NUMBER_MEMBER), 1)
+    values = F.regexp_extract_all(p, F.lit(_NUMBER_MEMBER), 2)
+    unique = F.size(F.array_distinct(names)) == F.size(names)
+    return F.when(unique, F.map_from_arrays(names, values)).otherwise(
+        F.create_map().cast("map<string,string>"))
+
+
 def member_text(value: Column, name: Column, numbers: Column) -> Column:
-    """A member's value as text: strings unquoted, numbers as written, arrays as compact JSON."""
-    raw_number = F.filter(numbers, lambda e: e["k"] == name)[0]["v"]
-    kind = F.schema_of_variant(value)
-    return (F.when(F.is_variant_null(value), F.lit(None).cast("string"))
-            .when(kind == "STRING", F.try_variant_get(value, "$", "string"))
-            .when(kind.startswith("ARRAY") | kind.startswith("OBJECT"), F.to_json(value))
-            .otherwise(F.coalesce(raw_number, F.try_variant_get(value, "$", "string"))))
+    """A member's value as text: strings unquoted, numbers as written, arrays as compact JSON.
+
+    ``numbers`` is ``number_text_map`` of the payload.
+    """
+    return F.coalesce(F.try_element_at(numbers, name), F.try_variant_get(value, "$", "string"))
 
 
 def attribute_texts(payload, doc: Column) -> Column:
-    """``map<string,string>`` of the document's non-null members as text."""
-    numbers = number_texts(payload)
-    texts = F.transform_values(members(doc), lambda k, v: member_text(v, k, numbers))
-    return F.map_filter(texts, lambda k, v: v.isNotNull())
+    """``map<string,string>`` of the document's non-null members as text.
+
+    Every member is read as text in one cast (strings unquoted, arrays and
+    objects as compact JSON, JSON null as null); numeric members then take
+    their text as written in the payload.
+    """
+    texts = F.try_variant_get(doc, "$", "map<string,string>")
+    merged = F.map_zip_with(texts, number_text_map(payload),
+                            lambda k, text, raw: F.when(text.isNotNull(),
+                                                        F.coalesce(raw, text)))
+    return F.map_filter(merged, lambda k, v: v.isNotNull())
 
 
 def typed_attribute(doc: Column, name: str, spark_type: T.DataType) -> Column:

@@ -346,9 +346,8 @@ def stream_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_overspeed_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-vehicle running mean with an overspeed flag that can turn false again."""
     root = run_folder(spark, "stream_overspeed_cumulative")
-    totals = cumulative.slice_totals(_driving_stream(spark, tables_dir))
-    runner.drain(runner.start_batch_sink(totals, cumulative.cumulative_sink(root),
-                                         f"{root}/_checkpoint", "stream_overspeed_cumulative"))
+    runner.drain(cumulative.start_cumulative(_driving_stream(spark, tables_dir), root,
+                                             "stream_overspeed_cumulative"))
     return cumulative.cumulative_vehicles(spark, root)
 
 

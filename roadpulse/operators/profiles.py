@@ -160,7 +160,7 @@ def status_attribute_profile(status: DataFrame) -> DataFrame:
     records = status_records(status).where(F.col("reason").isNull())
     members = records.select(
         "payload", F.explode(status_codec.members(F.col("_doc"))).alias("attribute", "value"))
-    numbers = status_codec.number_texts("payload")
+    numbers = status_codec.number_text_map("payload")
     profiled = members.select(
         "attribute",
         F.is_variant_null("value").alias("is_null"),

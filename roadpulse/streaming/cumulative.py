@@ -3,140 +3,113 @@
 A vehicle's running mean must count each ``(vehicle_id, event_time)`` once,
 with the speed of its greatest ``reading_id``; a correction arriving later
 replaces the earlier speed, so the mean (and the overspeed flag) can fall
-again. Spark's update-mode aggregation cannot retract a value, so this job
-keeps explicit state with ``applyInPandasWithState``:
-
-- State is grouped by ``(vehicle_id, slice)`` where ``slice`` is a hash of
-  ``event_time``. All readings of one key share a slice, so corrections meet
-  the reading they replace, while a vehicle that sends a large share of all
-  readings is spread over ``slices`` groups (and tasks).
-- Each group holds its running totals (forever: the mean is over everything
-  seen) and the winners of keys still within the lateness allowance (pruned
-  as the watermark advances), so state does not grow with history.
-- Every micro-batch emits the new totals of the slices it changed; the
-  ``foreachBatch`` sink stores them and then emits one updated row for every
-  vehicle touched, computed from that vehicle's current slices.
+again. An update-mode aggregation per vehicle cannot retract a value, so the
+job works in two steps, both on the JVM:
+
+1. A streaming aggregation on the reading key keeps every version of the key
+   seen so far, each tagged with the timestamp of the micro-batch that
+   brought it (``current_timestamp()`` is fixed per micro-batch, also on
+   replay). In update mode it emits, per micro-batch, the keys that changed.
+   The state is spread by key hash, so a vehicle sending a large share of the
+   readings is not pinned to one task; keys are dropped once the watermark
+   (latest event time minus the lateness allowance) passes them.
+2. ``foreachBatch`` turns each changed key into a delta: the new winner's
+   speed minus the winner before this micro-batch. Deltas are summed per
+   vehicle (partially on the map side) and added to the vehicle's previous
+   totals; the new totals of every touched vehicle are stored as that
+   micro-batch's rows. Replaying a batch rewrites the same rows, since the
+   previous totals are read from earlier batches only.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from roadpulse.functions.keys import READING_KEY, latest_by
 from roadpulse.functions.speed import OVERSPEED_LIMIT_KMH, cents, mean_columns
 from roadpulse.streaming import runner
 from roadpulse.streaming.alerts import LATENESS
 
-# The state function runs in Python workers; ship this module by value so
-# executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-SLICES = 16
-LATENESS_MS = 4 * 24 * 3_600 * 1_000
-
-SLICE_TOTALS = T.StructType([
+TOTALS = T.StructType([
     T.StructField("vehicle_id", T.StringType()),
-    T.StructField("slice", T.IntegerType()),
     T.StructField("sum_cents", T.LongType()),
     T.StructField("n_speeds", T.LongType()),
-    T.StructField("seq", T.LongType()),
 ])
 
-_STATE = ("sum_cents long, n_speeds long, seq long, "
-          "recent_us array<long>, recent_id array<long>, recent_cents array<long>")
 
-VEHICLE_MEANS = T.StructType([
-    T.StructField("vehicle_id", T.StringType()),
-    T.StructField("avg_speed_kmh", T.DoubleType()),
-    T.StructField("n_readings", T.LongType()),
-    T.StructField("is_overspeed", T.BooleanType()),
-])
+def key_versions(readings: DataFrame, delay: str = LATENESS) -> DataFrame:
+    """Per changed key: all its versions ``(reading_id, cents, batch_ts)`` seen so far.
+
+    Run in update mode. Exact repeats are kept as separate versions; they
+    never change the winner.
+    """
+    tagged = (readings
+              .select(*READING_KEY, "reading_id", cents("speed_kmh").alias("cents"),
+                      F.current_timestamp().alias("batch_ts"))
+              .withWatermark("event_time", delay))
+    return (tagged.groupBy(*READING_KEY)
+            .agg(F.collect_list(F.struct("reading_id", "cents", "batch_ts")).alias("versions")))
+
+
+def key_deltas(changed: DataFrame) -> DataFrame:
+    """Per changed key, the change in (sum of hundredths, count of speeds) of its winner."""
+    v = F.col("versions")
+    batch_ts = F.array_max(F.transform(v, lambda x: x["batch_ts"]))
+    winner = F.array_max(F.transform(v, lambda x: F.struct(x["reading_id"].alias("rid"),
+                                                            x["cents"].alias("c"))))
+    earlier = F.filter(v, lambda x: x["batch_ts"] < batch_ts)
+    before = F.array_max(F.transform(earlier, lambda x: F.struct(x["reading_id"].alias("rid"),
+                                                                 x["cents"].alias("c"))))
+    new_c, old_c = winner["c"], before["c"]
+    same = before.isNotNull() & (winner["rid"] == before["rid"])
+    d_cents = F.when(same, 0).otherwise(F.coalesce(new_c, F.lit(0)) - F.coalesce(old_c, F.lit(0)))
+    d_n = F.when(same, 0).otherwise(new_c.isNotNull().cast("long") - old_c.isNotNull().cast("long"))
+    return changed.select("vehicle_id", d_cents.cast("long").alias("d_cents"),
+                          d_n.cast("long").alias("d_n"))
+
+
+def cumulative_sink(root: str):
+    """``foreachBatch`` handler: new totals of every vehicle touched by the batch."""
+    path = f"{root}/totals"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        deltas = (key_deltas(batch).groupBy("vehicle_id")
+                  .agg(F.sum("d_cents").alias("d_cents"), F.sum("d_n").alias("d_n"))
+                  .persist())
+        earlier = runner.read_batches(spark, path, TOTALS).where(
+            F.col(runner.BATCH_COL) < batch_id)
+        held = latest_by(earlier.join(deltas.select("vehicle_id"), "vehicle_id", "left_semi"),
+                         ["vehicle_id"], runner.BATCH_COL).drop(runner.BATCH_COL)
+        totals = (deltas.join(held, "vehicle_id", "left")
+                  .select("vehicle_id",
+                          (F.coalesce("sum_cents", F.lit(0)) + F.col("d_cents")).alias("sum_cents"),
+                          (F.coalesce("n_speeds", F.lit(0)) + F.col("d_n")).alias("n_speeds")))
+        runner.batch_writer(path)(totals, batch_id)
+        deltas.unpersist()
+    return handle
 
 
-def _update_slice(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        total, n, seq, r_us, r_id, r_cents = state.get
-        recent = {int(u): (int(i), None if c is None else int(c))
-                  for u, i, c in zip(r_us, r_id, r_cents)}
-    else:
-        total, n, seq, recent = 0, 0, 0, {}
-    changed = False
-    if not state.hasTimedOut:
-        for pdf in batches:
-            cents_col = pdf["cents"]
-            valid = cents_col.notna().to_numpy()
-            amounts = cents_col.fillna(0).astype("int64").to_numpy()
-            for us, rid, ok, amount in zip(pdf["us"].to_numpy().tolist(),
-                                           pdf["reading_id"].to_numpy().tolist(),
-                                           valid.tolist(), amounts.tolist()):
-                held = recent.get(us)
-                if held is not None and rid <= held[0]:
-                    continue
-                if held is not None and held[1] is not None:
-                    total -= held[1]
-                    n -= 1
-                if ok:
-                    total += amount
-                    n += 1
-                recent[us] = (rid, amount if ok else None)
-                changed = True
-    watermark_ms = state.getCurrentWatermarkMs()
-    if watermark_ms > 0:
-        recent = {u: v for u, v in recent.items() if u // 1_000 > watermark_ms}
-    if changed:
-        seq += 1
-    keys = list(recent)
-    state.update((int(total), int(n), int(seq), keys,
-                  [recent[u][0] for u in keys], [recent[u][1] for u in keys]))
-    if keys:
-        state.setTimeoutTimestamp(max(max(keys) // 1_000 + LATENESS_MS, watermark_ms) + 1)
-    if changed:
-        yield pd.DataFrame({"vehicle_id": [key[0]], "slice": [int(key[1])],
-                            "sum_cents": [int(total)], "n_speeds": [int(n)], "seq": [int(seq)]})
-
-
-def slice_totals(readings: DataFrame, slices: int = SLICES, delay: str = LATENESS) -> DataFrame:
-    """Stream of changed ``(vehicle_id, slice)`` totals over keyed readings."""
-    prepared = (readings
-                .select("vehicle_id", "event_time", "reading_id",
-                        cents("speed_kmh").alias("cents"),
-                        F.unix_micros("event_time").alias("us"),
-                        F.pmod(F.xxhash64("event_time"), F.lit(slices)).cast("int").alias("slice"))
-                .withWatermark("event_time", delay))
-    return (prepared.groupBy("vehicle_id", "slice")
-            .applyInPandasWithState(_update_slice, SLICE_TOTALS, _STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-
-
-def vehicle_means(current_slices: DataFrame, limit=OVERSPEED_LIMIT_KMH) -> DataFrame:
-    """Per vehicle: mean over its current slice totals, count and overspeed flag."""
-    sums = (current_slices.groupBy("vehicle_id")
-            .agg(F.sum("sum_cents").alias("_sum_cents"), F.sum("n_speeds").alias("n_readings"))
-            .where(F.col("n_readings") > 0))
+def vehicle_means(totals: DataFrame, limit=OVERSPEED_LIMIT_KMH) -> DataFrame:
+    """Mean, count and overspeed flag from ``(vehicle_id, sum_cents, n_speeds)`` rows."""
+    sums = (totals.where(F.col("n_speeds") > 0)
+            .select("vehicle_id", F.col("sum_cents").alias("_sum_cents"),
+                    F.col("n_speeds").alias("n_readings")))
     return sums.select("vehicle_id", *mean_columns(limit)[:1], "n_readings",
                        *mean_columns(limit)[1:])
 
 
-def cumulative_sink(root: str, limit=OVERSPEED_LIMIT_KMH):
-    """``foreachBatch`` handler: store slice totals, then emit touched vehicles' rows."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        runner.batch_writer(f"{root}/slices")(batch, batch_id)
-        current = runner.read_current(spark, f"{root}/slices", SLICE_TOTALS,
-                                      ["vehicle_id", "slice"], "seq")
-        touched = batch.select("vehicle_id").distinct()
-        changed = vehicle_means(current.join(touched, "vehicle_id", "left_semi"), limit)
-        runner.batch_writer(f"{root}/vehicles")(changed, batch_id)
-    return handle
+def cumulative_vehicles(spark: SparkSession, root: str,
+                        limit=OVERSPEED_LIMIT_KMH) -> DataFrame:
+    """The current row per vehicle: its latest totals as mean, count and flag."""
+    return vehicle_means(runner.read_current(spark, f"{root}/totals", TOTALS, ["vehicle_id"]),
+                         limit)
 
 
-def cumulative_vehicles(spark: SparkSession, root: str) -> DataFrame:
-    """The latest emitted row per vehicle."""
-    return runner.read_current(spark, f"{root}/vehicles", VEHICLE_MEANS, ["vehicle_id"])
+def start_cumulative(readings: DataFrame, root: str, name: str = "cumulative",
+                     **trigger):
+    """Start the cumulative query: key versions in update mode into ``cumulative_sink``."""
+    return runner.start_batch_sink(key_versions(readings), cumulative_sink(root),
+                                   f"{root}/_checkpoint", name, output_mode="update", **trigger)

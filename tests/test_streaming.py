@@ -56,9 +56,8 @@ def test_cumulative_flag_turns_false_again(spark, scratch):
     flags = []
     for rid, when, speed in [(1, "2024-01-01T00:00:00", "100"), (2, "2024-01-01T00:00:10", "20")]:
         landing.deliver(driving(spark, [(rid, when, "G", "north", speed)]))
-        totals = cumulative.slice_totals(stream_folder(spark, landing.root, DRIVE_LOG))
-        runner.drain(runner.start_batch_sink(totals, cumulative.cumulative_sink(scratch),
-                                             f"{scratch}/ck", "cumulative"))
+        runner.drain(cumulative.start_cumulative(stream_folder(spark, landing.root, DRIVE_LOG),
+                                                 scratch, "cumulative"))
         (row,) = cumulative.cumulative_vehicles(spark, scratch).collect()
         flags.append((row.avg_speed_kmh, row.is_overspeed))
     assert flags == [(100.0, True), (60.0, False)]
@@ -72,9 +71,8 @@ def test_cumulative_applies_corrections(spark, scratch):
                   [(1, "2024-01-01T00:00:00", "G", "north", "90")]]
     for rows in deliveries:
         landing.deliver(driving(spark, rows))
-        totals = cumulative.slice_totals(stream_folder(spark, landing.root, DRIVE_LOG))
-        runner.drain(runner.start_batch_sink(totals, cumulative.cumulative_sink(scratch),
-                                             f"{scratch}/ck", "corrections"))
+        runner.drain(cumulative.start_cumulative(stream_folder(spark, landing.root, DRIVE_LOG),
+                                                 scratch, "corrections"))
     (row,) = cumulative.cumulative_vehicles(spark, scratch).collect()
     assert (row.avg_speed_kmh, row.n_readings, row.is_overspeed) == (50.0, 1, False)
 
