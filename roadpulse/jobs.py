@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from roadpulse.functions import feed_codec
 
-from roadpulse.operators import documents, profiles, windows
+from roadpulse.operators import documents, profiles, trips, windows
 from roadpulse.operators import speed_analysis as sa
 from roadpulse.plans import explore, status_load, storage
 from roadpulse.schemas import DRIVE_LOG, READING
@@ -76,6 +76,11 @@ def daily_overspeed_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sa.daily_overspeed_vehicles(_drive_log(spark, tables_dir))
 
 
+def trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vehicle's trips (split at gaps over ten minutes) with speed statistics."""
+    return trips.trip_summary(_drive_log(spark, tables_dir))
+
+
 def latest_reading_per_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vehicle's most recent reading."""
     return sa.latest_reading_per_vehicle(_drive_log(spark, tables_dir))
