@@ -101,12 +101,16 @@ FROM l GROUP BY 1, 2
 def duplicate_readings_report(driving: DataFrame) -> DataFrame:
     """Per UTC day: rows, distinct readings, exact repeats, keys and corrected keys.
 
-    Rows are first reduced per key (partially, on the map side), so only one
-    small row per key reaches the daily totals.
+    Copies of a reading share its key, so one shuffle on the key brings every
+    copy and every reading of a key together; both per-key counts are then
+    computed in place, and only one small row per key reaches the daily totals.
     """
-    per_key = (driving.groupBy("vehicle_id", "event_time")
-               .agg(F.count(F.lit(1)).alias("rows"),
-                    F.countDistinct("reading_id").alias("ids")))
+    per_reading = (driving.select("vehicle_id", "event_time", "reading_id")
+                   .repartition("vehicle_id", "event_time")
+                   .groupBy("vehicle_id", "event_time", "reading_id")
+                   .agg(F.count(F.lit(1)).alias("copies")))
+    per_key = (per_reading.groupBy("vehicle_id", "event_time")
+               .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("ids")))
     return (per_key.groupBy(utc_date("event_time").alias("event_date"))
             .agg(F.sum("rows").alias("n_rows"), F.sum("ids").alias("n_distinct_readings"),
                  F.count(F.lit(1)).alias("n_keys"),

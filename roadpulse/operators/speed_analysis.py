@@ -160,14 +160,25 @@ FROM readings GROUP BY 1, 2
 
 
 def area_daily_speed(driving: DataFrame, limit=OVERSPEED_LIMIT_KMH) -> DataFrame:
-    """Per UTC day and area (null area is its own group): traffic and speed profile."""
+    """Per UTC day and area (null area is its own group): traffic and speed profile.
+
+    Distinct vehicles are counted in two aggregation levels (per vehicle,
+    then per day and area), which avoids the row-doubling expansion Spark
+    uses when a distinct count sits beside other aggregates.
+    """
     readings = keyed_readings(driving, ["area_id", "speed_kmh"])
     over = F.col("speed_kmh") > F.lit(limit).cast("decimal(7,2)")
-    return (readings.groupBy(utc_date("event_time").alias("event_date"), "area_id")
-            .agg(F.count(F.lit(1)).alias("n_all"),
-                 F.countDistinct("vehicle_id").alias("n_vehicles"),
-                 *speed_aggregates(), F.max("speed_kmh").alias("max_speed_kmh"),
-                 F.count(F.when(over, 1)).alias("n_overspeed"))
+    per_vehicle = (readings.groupBy(utc_date("event_time").alias("event_date"), "area_id",
+                                    "vehicle_id")
+                   .agg(F.count(F.lit(1)).alias("n_all"), *speed_aggregates(),
+                        F.max("speed_kmh").alias("max_speed_kmh"),
+                        F.count(F.when(over, 1)).alias("n_over")))
+    return (per_vehicle.groupBy("event_date", "area_id")
+            .agg(F.sum("n_all").alias("n_all"), F.count(F.lit(1)).alias("n_vehicles"),
+                 F.sum("_sum_cents").alias("_sum_cents"),
+                 F.sum("n_readings").alias("n_readings"),
+                 F.max("max_speed_kmh").alias("max_speed_kmh"),
+                 F.sum("n_over").alias("n_overspeed"))
             .select("event_date", "area_id", F.col("n_all").alias("n_readings"),
                     "n_vehicles", *mean_columns(), "max_speed_kmh", "n_overspeed"))
 
@@ -186,14 +197,17 @@ def hourly_overspeed_readings(driving: DataFrame, limit=OVERSPEED_LIMIT_KMH) ->
     """Per UTC hour and area: overspeed readings, distinct vehicles, top speed.
 
     The speed filter applies after the keyed reduction, since a correction
-    can move a reading across the limit.
+    can move a reading across the limit. Vehicles are counted per hour and
+    area in two aggregation levels (no distinct-count expansion).
     """
     readings = keyed_readings(driving, ["area_id", "speed_kmh"])
-    return (filter_overspeed(readings, limit)
-            .groupBy(hour_start("event_time").alias("hour_start"), "area_id")
-            .agg(F.count(F.lit(1)).alias("n_overspeed"),
-                 F.countDistinct("vehicle_id").alias("n_vehicles"),
-                 F.max("speed_kmh").alias("max_speed_kmh")))
+    per_vehicle = (filter_overspeed(readings, limit)
+                   .groupBy(hour_start("event_time").alias("hour_start"), "area_id",
+                            "vehicle_id")
+                   .agg(F.count(F.lit(1)).alias("n"), F.max("speed_kmh").alias("top")))
+    return (per_vehicle.groupBy("hour_start", "area_id")
+            .agg(F.sum("n").alias("n_overspeed"), F.count(F.lit(1)).alias("n_vehicles"),
+                 F.max("top").alias("max_speed_kmh")))
 
 
 HOURLY_OVERSPEED_READINGS_SQL = f"""

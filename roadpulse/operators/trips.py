@@ -14,6 +14,8 @@ reports a large share of all readings on a single task. Instead:
    previous active day's last trip (the gap across midnight is short).
 3. Running sums over that table turn (day, piece) into a trip number, and
    pieces are aggregated into trips.
+
+The pieces are checkpointed (an eager job) because both later steps read them.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.keys import keyed_readings
 from roadpulse.functions.speed import OVERSPEED_LIMIT_KMH, above_limit, exact_mean
 from roadpulse.functions.timecols import MICROS_PER_SECOND, utc_date
+from roadpulse.session import storage_root
 
 TRIP_GAP_SECONDS = 600
 
@@ -56,6 +59,12 @@ def trip_summary(driving: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS,
                    F.count("speed_kmh").alias("n_speeds"),
                    F.max("speed_kmh").alias("max_speed_kmh")))
 
+    # The pieces feed two branches (per-day offsets, and the trips themselves);
+    # checkpointing them into the shared checkpoint folder computes the keyed
+    # reduction and the day windows once instead of once per branch.
+    storage_root(driving.sparkSession)
+    pieces = pieces.checkpoint()
+
     days = (pieces.groupBy("vehicle_id", "event_date")
             .agg(F.count(F.lit(1)).alias("n_pieces"), F.min("start").alias("first_start"),
                  F.max("end").alias("last_end")))
