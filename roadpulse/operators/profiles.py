@@ -101,13 +101,11 @@ FROM l GROUP BY 1, 2
 def duplicate_readings_report(driving: DataFrame) -> DataFrame:
     """Per UTC day: rows, distinct readings, exact repeats, keys and corrected keys.
 
-    Copies of a reading share its key, so one shuffle on the key brings every
-    copy and every reading of a key together; both per-key counts are then
-    computed in place, and only one small row per key reaches the daily totals.
+    Copies are counted per reading first, partially on the map side, so even
+    a reading redelivered millions of times costs one row per task in the
+    shuffle; then per key, then per day.
     """
-    per_reading = (driving.select("vehicle_id", "event_time", "reading_id")
-                   .repartition("vehicle_id", "event_time")
-                   .groupBy("vehicle_id", "event_time", "reading_id")
+    per_reading = (driving.groupBy("vehicle_id", "event_time", "reading_id")
                    .agg(F.count(F.lit(1)).alias("copies")))
     per_key = (per_reading.groupBy("vehicle_id", "event_time")
                .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("ids")))
