@@ -108,12 +108,6 @@ def accepted_readings(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNull()).select(*READING_FIELDS)
 
 
-def rejected_messages(decoded: DataFrame) -> DataFrame:
-    """Rejected messages with their raw text and reason."""
-    return (decoded.where(F.col("reason").isNotNull())
-            .select("msg_offset", "msg_key", "msg_value", "reason"))
-
-
 def csv_field(c) -> Column:
     """A text field for a CSV record: quoted (inner quotes doubled) only when needed."""
     t = _col(c)

@@ -92,22 +92,11 @@ def members(doc: Column) -> Column:
     return F.try_variant_get(doc, "$", "map<string,variant>")
 
 
-def number_texts(payload) -> Column:
-    """Array of ``(k, v)``: each top-level numeric member's name and text as written.
-
-    Matches scan left to right over whole string tokens, so text inside a
-    string value never starts a match.
-    """
-    p = _col(payload)
-    names = F.regexp_extract_all(p, F.lit(_NUMBER_MEMBER), 1)
-    values = F.regexp_extract_all(p, F.lit(_NUMBER_MEMBER), 2)
-    return F.arrays_zip(names.alias("k"), values.alias("v"))
-
-
 def number_text_map(payload) -> Column:
-    """``map<string,string>`` of numeric members' texts as written.
+    """``map<string,string>`` of top-level numeric members' texts as written.
 
-    Empty when a name repeats (only possible through nested objects), in
+    Matches scan left to right over whole string tokens, so text inside a
+    string value never starts a match. Empty when a name repeats (only possible through nested objects), in
     which case the members keep VARIANT's normalised number text.
     """
     p = _col(payload)

@@ -91,8 +91,12 @@ def status_records(status: DataFrame) -> DataFrame:
 
 def typed_status(status: DataFrame) -> DataFrame:
     """Accepted status records with each attribute in its own typed column."""
-    records = status_records(status).where(F.col("reason").isNull())
-    return records.select(
+    return typed_status_rows(status_records(status))
+
+
+def typed_status_rows(records: DataFrame) -> DataFrame:
+    """``typed_status`` over the output of ``status_records``."""
+    return records.where(F.col("reason").isNull()).select(
         "reading_id", "event_time", utc_date("event_time").alias("event_date"),
         "received_time", "vehicle_id", "source_file",
         *status_codec.typed_attributes(F.col("_doc")))
@@ -100,7 +104,12 @@ def typed_status(status: DataFrame) -> DataFrame:
 
 def status_rejects(status: DataFrame) -> DataFrame:
     """Distinct status records whose payload cannot be stored, with raw text and reason."""
-    return (status_records(status).where(F.col("reason").isNotNull())
+    return status_reject_rows(status_records(status))
+
+
+def status_reject_rows(records: DataFrame) -> DataFrame:
+    """``status_rejects`` over the output of ``status_records``."""
+    return (records.where(F.col("reason").isNotNull())
             .select("reading_id", "vehicle_id", "event_time", "source_file",
                     F.col("payload").alias("raw_payload"), "reason"))
 

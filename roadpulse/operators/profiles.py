@@ -160,14 +160,18 @@ def status_attribute_profile(status: DataFrame) -> DataFrame:
     scalar subquery, so no join is needed.
     """
     records = status_records(status).where(F.col("reason").isNull())
-    members = records.select(
-        "payload", F.explode(status_codec.members(F.col("_doc"))).alias("attribute", "value"))
-    numbers = status_codec.number_text_map("payload")
+    # Texts are built once per record, in their own projection below the
+    # explode (one pass of the number regex over the payload), then looked
+    # up per member; in the same select they would be rebuilt per member.
+    with_texts = records.select(
+        "_doc", status_codec.attribute_texts("payload", F.col("_doc")).alias("_texts"))
+    members = with_texts.select(
+        "_texts", F.explode(status_codec.members(F.col("_doc"))).alias("attribute", "value"))
     profiled = members.select(
         "attribute",
         F.is_variant_null("value").alias("is_null"),
         (F.schema_of_variant("value") == "STRING").alias("is_string"),
-        status_codec.member_text(F.col("value"), F.col("attribute"), numbers).alias("text"))
+        F.try_element_at(F.col("_texts"), F.col("attribute")).alias("text"))
     n_records = records.select(F.count(F.lit(1))).scalar()
     return (profiled.groupBy("attribute")
             .agg(F.count(F.when(~F.col("is_null"), 1)).alias("n_present"),

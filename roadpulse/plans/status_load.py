@@ -11,21 +11,26 @@ from roadpulse.plans import storage
 def ingest_status(status: DataFrame, table_path: str, rejects_path: str) -> dict[str, DataFrame]:
     """Validate payloads, quarantine bad records, store typed rows by event date.
 
-    Records are deduplicated by ``reading_id`` (repeats are collected copies).
-    Both outputs use dynamic day overwrite, so reloading a day replaces only
-    that day and loading the same input twice equals loading once. Returns
-    the stored ``status`` and ``rejects`` tables.
+    Records are deduplicated by ``reading_id`` (repeats are collected copies)
+    and each payload is parsed once: the parsed records are kept for the two
+    writes (recomputed from their source if an executor holding them is
+    lost). Both outputs use dynamic day overwrite, so reloading a day replaces
+    only that day and loading the same input twice equals loading once.
+    Returns the stored ``status`` and ``rejects`` tables.
     """
-    typed = documents.typed_status(status)
-    storage.write_days(typed, table_path, sort_within=["vehicle_id", "event_time"])
-    rejects = storage.with_event_date(documents.status_rejects(status))
-    storage.write_days(rejects, rejects_path)
+    records = documents.status_records(status).persist()
+    try:
+        typed = documents.typed_status_rows(records)
+        storage.write_days(typed, table_path, sort_within=["vehicle_id", "event_time"])
+        rejects = storage.with_event_date(documents.status_reject_rows(records))
+        storage.write_days(rejects, rejects_path)
+    finally:
+        records.unpersist()
     spark = status.sparkSession
     stored = storage.read_days(spark, table_path, storage.table_schema(typed))
-    stored = stored.select(*typed.columns)
     stored_rejects = storage.read_days(spark, rejects_path, storage.table_schema(rejects))
-    return {"status": stored,
-            "rejects": stored_rejects.select(*documents.status_rejects(status).columns)}
+    return {"status": stored.select(*typed.columns),
+            "rejects": stored_rejects.select(*[c for c in rejects.columns if c != "event_date"])}
 
 
 def store_status_documents(status: DataFrame, path: str) -> DataFrame:
