@@ -34,12 +34,15 @@ def keyed_documents(driving: DataFrame) -> DataFrame:
     are left out of the map.
     """
     readings = keyed_readings(driving)
-    pairs = []
+    entries = []
     for field in DRIVE_LOG.fields:
         if field.name in DOCUMENT_KEY:
             continue
-        pairs += [F.lit(field.name.lower()), _text_of(field)]
-    attributes = F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull())
+        text = _text_of(field)
+        entries.append(F.when(text.isNotNull(),
+                              F.struct(F.lit(field.name.lower()).alias("key"), text.alias("value"))))
+    # Absent attributes are null entries, dropped before the map is built.
+    attributes = F.map_from_entries(F.array_compact(F.array(*entries)))
     return readings.select(*DOCUMENT_KEY, attributes.alias("attributes"))
 
 
