@@ -111,3 +111,16 @@ def test_flagship_plan_limits_rows_before_the_area_shuffle(spark, sf001):
 def test_overspeed_filter_reaches_the_scan(spark, sf001):
     plan = plan_text(sa.filter_overspeed(spark.read.parquet(f"{sf001}/drive_log.parquet")))
     assert "PushedFilters: [IsNotNull(speed_kmh), GreaterThan(speed_kmh,80.00)]" in plan
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    tables = sf001
+    utc = assert_matches_sql
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+        utc(jobs.vehicle_daily_speed(spark, tables), sa.VEHICLE_DAILY_SPEED_SQL, tables)
+        utc(jobs.hourly_overspeed_readings(spark, tables), sa.HOURLY_OVERSPEED_READINGS_SQL, tables)
+        utc(jobs.overspeed_windows_batch(spark, tables), windows.OVERSPEED_WINDOWS_BATCH_SQL, tables)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -115,3 +115,27 @@ def test_keyed_documents_round_trip(spark, odd):
     assert_matches_sql(back, documents.KEYED_DOCUMENTS_INVERSE_SQL, odd)
     docs = documents.keyed_documents(drive_log).where("attributes['area_id'] IS NULL").first()
     assert docs is None or "area_id" not in docs.attributes
+
+
+def test_status_reload_replaces_only_that_day(spark, sf001, scratch):
+    from roadpulse.plans import status_load
+    status = spark.read.parquet(f"{sf001}/status_log.parquet")
+    first = status_load.ingest_status(status, f"{scratch}/s", f"{scratch}/r")
+    full = normalized(first["status"].collect())
+    day = dt.date(2026, 3, 5)
+    one_day = status.where(F.to_date("event_time") == F.lit(day))
+    again = status_load.ingest_status(one_day, f"{scratch}/s", f"{scratch}/r")
+    assert normalized(again["status"].collect()) == full
+    twice = status_load.ingest_status(status, f"{scratch}/s", f"{scratch}/r")
+    assert normalized(twice["status"].collect()) == full
+
+
+def test_compaction_writes_few_files_per_day(spark, sf001, scratch):
+    import os
+    keyed = jobs.driving_stream_ingest(spark, sf001)
+    daily = storage.compact_closed_days(keyed, f"{scratch}/daily")
+    assert daily.count() > 0
+    for entry in os.scandir(f"{scratch}/daily"):
+        if entry.name.startswith("event_date="):
+            files = [f for f in os.listdir(entry.path) if f.endswith(".parquet")]
+            assert 1 <= len(files) <= 2
