@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from roadpulse.functions import feed_codec
 
-from roadpulse.operators import documents, profiles, trips, windows
+from roadpulse.operators import documents, fleet_health, profiles, trips, windows
 from roadpulse.operators import speed_analysis as sa
 from roadpulse.plans import explore, status_load, storage
 from roadpulse.schemas import DRIVE_LOG, READING
@@ -81,6 +81,17 @@ def trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.trip_summary(_drive_log(spark, tables_dir))
 
 
+def status_fault_codes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and diagnostic fault code: reports and distinct vehicles."""
+    return fleet_health.status_fault_codes_daily(read_table(spark, tables_dir, "status_log"))
+
+
+def vehicle_health_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per vehicle: current status, latest reading and overspeed days."""
+    return fleet_health.vehicle_health_latest(_drive_log(spark, tables_dir),
+                                              read_table(spark, tables_dir, "status_log"))
+
+
 def latest_reading_per_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vehicle's most recent reading."""
     return sa.latest_reading_per_vehicle(_drive_log(spark, tables_dir))
