@@ -23,14 +23,17 @@ READING_KEY = ("vehicle_id", "event_time")
 def latest_by(df: DataFrame, key: Sequence[str], order: str | Sequence[str]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value(s).
 
-    Column order of ``df`` is kept. Ties on ``order`` (which, for a unique
-    ``order`` column, only happen between identical copies) pick any row.
+    Column order of ``df`` is kept. The winner is the maximum of a struct
+    that leads with the order columns, so a tie on ``order`` (which, for a
+    unique ``order`` column, only happens between identical copies) is
+    broken by the remaining columns and the result is deterministic. The
+    aggregate is partial: each map task forwards one row per key.
     """
     key = list(key)
     order_cols = [order] if isinstance(order, str) else list(order)
     rest = [c for c in df.columns if c not in key]
-    ordering = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)
-    winner = F.max_by(F.struct(*rest), ordering).alias("_winner")
+    leading = [F.col(c).alias(f"_order{i}") for i, c in enumerate(order_cols)]
+    winner = F.max(F.struct(*leading, *[F.col(c) for c in rest])).alias("_winner")
     return (df.groupBy(*key).agg(winner)
             .select(*[F.col(c) if c in key else F.col(f"_winner.{c}") for c in df.columns]))
 
