@@ -38,7 +38,7 @@ def keyed_stream(readings: DataFrame, columns: Sequence[str], delay: str = LATEN
     Output columns: vehicle_id, event_time, reading_id, then ``columns``.
     """
     rest = [c for c in columns if c not in (*READING_KEY, "reading_id")]
-    winner = F.max_by(F.struct("reading_id", *rest), "reading_id").alias("_w")
+    winner = F.max(F.struct("reading_id", *rest)).alias("_w")
     return (readings.withWatermark("event_time", delay)
             .groupBy(*READING_KEY).agg(winner)
             .select(*READING_KEY, "_w.*"))
