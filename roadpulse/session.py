@@ -46,10 +46,11 @@ def build_session(app_name: str = "roadpulse", master: str | None = None,
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for tables, checkpoints and stores written by jobs.
 
-    It is the cluster's ``spark.checkpoint.dir``. When the setting is absent
-    and Spark runs in local mode, a fresh local folder is created and
-    registered as the checkpoint dir; on a cluster an absent setting is an
-    error, since a machine-local folder would not survive executor loss.
+    It is the cluster's ``spark.checkpoint.dir`` (or a checkpoint dir set on
+    the SparkContext). When neither is set and Spark runs in local mode, a
+    fresh local folder is registered as the checkpoint dir; on a cluster an
+    absent setting is an error, since a machine-local folder would not
+    survive executor loss.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -60,10 +61,8 @@ def storage_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="roadpulse-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roadpulse-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
