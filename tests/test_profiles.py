@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import pytest
 from helpers import assert_matches_sql
 
 from roadpulse import jobs
@@ -19,12 +20,13 @@ def test_exact_profiles_match_reference_sql(spark, sf001, odd):
                            profiles.ARRIVAL_LATENESS_PROFILE_SQL, tables)
 
 
-def test_approx_distinct_within_five_percent(spark, sf001):
-    drive_log = spark.read.parquet(f"{sf001}/drive_log.parquet")
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_approx_distinct_within_five_percent(spark, data_root, which):
+    drive_log = spark.read.parquet(f"{data_root}/{which}/drive_log.parquet")
     exact = defaultdict(set)
     rows = defaultdict(int)
     for r in drive_log.selectExpr("to_date(event_time) AS d", "area_id", "vehicle_id").collect():
-        exact[(r.d, r.area_id)].add(r.vehicle_id)
+        exact[(r.d, r.area_id)].add(r.vehicle_id)  # area_id None is its own group
         rows[(r.d, r.area_id)] += 1
     got = profiles.approx_distinct_vehicles_by_area_day(drive_log).collect()
     assert len(got) == len(exact)

@@ -139,3 +139,25 @@ def test_compaction_writes_few_files_per_day(spark, sf001, scratch):
         if entry.name.startswith("event_date="):
             files = [f for f in os.listdir(entry.path) if f.endswith(".parquet")]
             assert 1 <= len(files) <= 2
+
+
+# The example ad-hoc question restated in DuckDB: overspeed readings per area
+# and UTC day, with the threshold taken from the named rule.
+AREA_DAY_RULE_DUCKDB = """
+SELECT d.area_id, CAST(timezone('UTC', d.event_time) AS DATE) AS event_date, COUNT(*) AS n_readings,
+       COUNT(DISTINCT d.vehicle_id) AS n_vehicles, MAX(d.speed_kmh) AS max_speed_kmh
+FROM drive_log d
+WHERE d.speed_kmh > (SELECT threshold FROM speed_rules WHERE rule_name = 'overspeed_avg')
+GROUP BY 1, 2
+"""
+
+
+def test_sql_query_binds_parameters(spark, odd):
+    assert_matches_sql(jobs.sql_query(spark, odd), AREA_DAY_RULE_DUCKDB, odd)
+    stricter = explore.sql_query(
+        spark, "SELECT count(*) AS n FROM drive_log WHERE speed_kmh > :limit",
+        {"drive_log": spark.read.parquet(f"{odd}/drive_log.parquet")}, {"limit": 150})
+    loose = explore.sql_query(
+        spark, "SELECT count(*) AS n FROM drive_log WHERE speed_kmh > :limit",
+        {"drive_log": spark.read.parquet(f"{odd}/drive_log.parquet")}, {"limit": 80})
+    assert stricter.first().n < loose.first().n
