@@ -1,16 +1,19 @@
 """The driving feed: publishing, raw archiving, decoding and the live fan-out.
 
-The fan-out feeds two stores from one message stream, as separate streaming
-queries with their own checkpoints:
-
-- the keyed store: accepted readings appended to Parquet files partitioned by
-  event date; readers see one reading per ``(vehicle_id, event_time)`` (the
-  greatest ``reading_id``) through ``keyed_store``;
-- the overspeed store: alerts from ``roadpulse.streaming.alerts``;
-
-plus a quarantine of rejected messages with their raw text and reason. Each
-query commits independently; after a stop, restarting with the same folders
-resumes every query where it left off, and the stores catch up to exactly
+The fan-out feeds two stores from one message stream, with two streaming
+queries, each with its own checkpoint:
+
+- the decode query: every micro-batch is decoded once and written twice --
+  accepted readings to the keyed store (partitioned by event date) and
+  rejected messages to the quarantine, each into the batch's own folder, so
+  a replayed batch replaces its earlier attempt. Readers see one reading per
+  ``(vehicle_id, event_time)`` (the greatest ``reading_id``) through
+  ``keyed_store``;
+- the alert query: the stateful overspeed rule of
+  ``roadpulse.streaming.alerts``, appended to the overspeed store.
+
+Each query commits independently; after a stop, restarting with the same
+folders resumes both where they left off, and the stores catch up to exactly
 what an unbroken run would hold.
 """
 
@@ -119,22 +122,34 @@ class FanoutPaths:
         return f"{self.root}/_checkpoints/{name}"
 
 
+def store_decoded(paths: FanoutPaths):
+    """``foreachBatch`` handler: one decode, accepted rows and rejects stored per batch."""
+    keyed_writer = runner.batch_writer(paths.keyed, ["event_date"])
+    rejects_writer = runner.batch_writer(paths.rejects, ["publish_date"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        decoded = feed_codec.decode_messages(batch).persist()
+        try:
+            accepted = feed_codec.accepted_readings(decoded)
+            keyed_writer(accepted.withColumn("event_date", utc_date("event_time")), batch_id)
+            rejected = (decoded.where(F.col("reason").isNotNull())
+                        .select("msg_offset", "msg_key", "msg_value", "reason",
+                                utc_date("publish_time").alias("publish_date")))
+            rejects_writer(rejected, batch_id)
+        finally:
+            decoded.unpersist()
+    return handle
+
+
 def start_fanout(messages: DataFrame, paths: FanoutPaths, window: str = "10 minutes",
                  delay: str = alerts.LATENESS, name: str = "fanout",
                  **trigger) -> list[StreamingQuery]:
-    """Start the keyed-store, quarantine and overspeed-store queries on one feed."""
-    decoded = feed_codec.decode_messages(messages)
-    accepted = feed_codec.accepted_readings(decoded)
-    keyed_rows = accepted.withColumn("event_date", utc_date("event_time"))
-    rejected = (decoded.where(F.col("reason").isNotNull())
-                .select("msg_offset", "msg_key", "msg_value", "reason",
-                        utc_date("publish_time").alias("publish_date")))
+    """Start the decode query (keyed store and quarantine) and the alert query on one feed."""
+    accepted = feed_codec.accepted_readings(feed_codec.decode_messages(messages))
     alert_rows = alerts.overspeed_alerts(accepted, window, None, delay)
     return [
-        runner.start_file_sink(keyed_rows, paths.keyed, paths.checkpoint("keyed"),
-                               f"{name}_keyed", ["event_date"], **trigger),
-        runner.start_file_sink(rejected, paths.rejects, paths.checkpoint("rejects"),
-                               f"{name}_rejects", ["publish_date"], **trigger),
+        runner.start_batch_sink(messages, store_decoded(paths), paths.checkpoint("decode"),
+                                f"{name}_decode", **trigger),
         runner.start_file_sink(alert_rows, paths.alerts, paths.checkpoint("alerts"),
                                f"{name}_alerts", **trigger),
     ]
@@ -142,13 +157,14 @@ def start_fanout(messages: DataFrame, paths: FanoutPaths, window: str = "10 minu
 
 def keyed_store(spark: SparkSession, paths: FanoutPaths) -> DataFrame:
     """The keyed store as readers see it: one reading per key, greatest reading_id."""
-    rows = runner.read_files(spark, paths.keyed, KEYED)
-    return keyed_readings(rows.drop("event_date"))
+    rows = runner.read_batches(spark, paths.keyed, KEYED)
+    return keyed_readings(rows.drop("event_date", runner.BATCH_COL))
 
 
 def rejects_store(spark: SparkSession, paths: FanoutPaths) -> DataFrame:
     """Quarantined messages: ``msg_offset, msg_key, msg_value, reason``."""
-    return runner.read_files(spark, paths.rejects, REJECTS).drop("publish_date")
+    rows = runner.read_batches(spark, paths.rejects, REJECTS)
+    return rows.drop("publish_date", runner.BATCH_COL)
 
 
 def overspeed_store(spark: SparkSession, paths: FanoutPaths) -> DataFrame:
