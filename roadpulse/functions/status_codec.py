@@ -107,14 +107,6 @@ def number_text_map(payload) -> Column:
         F.create_map().cast("map<string,string>"))
 
 
-def member_text(value: Column, name: Column, numbers: Column) -> Column:
-    """A member's value as text: strings unquoted, numbers as written, arrays as compact JSON.
-
-    ``numbers`` is ``number_text_map`` of the payload.
-    """
-    return F.coalesce(F.try_element_at(numbers, name), F.try_variant_get(value, "$", "string"))
-
-
 def attribute_texts(payload, doc: Column) -> Column:
     """``map<string,string>`` of the document's non-null members as text.
 
