@@ -5,8 +5,8 @@ Each micro-batch is reduced to one row per key and stored in its own
 row that wins by the table's ordering. For the current-status table the
 ordering is ``(event_time, reading_id)``, not arrival, so a late record
 with an older event time never replaces a newer one, whatever the batch
-boundaries. Old batch folders can be compacted by rewriting the current
-view into a fresh table.
+boundaries. ``runner.snapshot_current`` stores the current view as a
+snapshot, after which readers skip the batch folders it covers.
 """
 
 from __future__ import annotations
@@ -42,9 +42,12 @@ def current_status_sink(path: str):
 
 
 def current_status(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """One row per vehicle: its record with the greatest (event_time, reading_id)."""
-    rows = runner.read_batches(spark, path, schema).drop(runner.BATCH_COL)
-    return latest_by(rows, ["vehicle_id"], STATUS_ORDER)
+    """One row per vehicle: its record with the greatest (event_time, reading_id).
+
+    Reads the newest snapshot of ``runner.snapshot_current`` (if any) plus the
+    batches after it.
+    """
+    return runner.read_current(spark, path, schema, ["vehicle_id"], STATUS_ORDER)
 
 
 def counts_sink(path: str):

@@ -140,3 +140,19 @@ def test_closed_stream_windows_equal_batch_windows(spark, sf001):
     batch = windows.overspeed_windows(keyed, "10 minutes").where(
         f"window_end <= timestamp'{horizon.isoformat(sep=' ')}'")
     assert normalized(batch.collect()) == stream_rows
+
+
+def test_snapshot_keeps_the_current_view_and_prunes_old_batches(spark, scratch):
+    from helpers import plan_text
+    schema = "vehicle_id string, n long"
+    write = runner.batch_writer(f"{scratch}/t")
+    for batch_id, rows in enumerate([[("A", 1), ("B", 1)], [("A", 2)], [("C", 1)]]):
+        write(spark.createDataFrame(rows, schema), batch_id)
+    struct = spark.createDataFrame([], schema).schema
+    before = normalized(runner.read_current(spark, f"{scratch}/t", struct, ["vehicle_id"]).collect())
+    assert runner.snapshot_current(spark, f"{scratch}/t", struct, ["vehicle_id"]) == 2
+    write(spark.createDataFrame([("B", 5)], schema), 3)
+    after = runner.read_current(spark, f"{scratch}/t", struct, ["vehicle_id"])
+    assert normalized(after.collect()) == sorted(
+        [r for r in before if r[0] != "B"] + [("B", 5)])
+    assert "PartitionFilters: [isnotnull(_batch" in plan_text(after)
