@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadpulse.functions.keys import READING_KEY, latest_by
+from roadpulse.functions.keys import READING_KEY
 from roadpulse.functions.speed import OVERSPEED_LIMIT_KMH, cents, mean_columns
 from roadpulse.streaming import runner
 from roadpulse.streaming.alerts import LATENESS
@@ -79,10 +79,9 @@ def cumulative_sink(root: str):
         deltas = (key_deltas(batch).groupBy("vehicle_id")
                   .agg(F.sum("d_cents").alias("d_cents"), F.sum("d_n").alias("d_n"))
                   .persist())
-        earlier = runner.read_batches(spark, path, TOTALS).where(
-            F.col(runner.BATCH_COL) < batch_id)
-        held = latest_by(earlier.join(deltas.select("vehicle_id"), "vehicle_id", "left_semi"),
-                         ["vehicle_id"], runner.BATCH_COL).drop(runner.BATCH_COL)
+        earlier = runner.current_before(spark, path, TOTALS, ["vehicle_id"], batch_id)
+        held = (earlier.join(deltas.select("vehicle_id"), "vehicle_id", "left_semi")
+                .drop(runner.BATCH_COL))
         totals = (deltas.join(held, "vehicle_id", "left")
                   .select("vehicle_id",
                           (F.coalesce("sum_cents", F.lit(0)) + F.col("d_cents")).alias("sum_cents"),

@@ -106,13 +106,16 @@ def snapshot_current(spark: SparkSession, path: str, schema: T.StructType,
     return int(upto)
 
 
-def _latest_snapshot(spark: SparkSession, snapshots: str, schema: T.StructType):
+def _latest_snapshot(spark: SparkSession, snapshots: str, schema: T.StructType,
+                     before: int | None = None):
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType(), True),
                                                T.StructField(SNAPSHOT_COL, T.LongType(), True)])
     try:
         stored = spark.read.schema(full).parquet(snapshots)
     except AnalysisException:
         return None, None
+    if before is not None:
+        stored = stored.where(F.col(SNAPSHOT_COL) < before)
     upto = stored.agg(F.max(SNAPSHOT_COL)).first()[0]
     if upto is None:
         return None, None
@@ -129,6 +132,22 @@ def _current_with_batch(spark: SparkSession, path: str, schema: T.StructType,
     return latest_by(rows, key, order)
 
 
+def current_before(spark: SparkSession, path: str, schema: T.StructType,
+                   key: Sequence[str], before: int,
+                   order: str | Sequence[str] = BATCH_COL) -> DataFrame:
+    """The current row per ``key`` as of the batches before ``before`` (``_batch`` kept).
+
+    For a ``foreachBatch`` sink that builds on earlier batches: only
+    snapshots covering earlier batches are used, so replaying batch
+    ``before`` never sees its own earlier attempt.
+    """
+    rows = read_batches(spark, path, schema).where(F.col(BATCH_COL) < before)
+    snapshot, upto = _latest_snapshot(spark, path + "_snapshots", schema, before)
+    if snapshot is not None:
+        rows = snapshot.unionByName(rows.where(F.col(BATCH_COL) > upto))
+    return latest_by(rows, key, order)
+
+
 def read_current(spark: SparkSession, path: str, schema: T.StructType,
                  key: Sequence[str], order: str | Sequence[str] = BATCH_COL,
                  snapshots: str | None = None) -> DataFrame:

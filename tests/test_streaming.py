@@ -156,3 +156,20 @@ def test_snapshot_keeps_the_current_view_and_prunes_old_batches(spark, scratch):
     assert normalized(after.collect()) == sorted(
         [r for r in before if r[0] != "B"] + [("B", 5)])
     assert "PartitionFilters: [isnotnull(_batch" in plan_text(after)
+
+
+def test_cumulative_totals_continue_from_a_snapshot(spark, scratch):
+    landing = Landing(spark, scratch)
+    deliveries = [[(1, "2024-01-01T00:00:00", "G", "north", "90")],
+                  [(2, "2024-01-01T00:00:10", "G", "north", "50")],
+                  [(1, "2024-01-01T00:00:00", "G", "north", "90"),
+                   (3, "2024-01-01T00:00:00", "G", "north", "70")]]
+    for i, rows in enumerate(deliveries):
+        landing.deliver(driving(spark, rows))
+        runner.drain(cumulative.start_cumulative(stream_folder(spark, landing.root, DRIVE_LOG),
+                                                 scratch, "snapshotted"))
+        if i == 1:
+            assert runner.snapshot_current(spark, f"{scratch}/totals", cumulative.TOTALS,
+                                           ["vehicle_id"]) is not None
+    (row,) = cumulative.cumulative_vehicles(spark, scratch).collect()
+    assert (row.avg_speed_kmh, row.n_readings) == (60.0, 2)
