@@ -27,6 +27,8 @@ EVERY = 4
 MIN_WORDS = 8
 #: Greatest edit distance in words, as a share of the item's words.
 MOST_EDITED = 0.25
+#: Of the twelve words after a hit, so many must stand within two words of their place.
+LEAST_COMMON = 7
 #: Items looked up in one pass over the documents; more items take more passes.
 ITEMS_AT_ONCE = 20_000
 _TABLE_BITS = 22
@@ -47,7 +49,7 @@ def embedded(words: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
     """For each walk and sample, a hash of the sampled words for the text from each start on."""
     ended = np.concatenate([words, np.zeros(STEPS + 1, np.uint64)])
     for walk in range(WALKS):
-        bits = mixed(ended + np.uint64(walk + 1) * np.uint64(0x9E3779B97F4A7C15))
+        bits = mixed(ended + np.uint64((walk + 1) * 0x9E3779B97F4A7C15 % 2**64))
         at = starts.copy()
         hashes = [np.full(len(starts), walk * SAMPLES_PER_WALK + k + 1, np.uint64) for k in range(SAMPLES_PER_WALK)]
         for step in range(int(_SAMPLED_STEPS[walk].max()) + 1):
@@ -88,45 +90,51 @@ class _Items:
         self.keys = keys[order]
         self.items = np.concatenate(items or [np.zeros(0, np.int64)])[order]
         self.places = np.concatenate(places or [np.zeros(0, np.int64)])[order]
+        self.begins = np.cumsum([0, *(len(own) + STEPS for own in words)])
+        self.flat = np.concatenate([np.append(own, np.ones(STEPS, np.uint64)) for own in words]
+                                   or [np.zeros(0, np.uint64)])
         self.known = np.zeros(1 << _TABLE_BITS, bool)
         self.known[self.keys >> np.uint64(64 - _TABLE_BITS)] = True
 
-    def near(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(item, word of the text where the item would begin) of every hash that agrees."""
+    def near(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(item, word of the item, word of the text) wherever hashes agree and most words near do."""
+        found = []
         for hashes in embedded(words, np.arange(len(words))):
             at = np.flatnonzero(self.known[hashes >> np.uint64(64 - _TABLE_BITS)])
             first = np.searchsorted(self.keys, hashes[at])
             count = np.searchsorted(self.keys, hashes[at], side="right") - first
             which = np.repeat(first, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            yield self.items[which], np.repeat(at, count) - self.places[which]
+            found.append(np.stack([self.items[which], self.places[which], np.repeat(at, count)]))
+        item, place, at = np.unique(np.concatenate(found, axis=1), axis=1)
+        if not len(item):
+            return item, place, at
+        text = np.concatenate([np.zeros(2, np.uint64), words, np.zeros(STEPS, np.uint64)])
+        common = np.zeros(len(item), np.int64)
+        for k in range(STEPS // 2):
+            word = self.flat[self.begins[item] + place + k]
+            common += np.any([text[at + k + shift] == word for shift in range(5)], axis=0)
+        likely = common >= LEAST_COMMON
+        return item[likely], place[likely], at[likely]
 
 
 def _passages(items: _Items, words: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
     """(text, item, first word, end, edits) of the confirmed passages in a batch of texts."""
-    found = list(items.near(words))
-    item = np.concatenate([x for x, _ in found])
-    begin = np.concatenate([x for _, x in found])
-    text = np.searchsorted(firsts, np.maximum(begin, 0), side="right") - 1
-    # A hit may lie in the text after the one where the item would begin; try each place once.
-    places = np.unique(np.stack([text, item, begin // 4], axis=1), axis=0) if len(item) else np.zeros((0, 3), int)
-    taken: dict[tuple[int, int], int] = {}
-    for number, which, quarter in places:
-        for owner in {number, min(number + 1, len(firsts) - 2)}:
-            own = items.words[which]
-            slack = max(4, int(len(own) * MOST_EDITED) + 4)
-            first = max(firsts[owner], quarter * 4 - slack)
-            last = min(firsts[owner + 1], quarter * 4 + len(own) + slack)
-            if first >= last or taken.get((owner, which), -1) >= first + slack:
-                continue
-            part = words[first:last]
-            allowed = int(len(own) * MOST_EDITED)
-            if np.isin(own, part).sum() < len(own) - allowed:
-                continue
-            edits, end = edit_distance(own, part)
-            if edits <= allowed:
-                taken[owner, which] = first + end
-                begins = len(part) - edit_distance(own[::-1], part[:end][::-1])[1] - (len(part) - end)
-                yield owner, which, first + begins - firsts[owner], first + end - firsts[owner], edits
+    item, place, at = items.near(words)
+    text = np.searchsorted(firsts, at, side="right") - 1
+    ended: dict[tuple[int, int], int] = {}
+    for owner, which, begin in np.unique(np.stack([text, item, (at - place) // 4 * 4]), axis=1).T.tolist():
+        own = items.words[which]
+        allowed = int(len(own) * MOST_EDITED)
+        first = max(int(firsts[owner]), begin - allowed - 4)
+        last = min(int(firsts[owner + 1]), begin + len(own) + allowed + 4)
+        if begin + len(own) // 2 < ended.get((owner, which), 0):
+            continue
+        part = words[first:last]
+        edits, end = edit_distance(own, part)
+        if edits <= allowed:
+            ended[owner, which] = first + end
+            start = end - edit_distance(own[::-1], part[:end][::-1])[1]
+            yield owner, which, int(first + start - firsts[owner]), int(first + end - firsts[owner]), edits
 
 
 def _lookup(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -148,7 +156,7 @@ def _lookup(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                     [{"doc_id": own[text], "item_id": items.ids[item], "first_word": int(first),
                       "end_word": int(end), "edits": edits} for text, item, first, end, edits in rows], _FOUND)
 
-    return (documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    return (documents.select(F.col("doc_id").cast("long"), F.lower(F.coalesce("text", F.lit(""))).alias("text"))
             .mapInArrow(search, "doc_id long, item_id long, first_word long, end_word long, edits int"))
 
 
@@ -163,7 +171,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     text or fewer than eight words are never found. Null and empty documents have no passages,
     repeated rows have the same ones, and other columns are ignored.
     """
-    items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.lower("text").alias("text"))
     passes = max(1, -(-items.count() // ITEMS_AT_ONCE))
     found = None
     for number in range(passes):

@@ -184,6 +184,18 @@ def score(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
                         .otherwise(F.least("score", F.lit(np.nextafter(THRESHOLD, 0).item())))))
 
 
+def kept(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
+    """The documents whose evidence stays below the model's cut, with all their columns."""
+    weights, cut = model
+    shared = documents.sparkSession.sparkContext.broadcast(weights)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_evidence(batch.column("text"), shared.value) < cut))
+
+    return documents.mapInArrow(clean, documents.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> F.Column:
     """The third of all ids that is never learned from: crc32 of the id as text, modulo 3, is 1."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
