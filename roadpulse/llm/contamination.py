@@ -31,15 +31,21 @@ MOST_EDITED = 0.25
 LEAST_COMMON = 7
 #: Items looked up in one pass over the documents; more items take more passes.
 ITEMS_AT_ONCE = 20_000
-_TABLE_BITS = 22
+_TABLE_BITS = 20
+#: Words embedded at a time: few enough for a processor's cache.
+BLOCK = 1 << 13
 
 
 def _steps() -> np.ndarray:
-    """The sampled steps of each hash: ascending, spread over early and late parts of the walk."""
+    """The sampled steps of each hash, spread over shorter and longer parts of the walk.
+
+    They are three steps apart at least, since a walk that stays would sample one word twice.
+    """
     random = np.random.default_rng(7)
-    reach = np.linspace(8, STEPS, SAMPLES_PER_WALK).astype(int)
-    return np.array([[np.sort(random.choice(reach[k], SAMPLED, replace=False))
-                      for k in range(SAMPLES_PER_WALK)] for _ in range(WALKS)])
+    reach = np.linspace(14, STEPS, SAMPLES_PER_WALK).astype(int)
+    apart = 3 * np.arange(SAMPLED)
+    return np.array([[np.sort(random.choice(most - apart[-1], SAMPLED)) + apart for most in reach]
+                     for _ in range(WALKS)])
 
 
 _SAMPLED_STEPS = _steps()
@@ -53,11 +59,13 @@ def embedded(words: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
         at = starts.copy()
         hashes = [np.full(len(starts), walk * SAMPLES_PER_WALK + k + 1, np.uint64) for k in range(SAMPLES_PER_WALK)]
         for step in range(int(_SAMPLED_STEPS[walk].max()) + 1):
-            for k in range(SAMPLES_PER_WALK):
-                if step in _SAMPLED_STEPS[walk][k]:
-                    hashes[k] = (hashes[k] ^ ended[at]) * np.uint64(0xD6E8FEB86659FD93)
-                    hashes[k] ^= hashes[k] >> np.uint64(32)
-            at += ((bits[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
+            sampling = [k for k in range(SAMPLES_PER_WALK) if step in _SAMPLED_STEPS[walk][k]]
+            word = ended[at] if sampling else None
+            for k in sampling:
+                hashes[k] ^= word
+                hashes[k] *= np.uint64(0xD6E8FEB86659FD93)
+                hashes[k] ^= hashes[k] >> np.uint64(32)
+            at += ((bits[at] >> np.uint64(step)) & np.uint64(1)).view(np.int64)
         yield from hashes
 
 
@@ -99,13 +107,15 @@ class _Items:
     def near(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(item, word of the item, word of the text) wherever hashes agree and most words near do."""
         found = []
-        for hashes in embedded(words, np.arange(len(words))):
-            at = np.flatnonzero(self.known[hashes >> np.uint64(64 - _TABLE_BITS)])
-            first = np.searchsorted(self.keys, hashes[at])
-            count = np.searchsorted(self.keys, hashes[at], side="right") - first
-            which = np.repeat(first, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            found.append(np.stack([self.items[which], self.places[which], np.repeat(at, count)]))
-        item, place, at = np.unique(np.concatenate(found, axis=1), axis=1)
+        for begin in range(0, len(words), BLOCK):
+            starts = np.arange(min(BLOCK, len(words) - begin))
+            for hashes in embedded(words[begin:begin + BLOCK + STEPS], starts):
+                at = np.flatnonzero(self.known[hashes >> np.uint64(64 - _TABLE_BITS)])
+                first = np.searchsorted(self.keys, hashes[at])
+                count = np.searchsorted(self.keys, hashes[at], side="right") - first
+                which = np.repeat(first, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                found.append(np.stack([self.items[which], self.places[which], begin + np.repeat(at, count)]))
+        item, place, at = np.concatenate(found, axis=1)
         if not len(item):
             return item, place, at
         text = np.concatenate([np.zeros(2, np.uint64), words, np.zeros(STEPS, np.uint64)])
