@@ -57,6 +57,11 @@ class _Powers:
 _POWERS = _Powers()
 
 
+def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``count`` powers of the hash base and of its inverse modulo 2**64."""
+    return _POWERS.of(count)
+
+
 def _letters() -> np.ndarray:
     """A 64-bit value for each byte; A-Z share those of a-z."""
     values = mixed(np.arange(1, 257, dtype=np.uint64))
