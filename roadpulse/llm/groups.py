@@ -36,19 +36,18 @@ def joined_up(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
 def dealt_in_blocks(rows: DataFrame, key: str, most: int) -> DataFrame:
     """Rows whose ``key`` occurs more than once, each with the ``block`` keys it is compared under.
 
-    ``rows`` has a column ``id``. The keys of groups above ``most`` rows are few (there can be at
-    most one for each ``most`` rows), so they are broadcast if they are small enough.
+    ``rows`` has a column ``id``. Groups of up to ``most`` rows are one block. Larger ones are cut
+    into parts by id, and there is a block for each two parts. Keys that occur once are dropped
+    before anything else is shuffled, so it pays to join wide columns to the result.
     """
-    sizes = rows.groupBy(key).agg(F.count("*").alias("size")).where("size > 1")
-    large = sizes.where(F.col("size") > most).select(
-        F.col(key).alias("large_key"), F.ceil(F.col("size") / most * 1.2).cast("int").alias("blocks"))
-    joined = rows.join(large, rows[key] == large["large_key"], "left").drop("large_key")
-    own = F.pmod(F.xxhash64("id"), F.coalesce("blocks", F.lit(1))).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1),
+    sizes = stored(rows.groupBy(key).agg(F.count("*").alias("size")).where("size > 1").select(
+        key, F.when(F.col("size") > most, F.ceil(F.col("size") / most * 1.2)).otherwise(1)
+        .cast("int").alias("parts")), "group-sizes")
+    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
                         lambda k: F.struct(F.least(k, own).alias("low"), F.greatest(k, own).alias("high")))
-    return (joined.withColumn("own", own).withColumn("pair", F.explode(pairs))
-            .withColumn("block", F.xxhash64(key, "pair.low", "pair.high"))
-            .drop("pair", "blocks", "own"))
+    return (rows.join(sizes, key).withColumn("pair", F.explode(pairs))
+            .withColumn("block", F.xxhash64(key, "pair.low", "pair.high")).drop("pair", "parts"))
 
 
 def linked_within(rows: DataFrame, compare: Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray],

@@ -102,7 +102,7 @@ def _bands(sketches: DataFrame) -> DataFrame:
     width = 2 * BAND
     keys = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)),
                        lambda k: F.xxhash64(k, F.substring(F.col("sketch"), k * width + 1, width)))
-    return sketches.select("id", "n_shingles", "sketch", F.explode(keys).alias("band"))
+    return sketches.select("id", F.explode(keys).alias("band"))
 
 
 def _compare_sketches(table: pa.Table, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -161,9 +161,10 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     sketches = stored(_sketched(texts), "near-duplicates")
     classes = (sketches.where("n_shingles > 0").groupBy("set_hash", "n_shingles")
                .agg(F.min("id").alias("class_id"), F.first("sketch").alias("sketch")))
-    likely = linked_within(dealt_in_blocks(
-        _bands(classes.withColumnRenamed("class_id", "id")), "band", SKETCHES_AT_ONCE), _compare_sketches)
-    groups = components(likely, "near-duplicates")
+    classes = stored(classes, "near-duplicates")
+    kinds = classes.select(F.col("class_id").alias("id"), "n_shingles", "sketch")
+    together = dealt_in_blocks(_bands(kinds), "band", SKETCHES_AT_ONCE).select("id", "block")
+    groups = components(linked_within(together.join(kinds, "id"), _compare_sketches), "near-duplicates")
     groups = groups.union(groups.select("component", "component").distinct())
     full = _with_elements(texts.join(groups.select("id", F.col("component").alias("group")), "id"))
     confirmed = components(linked_within(dealt_in_blocks(
