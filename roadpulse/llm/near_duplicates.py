@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.groups import components, dealt_in_blocks, linked_within
@@ -30,6 +30,8 @@ BASE, RATE, GREATEST = 1.001, 20.0, (1 << 15) - 2
 FOLLOW_UP = 0.6
 #: Sketches, and full sets, compared in one task at most.
 SKETCHES_AT_ONCE, SETS_AT_ONCE = 4096, 1024
+#: Size of the table of marks that picks the texts to look at again (8 MB of bits).
+MARKS = 1 << 26
 
 _FACTORS = (mixed(np.arange(1, REGISTERS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (mixed(np.arange(1001, REGISTERS + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -134,18 +136,40 @@ def _compare_sets(table: pa.Table, one: np.ndarray, other: np.ndarray) -> np.nda
     return linked
 
 
-def _with_elements(texts: DataFrame) -> DataFrame:
-    """(id, block key, elements): the full sets of (id, group, text)."""
+def _marks(ids: DataFrame) -> np.ndarray:
+    """A set of marks of fixed size in which each of ``ids`` has one, as 64-bit words."""
+    words = (ids.select(_mark(F.col("id")).alias("mark"))
+             .groupBy(F.shiftright("mark", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(mark & 63 as int))")).alias("bits")).toArrow())
+    out = np.zeros(MARKS // 64, np.int64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return out.view(np.uint64)
+
+
+def _mark(doc_id: Column) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(MARKS))
+
+
+def _full_sets(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """(id, group, elements): the full sets of the grouped documents.
+
+    Most texts belong to no group. Their missing marks keep them out of the shuffle; the join
+    settles the few that share another's mark.
+    """
+    marked = texts.sparkSession.sparkContext.broadcast(_marks(groups))
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, "text"):
+            mark = whole.column("mark").to_numpy().view(np.uint64)
+            known = marked.value[mark >> np.uint64(6)] >> (mark & np.uint64(63)) & np.uint64(1)
+            for batch in slices(whole.filter(pa.array(known.astype(bool))), "text"):
                 hashes, firsts = hash_words(batch.column("text"), NON_SPACE)
                 sets = [shingle_set(hashes[a:b]).tobytes() for a, b in zip(firsts[:-1], firsts[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), batch.column("group"), pa.array(sets, pa.binary())],
-                    ["id", "group", "elements"])
+                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())],
+                                                 ["id", "elements"])
 
-    return texts.select("id", "group", "text").mapInArrow(rows, "id long, group long, elements binary")
+    return (texts.select("id", _mark(F.col("id")).alias("mark"), "text")
+            .mapInArrow(rows, "id long, elements binary").join(groups, "id"))
 
 
 def near_duplicate_components(documents: DataFrame) -> DataFrame:
@@ -166,7 +190,7 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     together = dealt_in_blocks(_bands(kinds), "band", SKETCHES_AT_ONCE).select("id", "block")
     groups = components(linked_within(together.join(kinds, "id"), _compare_sketches), "near-duplicates")
     groups = groups.union(groups.select("component", "component").distinct())
-    full = _with_elements(texts.join(groups.select("id", F.col("component").alias("group")), "id"))
+    full = _full_sets(texts, groups.select("id", F.col("component").alias("group")))
     confirmed = components(linked_within(dealt_in_blocks(
         stored(full.dropDuplicates(["id"]), "near-duplicates"), "group", SETS_AT_ONCE), _compare_sets),
         "near-duplicates")
