@@ -107,8 +107,9 @@ def components(links: DataFrame, job: str) -> DataFrame:
     current = stored(links.where("one != other").select(
         F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")).distinct(), job)
     while True:
-        lowest = both(current).groupBy("one").agg(F.min("other").alias("low")) \
-            .select("one", F.least("one", "low").alias("low"))
+        # Stored, so that the join below can split the rows of an id with very many links.
+        lowest = stored(both(current).groupBy("one").agg(F.min("other").alias("low"))
+                        .select("one", F.least("one", "low").alias("low")), job)
         wide = both(current).join(lowest, "one").where("other > one").select(
             F.col("low").alias("one"), "other").where("one != other").distinct()
         lower = wide.groupBy("other").agg(F.min("one").alias("low"))
