@@ -29,9 +29,9 @@ RECORD_PATTERN = "^" + ",".join([_FIELD] * len(READING_FIELDS)) + r"\z"
 _CSV_SCHEMA = ", ".join(f"_f{i} STRING" for i in range(len(READING_FIELDS)))
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-_ID_TEXT = r"^-?[0-9]{1,19}$"
-# A plain decimal that fits decimal(7,2): up to five integer and two fraction digits.
-_SPEED_TEXT = r"^-?[0-9]{1,5}(\.[0-9]{1,2})?$"
+_ID_TEXT = r"^-?[0-9]+\z"
+# A plain decimal with up to two fraction digits; the cast checks that it fits decimal(7,2).
+_SPEED_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def _col(c) -> Column:

@@ -43,7 +43,8 @@ STATUS_ATTRIBUTES = {
 # A JSON string token, and a top-level member whose value is a JSON number.
 _JSON_STRING = r'"((?:[^"\\]|\\.)*+)"'
 _NUMBER_MEMBER = _JSON_STRING + r'\s*+:\s*+(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)'
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
+_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -133,6 +134,9 @@ def typed_attribute(doc: Column, name: str, spark_type: T.DataType) -> Column:
     if isinstance(spark_type, T.IntegerType):
         text = F.try_variant_get(doc, path, "string")
         return F.when(text.rlike(_INTEGER_TEXT), F.try_variant_get(doc, path, type_name))
+    if isinstance(spark_type, T.DecimalType):
+        text = F.try_variant_get(doc, path, "string")
+        return F.when(text.rlike(_NUMBER_TEXT), F.try_variant_get(doc, path, type_name))
     return F.try_variant_get(doc, path, type_name)
 
 

@@ -203,15 +203,13 @@ def sql_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def area_leaders_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship question in SQL text over the stored driving table."""
-    run = run_folder(spark, "area_leaders_sql")
-    stored = _stored_driving(spark, tables_dir, run)
-    return explore.area_leaders_sql(spark, stored, "stored_drive_log")
+    return explore.area_leaders_sql(spark, _drive_log(spark, tables_dir), "stored_drive_log")
 
 
 def area_leaders_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-day fastest vehicles per area, refreshed for every stored day."""
     run = run_folder(spark, "area_leaders_daily_refresh")
-    stored = _stored_driving(spark, tables_dir, run)
+    stored = storage.with_event_date(_drive_log(spark, tables_dir))
     days = [r[0] for r in stored.select("event_date").distinct().collect()]
     table = storage.refresh_days(stored, sa.daily_area_leaders, days, f"{run}/daily_leaders")
     return table.select("event_date", "area_id", "vehicle_id", "avg_speed_kmh", "n_readings")

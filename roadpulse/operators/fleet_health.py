@@ -32,7 +32,7 @@ def status_fault_codes_daily(status: DataFrame) -> DataFrame:
     """
     typed = documents.typed_status(status)
     codes = typed.select("event_date", "vehicle_id",
-                         F.explode(F.array_distinct("dtc")).alias("dtc_code"))
+                         F.explode(F.array_distinct("dtc")).alias("dtc_code")).where("dtc_code is not null")
     per_vehicle = (codes.groupBy("event_date", "dtc_code", "vehicle_id")
                    .agg(F.count(F.lit(1)).alias("n")))
     return (per_vehicle.groupBy("event_date", "dtc_code")

@@ -236,18 +236,16 @@ HAVING SUM(CAST(speed_kmh * 100 AS BIGINT)) > 8000 * COUNT(speed_kmh)
 
 
 def latest_reading_per_vehicle(driving: DataFrame) -> DataFrame:
-    """Each vehicle's reading with the greatest event_time (after the keyed reduction).
+    """Each vehicle's reading with the greatest event_time, the last correction of it.
 
     Arrival order does not matter: a late reading with an older event time
     never replaces a newer one. The per-vehicle step is partially aggregated
     on every map task, so a vehicle with a huge share of rows costs one row
     per task in the shuffle.
     """
-    readings = keyed_readings(driving, ["area_id", "speed_kmh"])
-    latest = latest_by(readings.select("vehicle_id", "event_time", "reading_id",
-                                       "area_id", "speed_kmh"),
-                       ["vehicle_id"], "event_time")
-    return latest
+    return latest_by(driving.select("vehicle_id", "event_time", "reading_id",
+                                    "area_id", "speed_kmh"),
+                     ["vehicle_id"], ["event_time", "reading_id"])
 
 
 LATEST_READING_PER_VEHICLE_SQL = f"""

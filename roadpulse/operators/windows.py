@@ -24,8 +24,6 @@ from pyspark.sql import types as T
 from roadpulse.functions.keys import keyed_readings
 from roadpulse.functions.speed import OVERSPEED_LIMIT_KMH, mean_columns, speed_aggregates
 
-# Upper bound on rules read into a job; the rule table is configuration, not data.
-MAX_RULES = 1_000
 AGGREGATES = ("avg", "max", "min", "count")
 COMPARISONS = (">", ">=", "<", "<=")
 RULE_COLUMNS = ["rule_name", "vehicle_id", "window_start", "window_end", "value"]
@@ -92,11 +90,8 @@ def load_rules(rules: DataFrame) -> list[Rule]:
     """Read the enabled rules (a small configuration table) into the driver once."""
     enabled = rules.where(F.col("enabled")).select(
         "rule_name", "measure", "aggregate", "comparison", "threshold")
-    rows = enabled.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} enabled rules")
     out = []
-    for r in rows:
+    for r in enabled.collect():
         if r.aggregate not in AGGREGATES or r.comparison not in COMPARISONS:
             raise ValueError(f"rule {r.rule_name}: unsupported {r.aggregate} {r.comparison}")
         out.append(Rule(r.rule_name, r.measure, r.aggregate, r.comparison, float(r.threshold)))
@@ -138,40 +133,39 @@ def _compare(left: Column, op: str, right: Column) -> Column:
 def rule_results(rules: list[Rule], schema: T.StructType) -> Column:
     """``array<struct<rule_name, value, holds>>`` from the columns of ``rule_aggregates``.
 
-    An average is exact: its value is the correctly rounded double, and its
-    test compares the exact sum with ``threshold * count`` whenever the
-    threshold is a whole number of the measure's units of precision.
+    Rules that differ only in name and threshold are one constant array each, so the
+    expression has the same size for any number of rules. An average is exact: its value is
+    the correctly rounded double, and its test compares the exact sum with
+    ``threshold * count`` whenever the threshold is a whole number of the measure's units
+    of precision.
     """
-    results = []
+    alike: dict[tuple, list[Column]] = {}
     for r in rules:
-        m = r.measure
-        scale = _scale(schema[m].dataType)
-        if r.aggregate == "avg":
-            total, n = F.col(f"_sum__{m}"), F.col(f"_cnt__{m}")
-            if scale is None:
-                value = F.when(n > 0, total / n)
-                holds = _compare(value, r.comparison, F.lit(r.threshold))
-            else:
-                value = F.when(n > 0, total.cast("double") / (n * (10 ** scale)).cast("double"))
-                holds = _scaled_compare(total, n, scale, r.comparison, r.threshold)
-        elif r.aggregate == "count":
-            value = F.col(f"_cnt__{m}").cast("double")
-            holds = _compare(value, r.comparison, F.lit(r.threshold))
-        else:
-            value = F.col(f"_{r.aggregate}__{m}").cast("double")
-            holds = _compare(value, r.comparison, F.lit(r.threshold))
-        results.append(F.struct(F.lit(r.rule_name).alias("rule_name"),
-                                value.alias("value"), holds.alias("holds")))
-    return F.array(*results)
-
-
-def _scaled_compare(total: Column, n: Column, scale: int, op: str, threshold: float) -> Column:
-    """``total / (n * 10^scale) op threshold`` for an exact integer ``total``."""
-    t = Decimal(str(threshold)) * (10 ** scale)
-    if t == t.to_integral_value():
-        return F.when(n > 0, _compare(total, op, n * F.lit(int(t)).cast("decimal(38,0)")))
-    mean = total.cast("double") / (n * (10 ** scale)).cast("double")
-    return F.when(n > 0, _compare(mean, op, F.lit(threshold)))
+        scale = _scale(schema[r.measure].dataType)
+        units = Decimal(str(r.threshold)) * 10 ** (scale or 0)
+        exact = r.aggregate == "avg" and scale is not None and units == units.to_integral_value()
+        limit = F.lit(int(units)).cast("decimal(38,0)") if exact else F.lit(r.threshold)
+        alike.setdefault((r.measure, r.aggregate, r.comparison, exact), []).append(
+            F.struct(F.lit(r.rule_name).alias("rule_name"), limit.alias("limit")))
+    return F.concat(*[_results(F.array(*limits), *kind, _scale(schema[kind[0]].dataType))
+                      for kind, limits in alike.items()])
+
+
+def _results(limits: Column, measure: str, aggregate: str, comparison: str, exact: bool,
+             scale: int | None) -> Column:
+    """Results of all rules that compare one aggregate of one measure in the same way."""
+    if aggregate == "avg":
+        total, n = F.col(f"_sum__{measure}"), F.col(f"_cnt__{measure}")
+        value = F.when(n > 0, total / n if scale is None
+                       else total.cast("double") / (n * (10 ** scale)).cast("double"))
+    else:
+        value = F.col(f"_{'cnt' if aggregate == 'count' else aggregate}__{measure}").cast("double")
+
+    def result(rule: Column) -> Column:
+        holds = (F.when(n > 0, _compare(total, comparison, n * rule["limit"])) if exact
+                 else _compare(value, comparison, rule["limit"]))
+        return F.struct(rule["rule_name"].alias("rule_name"), value.alias("value"), holds.alias("holds"))
+    return F.transform(limits, result)
 
 
 def matches(aggregated: DataFrame, rules: list[Rule], schema: T.StructType,

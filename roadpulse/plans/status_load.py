@@ -14,16 +14,23 @@ def ingest_status(status: DataFrame, table_path: str, rejects_path: str) -> dict
     Records are deduplicated by ``reading_id`` (repeats are collected copies)
     and each payload is parsed once: the parsed records are kept for the two
     writes (recomputed from their source if an executor holding them is
-    lost). Both outputs use dynamic day overwrite, so reloading a day replaces
-    only that day and loading the same input twice equals loading once.
+    lost). Both outputs use dynamic day overwrite, and a loaded day without rows
+    for one of them is cleared there, so reloading a day replaces only that day
+    in both and loading the same input twice equals loading once.
     Returns the stored ``status`` and ``rejects`` tables.
     """
     records = documents.status_records(status).persist()
     try:
         typed = documents.typed_status_rows(records)
-        storage.write_days(typed, table_path, sort_within=["vehicle_id", "event_time"])
         rejects = storage.with_event_date(documents.status_reject_rows(records))
+        days = {part: {row[0] for row in rows.select("event_date").distinct().collect()}
+                for part, rows in ((table_path, typed), (rejects_path, rejects))}
+        storage.write_days(typed, table_path, sort_within=["vehicle_id", "event_time"])
         storage.write_days(rejects, rejects_path)
+        loaded = days[table_path] | days[rejects_path]
+        for part, rows in ((table_path, typed), (rejects_path, rejects)):
+            storage.clear_days(status.sparkSession, storage.table_schema(rows), part,
+                               sorted(loaded - days[part]))
     finally:
         records.unpersist()
     spark = status.sparkSession

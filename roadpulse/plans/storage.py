@@ -107,7 +107,7 @@ def last_closed_day(df: DataFrame, allowance_days: int = 4, time_col: str = "eve
     A day is closed when no reading can still arrive for it under the
     lateness allowance. Computed in Spark; one value comes back.
     """
-    horizon = F.max(time_col) - F.make_interval(days=F.lit(allowance_days))
+    horizon = F.timestamp_micros(F.unix_micros(F.max(time_col)) - allowance_days * 86_400_000_000)
     return df.agg(F.date_sub(utc_date(horizon), 1)).first()[0]
 
 
@@ -141,7 +141,9 @@ def try_read_days(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     """The table at ``path``, or None when nothing has been stored there yet."""
     try:
         return read_days(spark, path, schema)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -171,7 +173,7 @@ def merge_in_batches(log: DataFrame, path: str, n_batches: int,
                      order: str = "reading_id") -> DataFrame:
     """Backfill a keyed table from a log, merging contiguous ``order`` ranges in order.
 
-    The ranges come from approximate quantiles of ``order``, so batches are
+    The ranges come from approximate quantiles of ``order`` (whole numbers), so batches are
     of similar size; the result does not depend on the number of batches.
     """
     spark = log.sparkSession
@@ -181,9 +183,9 @@ def merge_in_batches(log: DataFrame, path: str, n_batches: int,
     for lo, hi in zip(edges[:-1], edges[1:]):
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (F.col(order) > F.lit(lo))
+            cond = cond & (F.col(order) > F.lit(int(lo)))
         if hi is not None:
-            cond = cond & (F.col(order) <= F.lit(hi))
+            cond = cond & (F.col(order) <= F.lit(int(hi)))
         merge_keyed_batch(log.where(cond), path)
     return read_days(spark, path, table_schema(with_event_date(log)))
 

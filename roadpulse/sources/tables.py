@@ -28,17 +28,15 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one telemetry table as a stream of newly landed files.
 
-    The file source needs a directory, so the table's folder is watched with a
-    glob that selects the table's file(s); each new file matching it becomes
+    A table is one Parquet file or a folder of them. The path is given as a
+    glob, which the file source accepts for either; each new file becomes
     input of the next micro-batch.
     """
     reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{name}.parquet")
               .option("recursiveFileLookup", "false"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    path = tables_dir.rstrip("/")
-    return reader.parquet(path)
+    return reader.parquet(table_path(tables_dir, name)[:-1] + "[t]")
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: T.StructType,

@@ -85,6 +85,10 @@ def window_leaders(means: DataFrame) -> DataFrame:
 def rule_matches(readings: DataFrame, rules: list[batch_windows.Rule], size: str = "10 minutes",
                  delay: str = LATENESS) -> DataFrame:
     """Closed windows in which an enabled rule fires, all rules in one aggregation."""
+    if not rules:
+        return readings.where(F.lit(False)).selectExpr(
+            "cast(null as string) as rule_name", "vehicle_id", "event_time as window_start",
+            "event_time as window_end", "cast(null as double) as value")
     measures = sorted({r.measure for r in rules})
     keyed = keyed_stream(readings, measures, delay)
     aggregated = (keyed.groupBy("vehicle_id", F.window("event_time", size).alias("window"))

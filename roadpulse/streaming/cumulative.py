@@ -11,8 +11,8 @@ job works in two steps, both on the JVM:
    brought it (``current_timestamp()`` is fixed per micro-batch, also on
    replay). In update mode it emits, per micro-batch, the keys that changed.
    The state is spread by key hash, so a vehicle sending a large share of the
-   readings is not pinned to one task; keys are dropped once the watermark
-   (latest event time minus the lateness allowance) passes them.
+   readings is not pinned to one task. No reading is too late to count, so
+   there is no watermark and every key stays in state.
 2. ``foreachBatch`` turns each changed key into a delta: the new winner's
    speed minus the winner before this micro-batch. Deltas are summed per
    vehicle (partially on the map side) and added to the vehicle's previous
@@ -30,7 +30,6 @@ from pyspark.sql import types as T
 from roadpulse.functions.keys import READING_KEY
 from roadpulse.functions.speed import OVERSPEED_LIMIT_KMH, cents, mean_columns
 from roadpulse.streaming import runner
-from roadpulse.streaming.alerts import LATENESS
 
 TOTALS = T.StructType([
     T.StructField("vehicle_id", T.StringType()),
@@ -39,7 +38,7 @@ TOTALS = T.StructType([
 ])
 
 
-def key_versions(readings: DataFrame, delay: str = LATENESS) -> DataFrame:
+def key_versions(readings: DataFrame) -> DataFrame:
     """Per changed key: all its versions ``(reading_id, cents, batch_ts)`` seen so far.
 
     Run in update mode. Exact repeats are kept as separate versions; they
@@ -47,8 +46,7 @@ def key_versions(readings: DataFrame, delay: str = LATENESS) -> DataFrame:
     """
     tagged = (readings
               .select(*READING_KEY, "reading_id", cents("speed_kmh").alias("cents"),
-                      F.current_timestamp().alias("batch_ts"))
-              .withWatermark("event_time", delay))
+                      F.current_timestamp().alias("batch_ts")))
     return (tagged.groupBy(*READING_KEY)
             .agg(F.collect_list(F.struct("reading_id", "cents", "batch_ts")).alias("versions")))
 

@@ -220,11 +220,11 @@ decoded_split AS (
   FROM decoded_split m
 ), decoded_typed AS (
   SELECT *,
-    CASE WHEN regexp_full_match(t_rid, '-?[0-9]{{1,19}}') THEN TRY_CAST(t_rid AS BIGINT) END AS reading_id,
+    CASE WHEN regexp_full_match(t_rid, '-?[0-9]+') THEN TRY_CAST(t_rid AS BIGINT) END AS reading_id,
     CASE WHEN regexp_full_match(t_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?')
          THEN timezone('UTC', TRY_CAST(replace(t_time, 'T', ' ') AS TIMESTAMP)) END AS event_time,
     t_vehicle AS vehicle_id, t_area AS area_id,
-    CASE WHEN regexp_full_match(t_speed, '-?[0-9]{{1,5}}(\\.[0-9]{{1,2}})?')
+    CASE WHEN regexp_full_match(t_speed, '-?[0-9]+(\\.[0-9]{{1,2}})?')
          THEN TRY_CAST(t_speed AS DECIMAL(7,2)) END AS speed_kmh
   FROM decoded_text
 ), decoded AS (

@@ -77,7 +77,9 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType(), True)])
     try:
         return spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 
@@ -112,7 +114,9 @@ def _latest_snapshot(spark: SparkSession, snapshots: str, schema: T.StructType,
                                                T.StructField(SNAPSHOT_COL, T.LongType(), True)])
     try:
         stored = spark.read.schema(full).parquet(snapshots)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None, None
     if before is not None:
         stored = stored.where(F.col(SNAPSHOT_COL) < before)
@@ -162,5 +166,7 @@ def read_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     """Rows committed by a file sink (its metadata log filters out partial writes)."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
