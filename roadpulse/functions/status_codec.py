@@ -75,6 +75,8 @@ def with_document(df: DataFrame, payload: str = "payload") -> DataFrame:
     that filters on it (accepted / rejected) are not pushed below the parse
     and re-evaluated per reference.
     """
+    # A member name given twice is still a complete object; its last value counts.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     cols = df.columns
     wrapped = df.select(*cols, wrapped_variant(payload).alias("_wrapped"))
     return wrapped.select(*cols, F.inline(F.array(F.struct(

@@ -92,6 +92,15 @@ def vehicle_health_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
                                               read_table(spark, tables_dir, "status_log"))
 
 
+def fleet_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nightly fleet report, stored by event date; a rerun replaces the days it covers."""
+    report = fleet_health.fleet_daily_report(_drive_log(spark, tables_dir),
+                                             read_table(spark, tables_dir, "status_log"))
+    path = f"{run_folder(spark, 'fleet_daily_report')}/report"
+    storage.write_days(report, path)
+    return storage.read_days(spark, path, storage.table_schema(report)).select(*report.columns)
+
+
 def latest_reading_per_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vehicle's most recent reading."""
     return sa.latest_reading_per_vehicle(_drive_log(spark, tables_dir))
@@ -383,6 +392,15 @@ def status_current_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert.current_status(spark, f"{root}/current", schema)
 
 
+def status_stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The status quarantine, filled while status records arrive."""
+    root = run_folder(spark, "status_stream_rejects")
+    rejected = upsert.rejected_status(stream_table(spark, tables_dir, "status_log"))
+    runner.drain(runner.start_batch_sink(rejected, runner.batch_writer(f"{root}/rejects"),
+                                         f"{root}/_checkpoint", "status_stream_rejects"))
+    return upsert.status_quarantine(spark, f"{root}/rejects")
+
+
 AREA_WINDOW_MEANS = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("window_end", T.TimestampType()),

@@ -33,6 +33,32 @@ def accepted_status(status: DataFrame) -> DataFrame:
             .select(*CURRENT_STATUS_COLUMNS))
 
 
+REJECTED_STATUS = T.StructType([
+    T.StructField("reading_id", T.LongType()),
+    T.StructField("vehicle_id", T.StringType()),
+    T.StructField("event_time", T.TimestampType()),
+    T.StructField("received_time", T.TimestampType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("raw_payload", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])
+
+
+def rejected_status(status: DataFrame) -> DataFrame:
+    """Status records whose payload is not one complete JSON object, with raw text and reason."""
+    reason = status_codec.reject_reason("payload", F.col("_doc")).alias("reason")
+    return (status_codec.with_document(status).where(F.col("_doc").isNull())
+            .select(*REJECTED_STATUS.names[:-2], F.col("payload").alias("raw_payload"), reason))
+
+
+def status_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected records stored by a live job, each id once: the copy received first."""
+    rest = [F.col(c) for c in REJECTED_STATUS.names if c not in ("reading_id", "received_time")]
+    first = F.min(F.struct("received_time", *rest)).alias("first")
+    return (runner.read_batches(spark, path, REJECTED_STATUS).groupBy("reading_id").agg(first)
+            .select("reading_id", "first.*").select(*REJECTED_STATUS.names))
+
+
 def current_status_sink(path: str):
     """``foreachBatch`` handler: keep each batch's newest record per vehicle."""
     def handle(batch: DataFrame, batch_id: int) -> None:

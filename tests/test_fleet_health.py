@@ -7,6 +7,7 @@ import datetime as dt
 from helpers import assert_matches_sql, driving
 
 from roadpulse import jobs
+from roadpulse.functions import status_codec
 from roadpulse.operators import fleet_health
 
 
@@ -16,6 +17,22 @@ def test_matches_reference_sql(spark, sf001, odd):
                            fleet_health.STATUS_FAULT_CODES_DAILY_SQL, tables)
         assert_matches_sql(jobs.vehicle_health_latest(spark, tables),
                            fleet_health.VEHICLE_HEALTH_LATEST_SQL, tables)
+        assert_matches_sql(jobs.fleet_daily_report(spark, tables),
+                           fleet_health.FLEET_DAILY_REPORT_SQL, tables)
+
+
+def test_live_status_quarantine_equals_the_batch_one(spark, sf001, odd):
+    for tables in (sf001, odd):
+        live = jobs.status_stream_rejects(spark, tables).drop("received_time")
+        batch = jobs.status_rejects(spark, tables).select(*live.columns)
+        assert live.count() == batch.count() > 0 and live.exceptAll(batch).isEmpty()
+
+
+def test_repeated_member_names_are_accepted(spark):
+    record = '{"engine":"ok","engine":"fail"}'  # made up: the same member twice
+    row = spark.createDataFrame([(record,)], "payload string")
+    assert status_codec.with_document(row).selectExpr(
+        "variant_get(_doc, '$.engine', 'string') as engine").first().engine == "fail"
 
 
 def test_health_row_per_vehicle_in_either_table(spark):
