@@ -60,7 +60,7 @@ class _Sequences:
         return self.count - 1
 
 
-def _packed(share: int, sizes: np.ndarray, sources: list, groups: np.ndarray, capacity: int) -> np.ndarray:
+def _packed(sizes: np.ndarray, sources: list, groups: np.ndarray, capacity: int) -> np.ndarray:
     """Sequence numbers of one share's pieces, largest pieces first."""
     sequences = _Sequences(capacity)
     bits = {source: 1 << k for k, source in enumerate(dict.fromkeys(x for x in sources if x is not None))}
@@ -119,7 +119,7 @@ def _sequences_of(table: pa.Table, capacity: int) -> Iterator[pa.RecordBatch]:
     for first, last in zip(borders[:-1], borders[1:]):
         part = table.slice(first, last - first).combine_chunks()
         own = _own_groups(part["group"])
-        numbers = _packed(int(shares[first]), part["size"].to_numpy(), part["source"].to_pylist(), own, capacity)
+        numbers = _packed(part["size"].to_numpy(), part["source"].to_pylist(), own, capacity)
         names = pa.array([f"{shares[first]}-{number}" for number in numbers.tolist()], pa.string())
         yield from pa.table({**{c: part[c] for c in ("doc_id", "piece", "at", "size")},
                              "sequence": names}).to_batches()
