@@ -1,6 +1,6 @@
 """Encoding and decoding of driving feed messages.
 
-A message value is one CSV record of five fields,
+A message value is one JSON object with the members of a reading, or one CSV record of five fields,
 ``reading_id,event_time,vehicle_id,area_id,speed_kmh``. A field may be
 enclosed in double quotes (inner quotes doubled); an empty field is null.
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.functions.status_codec import member_texts, with_document
 from roadpulse.functions.timecols import format_utc_iso, parse_utc_iso
 from roadpulse.schemas import READING_FIELDS, SPEED
 
@@ -89,11 +90,31 @@ def decode_messages(messages: DataFrame, value_col: str = "msg_value",
         *kept, F.inline(F.array(F.struct(
             shape_ok.alias("_shape_ok"),
             F.from_csv(v, _CSV_SCHEMA, _CSV_OPTIONS).alias("_parts")))))
+    return _classified(split.select(*kept, "_shape_ok", *[
+        F.nullif(F.col("_parts")[f"_f{i}"], F.lit("")).alias(f"_t_{n}")
+        for i, n in enumerate(READING_FIELDS)]), kept)
+
+
+def decode_json_messages(messages: DataFrame, value_col: str = "msg_value",
+                         keep: tuple[str, ...] = ("msg_offset", "msg_key", "msg_value",
+                                                  "publish_time")) -> DataFrame:
+    """``decode_messages`` for messages that are one JSON object with a reading's members.
+
+    Members pass the same checks as the fields of a CSV record. A number counts as the text
+    written, a missing, null or empty member as null; other members are ignored.
+    """
+    kept = [c for c in keep if c in messages.columns]
+    parsed = with_document(messages.select(*dict.fromkeys([*kept, value_col])), value_col)
+    split = parsed.select(*kept, F.inline(F.array(F.struct(
+        F.col("_doc").isNotNull().alias("_shape_ok"), member_texts(value_col).alias("_members")))))
+    return _classified(split.select(*kept, "_shape_ok", *[
+        F.nullif(F.try_element_at("_members", F.lit(n)), F.lit("")).alias(f"_t_{n}")
+        for n in READING_FIELDS]), kept)
+
+
+def _classified(texts: DataFrame, kept: list[str]) -> DataFrame:
+    """Typed reading fields and the reason for rejection, from the fields' texts."""
     text_cols = {n: F.col(f"_t_{n}") for n in READING_FIELDS}
-    texts = split.select(
-        *kept, "_shape_ok",
-        *[F.nullif(F.col("_parts")[f"_f{i}"], F.lit("")).alias(f"_t_{n}")
-          for i, n in enumerate(READING_FIELDS)])
     typed = texts.select(
         *kept, "_shape_ok", *text_cols.values(),
         *[c.alias(n) for n, c in _typed(text_cols).items()])
@@ -126,3 +147,10 @@ def encode_reading() -> Column:
         csv_field("area_id"),
         F.coalesce(F.col("speed_kmh").cast(SPEED).cast("string"), F.lit("")),
     )
+
+
+def encode_reading_json() -> Column:
+    """A reading as one JSON object; null fields are left out, event_time is UTC text."""
+    return F.to_json(F.struct(
+        "reading_id", format_utc_iso("event_time").alias("event_time"), "vehicle_id", "area_id",
+        F.col("speed_kmh").cast(SPEED).alias("speed_kmh")), {"ignoreNullFields": "true"})

@@ -37,6 +37,11 @@ def exact_mean(total_cents: Column, n: Column) -> Column:
     return F.when(n > 0, total_cents.cast("double") / (n * 100).cast("double"))
 
 
+def exact_order(total_cents: Column, n: Column) -> Column:
+    """The mean as a decimal with 19 fraction digits, to compare means that round to one double."""
+    return total_cents.cast("decimal(18,0)") / n.cast("decimal(18,0)")
+
+
 def limit_in_cents(limit) -> int | None:
     """A limit in whole hundredths, or None when it has finer precision."""
     d = Decimal(str(limit)) * 100

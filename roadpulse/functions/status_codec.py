@@ -11,8 +11,8 @@ Two details need care:
   two-element array whose second element is a sentinel string; a payload that
   is not exactly one value breaks the array or shifts the sentinel.
 - VARIANT normalises numbers (``12.50`` becomes ``12.5``). Where the text of
-  a number as written matters, it is taken from the payload by a regular
-  expression over top-level ``"name": number`` members.
+  a number as written matters, all numbers are put in quotes before the
+  members are read as text.
 """
 
 from __future__ import annotations
@@ -40,9 +40,9 @@ STATUS_ATTRIBUTES = {
     "note": T.StringType(),
 }
 
-# A JSON string token, and a top-level member whose value is a JSON number.
-_JSON_STRING = r'"((?:[^"\\]|\\.)*+)"'
-_NUMBER_MEMBER = _JSON_STRING + r'\s*+:\s*+(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)'
+# Everything up to the next number of a JSON text, passing whole strings, and that number.
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NEXT_NUMBER = r'\G([^"0-9-]*+(?:' + _JSON_STRING + r'[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
 _INTEGER_TEXT = r"^-?[0-9]+\z"
 _NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
@@ -95,32 +95,25 @@ def members(doc: Column) -> Column:
     return F.try_variant_get(doc, "$", "map<string,variant>")
 
 
-def number_text_map(payload) -> Column:
-    """``map<string,string>`` of top-level numeric members' texts as written.
+def member_texts(payload) -> Column:
+    """``map<string,string>`` of a JSON object's own members, numbers as written.
 
-    Matches scan left to right over whole string tokens, so text inside a
-    string value never starts a match. Empty when a name repeats (only possible through nested objects), in
-    which case the members keep VARIANT's normalised number text.
+    Strings are unquoted. Numbers inside arrays and nested objects come out in quotes.
     """
-    p = _col(payload)
-    names = F.regexp_extract_all(p, F.lit(_NUMBER_MEMBER), 1)
-    values = F.regexp_extract_all(p, F.lit(_NUMBER_MEMBER), 2)
-    unique = F.size(F.array_distinct(names)) == F.size(names)
-    return F.when(unique, F.map_from_arrays(names, values)).otherwise(
-        F.create_map().cast("map<string,string>"))
+    quoted = F.regexp_replace(_col(payload), _NEXT_NUMBER, '$1"$2"')
+    return F.from_json(quoted, "map<string,string>")
 
 
 def attribute_texts(payload, doc: Column) -> Column:
     """``map<string,string>`` of the document's non-null members as text.
 
-    Every member is read as text in one cast (strings unquoted, arrays and
-    objects as compact JSON, JSON null as null); numeric members then take
-    their text as written in the payload.
+    Strings are unquoted, numbers as written in the payload, arrays and
+    objects compact JSON; members that are JSON null are left out.
     """
     texts = F.try_variant_get(doc, "$", "map<string,string>")
-    merged = F.map_zip_with(texts, number_text_map(payload),
-                            lambda k, text, raw: F.when(text.isNotNull(),
-                                                        F.coalesce(raw, text)))
+    merged = F.map_zip_with(
+        texts, member_texts(payload),
+        lambda k, text, raw: F.when(text.isNotNull() & raw.rlike(_NUMBER_TEXT), raw).otherwise(text))
     return F.map_filter(merged, lambda k, v: v.isNotNull())
 
 

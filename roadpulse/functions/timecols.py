@@ -38,7 +38,7 @@ def seconds_between(later, earlier) -> Column:
             / F.lit(float(MICROS_PER_SECOND)))
 
 
-_ISO_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+_ISO_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def parse_utc_iso(text) -> Column:

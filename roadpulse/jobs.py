@@ -16,15 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadpulse.functions import feed_codec
-
-from roadpulse.operators import documents, fleet_health, profiles, trips, windows
+from roadpulse.operators import condition, documents, fleet_health, profiles, trips, usage, windows
 from roadpulse.operators import speed_analysis as sa
 from roadpulse.plans import explore, status_load, storage
 from roadpulse.schemas import READING
 from roadpulse.session import run_folder
 from roadpulse.sources import read_table, stream_table
-from roadpulse.streaming import alerts, cumulative, feed, runner, upsert
+from roadpulse.streaming import alerts, cumulative, feed, near_misses, runner, upsert
 
 
 def _drive_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,6 +79,32 @@ def trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.trip_summary(_drive_log(spark, tables_dir))
 
 
+def vehicle_daily_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated kilometres and hours each vehicle drove per UTC day."""
+    return usage.vehicle_daily_distance(_drive_log(spark, tables_dir))
+
+
+def area_flows_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves between driving areas per UTC day, and the vehicles that made them."""
+    return usage.area_flows_daily(_drive_log(spark, tables_dir))
+
+
+def abnormal_driving_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles whose pedal or steering use departs strongly from the fleet's."""
+    return usage.abnormal_driving_vehicles(_drive_log(spark, tables_dir))
+
+
+def driving_with_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each driving reading with the vehicle's condition at that moment."""
+    return condition.driving_with_status(_drive_log(spark, tables_dir),
+                                         read_table(spark, tables_dir, "status_log"))
+
+
+def status_fault_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each engine or light fault began, how often it was reported and when it was gone."""
+    return condition.status_fault_episodes(read_table(spark, tables_dir, "status_log"))
+
+
 def status_fault_codes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and diagnostic fault code: reports and distinct vehicles."""
     return fleet_health.status_fault_codes_daily(read_table(spark, tables_dir, "status_log"))
@@ -345,13 +369,13 @@ def stream_area_vehicle_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_area_leaders_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per closed hour and area, the fastest vehicle(s), written as windows close."""
     root = run_folder(spark, "stream_area_leaders_hourly")
-    means = alerts.area_vehicle_means(_driving_stream(spark, tables_dir), "1 hour")
+    sums = alerts.area_vehicle_sums(_driving_stream(spark, tables_dir), "1 hour")
     store = runner.batch_writer(f"{root}/leaders")
 
     def write_leaders(batch: DataFrame, batch_id: int) -> None:
         store(alerts.window_leaders(batch), batch_id)
 
-    runner.drain(runner.start_batch_sink(means, write_leaders, f"{root}/_checkpoint",
+    runner.drain(runner.start_batch_sink(sums, write_leaders, f"{root}/_checkpoint",
                                          "stream_area_leaders_hourly"))
     return runner.read_batches(spark, f"{root}/leaders", AREA_WINDOW_MEANS).drop(runner.BATCH_COL)
 
@@ -374,12 +398,24 @@ def stream_overspeed_cumulative(spark: SparkSession, tables_dir: str) -> DataFra
 def stream_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected driving messages per publish hour and reason, updated live."""
     root = run_folder(spark, "stream_reject_counts")
-    decoded = feed_codec.decode_messages(stream_table(spark, tables_dir, "drive_msgs"))
-    counts = feed.reject_counts(decoded.where(F.col("reason").isNotNull()))
-    runner.drain(runner.start_batch_sink(counts, upsert.counts_sink(f"{root}/counts"),
-                                         f"{root}/_checkpoint", "stream_reject_counts",
-                                         output_mode="update"))
-    return runner.read_current(spark, f"{root}/counts", REJECT_COUNTS, ["hour_start", "reason"])
+    messages = stream_table(spark, tables_dir, "drive_msgs")
+    runner.drain(feed.start_reject_counts(messages, f"{root}/counts", f"{root}/_checkpoint"))
+    return feed.reject_counts(spark, f"{root}/counts")
+
+
+def stream_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard braking within 30 seconds of driving above 80 km/h, recorded live."""
+    root = run_folder(spark, "stream_near_misses")
+    runner.drain(near_misses.start_near_misses(_driving_stream(spark, tables_dir), root))
+    return near_misses.recorded(spark, root)
+
+
+def stream_publish_driving_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings sent to a feed folder as keyed JSON messages while they arrive."""
+    root = run_folder(spark, "stream_publish_driving_json")
+    runner.drain(feed.start_publish_json(_driving_stream(spark, tables_dir), f"{root}/feed",
+                                         f"{root}/_checkpoint"))
+    return runner.read_files(spark, f"{root}/feed", feed.MESSAGES)
 
 
 def status_current_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -417,10 +453,3 @@ RULE_MATCHES = T.StructType([
     T.StructField("window_end", T.TimestampType()),
     T.StructField("value", T.DoubleType()),
 ])
-
-REJECT_COUNTS = T.StructType([
-    T.StructField("hour_start", T.TimestampType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("n_messages", T.LongType()),
-    T.StructField("n_keys", T.LongType()),
-])

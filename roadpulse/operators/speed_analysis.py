@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.keys import keyed_readings, latest_by
 from roadpulse.functions.speed import (
     OVERSPEED_LIMIT_KMH,
+    exact_order,
     mean_columns,
     speed_aggregates,
 )
@@ -103,10 +104,16 @@ def top_vehicle_per_area(driving: DataFrame) -> DataFrame:
     only its own leaders of each area: the exchange carries a few rows per
     area and task, however many vehicles an area has.
     """
-    pairs = avg_speed_by_area_vehicle(driving)
-    by_area = Window.partitionBy("area_id").orderBy(F.desc("avg_speed_kmh"))
-    return (pairs.withColumn("_rank", F.rank().over(by_area))
-            .where("_rank = 1").drop("_rank"))
+    return leaders(_area_vehicle_sums(driving), ["area_id"])
+
+
+def leaders(sums: DataFrame, group: list[str]) -> DataFrame:
+    """Per group, the vehicle(s) with the greatest exact mean, from sums and counts of speeds."""
+    fastest = Window.partitionBy(*group).orderBy(F.desc("_mean"))
+    return (sums.withColumn("_mean", exact_order(F.col("_sum_cents"), F.col("n_readings")))
+            .withColumn("_rank", F.rank().over(fastest)).where("_rank = 1")
+            .select(*[c for c in sums.columns if c not in ("_sum_cents", "n_readings")],
+                    *mean_columns(), "n_readings"))
 
 
 TOP_VEHICLE_PER_AREA_SQL = f"""
@@ -123,8 +130,11 @@ def top_area_vehicle_pairs(driving: DataFrame, k: int = 20) -> DataFrame:
     ``min(k, pairs)`` rows come out. ``orderBy().limit()`` plans as a
     per-partition top-k merged on one task (no full sort).
     """
-    order = [F.desc("avg_speed_kmh"), F.asc("area_id"), F.asc("vehicle_id")]
-    top = avg_speed_by_area_vehicle(driving).orderBy(*order).limit(k)
+    order = [F.desc("_mean"), F.asc("area_id"), F.asc("vehicle_id")]
+    means = _area_vehicle_sums(driving).select(
+        "area_id", "vehicle_id", *mean_columns(), "n_readings",
+        exact_order(F.col("_sum_cents"), F.col("n_readings")).alias("_mean"))
+    top = means.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
                       "area_id", "vehicle_id", "avg_speed_kmh", "n_readings")
 
@@ -266,10 +276,7 @@ def daily_area_leaders(driving: DataFrame) -> DataFrame:
     sums = (readings.where(F.col("area_id").isNotNull())
             .groupBy(utc_date("event_time").alias("event_date"), "area_id", "vehicle_id")
             .agg(*speed_aggregates()).where("n_readings > 0"))
-    means = sums.select("event_date", "area_id", "vehicle_id", *mean_columns(), "n_readings")
-    by_day_area = Window.partitionBy("event_date", "area_id").orderBy(F.desc("avg_speed_kmh"))
-    return (means.withColumn("_rank", F.rank().over(by_day_area))
-            .where("_rank = 1").drop("_rank"))
+    return leaders(sums, ["event_date", "area_id"])
 
 
 DAILY_AREA_LEADERS_SQL = f"""

@@ -4,20 +4,10 @@ A trip starts at a vehicle's first reading and whenever the gap to its
 previous reading is longer than ``gap_seconds`` (ten minutes by default).
 Trips are numbered from 1 per vehicle in time order.
 
-Ordering all of a vehicle's readings in one window would put a vehicle that
-reports a large share of all readings on a single task. Instead:
-
-1. Readings are ordered per (vehicle, time slice) (one hour by default),
-   which splits trips into pieces and keeps each window partition to one
-   vehicle-hour.
-2. A small per-(vehicle, slice) table (piece count, first start, last end) is
-   ordered per vehicle to decide whether a slice's first piece continues the
-   previous active slice's last trip (the gap across the boundary is short).
-   Its size per vehicle is bounded by the time range, not by the readings.
-3. Running sums over that table turn (slice, piece) into a trip number, and
-   pieces are aggregated into trips.
-
-The pieces are checkpointed (an eager job) because both later steps read them.
+No trip can end inside a stretch of time as short as the gap. Readings are
+therefore summed per vehicle and stretch first, partly before the shuffle, and
+only these sums are put in order: their number depends on the time covered, not
+on how often a vehicle reports.
 """
 
 from __future__ import annotations
@@ -26,71 +16,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.keys import keyed_readings
-from roadpulse.functions.speed import OVERSPEED_LIMIT_KMH, above_limit, exact_mean
+from roadpulse.functions.speed import OVERSPEED_LIMIT_KMH, above_limit, exact_mean, sum_cents
 from roadpulse.functions.timecols import MICROS_PER_SECOND, floor_time
-from roadpulse.session import storage_root
+from roadpulse.functions.timeline import at_most_after
 
 TRIP_GAP_SECONDS = 600
-SLICE_SECONDS = 3_600
-
-
-def _gap_over(later, earlier, gap_seconds: int):
-    return (F.unix_micros(later) - F.unix_micros(earlier)) > gap_seconds * MICROS_PER_SECOND
 
 
 def trip_summary(driving: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS,
-                 limit=OVERSPEED_LIMIT_KMH, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+                 limit=OVERSPEED_LIMIT_KMH) -> DataFrame:
     """Per vehicle and trip: start, end, readings, speeds, mean and top speed, flag.
 
     Columns: vehicle_id, trip_no, trip_start, trip_end, n_readings, n_speeds,
     avg_speed_kmh, max_speed_kmh, is_overspeed.
     """
-    readings = keyed_readings(driving, ["speed_kmh"]).withColumn(
-        "slice_start", floor_time("event_time", slice_seconds * MICROS_PER_SECOND))
-    in_slice = Window.partitionBy("vehicle_id", "slice_start").orderBy("event_time")
-    previous = F.lag("event_time").over(in_slice)
-    flagged = readings.withColumn(
-        "_new", (previous.isNull() | _gap_over(F.col("event_time"), previous, gap_seconds))
-        .cast("int"))
-    running = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pieces = (flagged
-              .withColumn("piece", F.sum("_new").over(running))
-              .groupBy("vehicle_id", "slice_start", "piece")
-              .agg(F.min("event_time").alias("start"), F.max("event_time").alias("end"),
-                   F.count(F.lit(1)).alias("n_all"),
-                   F.sum((F.col("speed_kmh") * 100).cast("long")).alias("sum_cents"),
-                   F.count("speed_kmh").alias("n_speeds"),
-                   F.max("speed_kmh").alias("max_speed_kmh")))
-
-    # The pieces feed two branches (per-slice offsets, and the trips themselves);
-    # checkpointing them into the shared checkpoint folder computes the keyed
-    # reduction and the slice windows once instead of once per branch.
-    storage_root(driving.sparkSession)
-    pieces = pieces.checkpoint()
-
-    slices = (pieces.groupBy("vehicle_id", "slice_start")
-              .agg(F.count(F.lit(1)).alias("n_pieces"), F.min("start").alias("first_start"),
-                   F.max("end").alias("last_end")))
-    by_vehicle = Window.partitionBy("vehicle_id").orderBy("slice_start")
-    upto = by_vehicle.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = by_vehicle.rowsBetween(Window.unboundedPreceding, -1)
-    prev_end = F.lag("last_end").over(by_vehicle)
-    continues = (prev_end.isNotNull()
-                 & ~_gap_over(F.col("first_start"), prev_end, gap_seconds)).cast("long")
-    offsets = (slices.withColumn("_continues", continues)
-               .select("vehicle_id", "slice_start",
-                       F.coalesce(F.sum("n_pieces").over(before), F.lit(0)).alias("_before"),
-                       F.sum("_continues").over(upto).alias("_merged")))
-
-    numbered = (pieces.join(offsets, ["vehicle_id", "slice_start"])
-                .withColumn("trip_no", (F.col("_before") + F.col("piece") - F.col("_merged"))
-                            .cast("long")))
-    trips = (numbered.groupBy("vehicle_id", "trip_no")
+    stretches = (keyed_readings(driving, ["speed_kmh"])
+                 .groupBy("vehicle_id", floor_time("event_time", gap_seconds * MICROS_PER_SECOND).alias("stretch"))
+                 .agg(F.min("event_time").alias("start"), F.max("event_time").alias("end"),
+                      F.count("*").alias("n_readings"), sum_cents().alias("sum_cents"),
+                      F.count("speed_kmh").alias("n_speeds"), F.max("speed_kmh").alias("max_speed_kmh")))
+    in_order = Window.partitionBy("vehicle_id").orderBy("stretch")
+    starts = ~F.coalesce(at_most_after("start", "previous_end", gap_seconds), F.lit(False))
+    trips = (stretches.withColumn("previous_end", F.lag("end").over(in_order))
+             .withColumn("trip_no", F.sum(starts.cast("long")).over(
+                 in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+             .groupBy("vehicle_id", "trip_no")
              .agg(F.min("start").alias("trip_start"), F.max("end").alias("trip_end"),
-                  F.sum("n_all").alias("n_readings"), F.sum("n_speeds").alias("n_speeds"),
-                  F.sum("sum_cents").alias("_sum_cents"),
-                  F.max("max_speed_kmh").alias("max_speed_kmh")))
-    total, n = F.col("_sum_cents"), F.col("n_speeds")
+                  F.sum("n_readings").alias("n_readings"), F.sum("n_speeds").alias("n_speeds"),
+                  F.sum("sum_cents").alias("sum_cents"), F.max("max_speed_kmh").alias("max_speed_kmh")))
+    total, n = F.col("sum_cents"), F.col("n_speeds")
     return trips.select(
         "vehicle_id", "trip_no", "trip_start", "trip_end", "n_readings", "n_speeds",
         exact_mean(total, n).alias("avg_speed_kmh"), "max_speed_kmh",

@@ -83,11 +83,13 @@ WITH readings AS (
   SELECT r.area_id AS area_id, vehicle_id,
          CAST(SUM(CAST(r.speed_kmh * 100 AS BIGINT)) AS DOUBLE)
            / CAST(COUNT(r.speed_kmh) * 100 AS DOUBLE) AS avg_speed_kmh,
-         COUNT(r.speed_kmh) AS n_readings
+         COUNT(r.speed_kmh) AS n_readings,
+         CAST(SUM(CAST(r.speed_kmh * 100 AS BIGINT)) AS DECIMAL(18,0))
+           / CAST(COUNT(r.speed_kmh) AS DECIMAL(18,0)) AS exact_mean
   FROM readings WHERE r.area_id IS NOT NULL
   GROUP BY r.area_id, vehicle_id HAVING COUNT(r.speed_kmh) > 0
 ), ranked AS (
-  SELECT *, rank() OVER (PARTITION BY area_id ORDER BY avg_speed_kmh DESC) AS rnk FROM pairs
+  SELECT *, rank() OVER (PARTITION BY area_id ORDER BY exact_mean DESC) AS rnk FROM pairs
 )
 SELECT area_id, vehicle_id, avg_speed_kmh, n_readings FROM ranked WHERE rnk = 1
 """

@@ -21,12 +21,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.keys import READING_KEY
 from roadpulse.functions.speed import OVERSPEED_LIMIT_KMH, mean_columns, speed_aggregates
 from roadpulse.operators import windows as batch_windows
+from roadpulse.operators.speed_analysis import leaders
 
 # Lateness allowance of the live jobs: longer than any lateness seen in the feed.
 LATENESS = "4 days"
@@ -57,29 +58,33 @@ def overspeed_alerts(readings: DataFrame, size: str, slide: str | None = None,
     return batch_windows.overspeed_rows(sums, limit)
 
 
-def area_vehicle_means(readings: DataFrame, size: str = "1 hour",
-                       delay: str = LATENESS) -> DataFrame:
-    """Per closed window, non-null area and vehicle: exact mean speed and count."""
+def area_vehicle_sums(readings: DataFrame, size: str = "1 hour",
+                      delay: str = LATENESS) -> DataFrame:
+    """Per closed window, non-null area and vehicle: sum and count of speeds."""
     keyed = keyed_stream(readings, ["area_id", "speed_kmh"], delay)
     sums = (keyed.where(F.col("area_id").isNotNull())
             .groupBy(F.window("event_time", size).alias("window"), "area_id", "vehicle_id")
             .agg(*speed_aggregates()))
     return (sums.where(F.col("n_readings") > 0)
             .select(*batch_windows.window_bounds(), "area_id", "vehicle_id",
-                    *mean_columns(), "n_readings"))
+                    "_sum_cents", "n_readings"))
+
+
+def area_vehicle_means(readings: DataFrame, size: str = "1 hour",
+                       delay: str = LATENESS) -> DataFrame:
+    """Per closed window, non-null area and vehicle: exact mean speed and count."""
+    return area_vehicle_sums(readings, size, delay).select(
+        "window_start", "window_end", "area_id", "vehicle_id", *mean_columns(), "n_readings")
 
 
-def window_leaders(means: DataFrame) -> DataFrame:
+def window_leaders(sums: DataFrame) -> DataFrame:
     """Per window and area, the vehicle(s) with the greatest mean; ties kept.
 
-    Applied to each micro-batch of ``area_vehicle_means``: a window's rows are
+    Applied to each micro-batch of ``area_vehicle_sums``: a window's rows are
     all emitted in the same micro-batch (when the watermark passes its end),
     so ranking inside the batch ranks the whole window.
     """
-    by_window_area = (Window.partitionBy("window_start", "area_id")
-                      .orderBy(F.desc("avg_speed_kmh")))
-    return (means.withColumn("_rank", F.rank().over(by_window_area))
-            .where("_rank = 1").drop("_rank"))
+    return leaders(sums, ["window_start", "area_id"])
 
 
 def rule_matches(readings: DataFrame, rules: list[batch_windows.Rule], size: str = "10 minutes",

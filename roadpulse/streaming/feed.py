@@ -19,6 +19,7 @@ what an unbroken run would hold.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,11 @@ ALERTS = T.StructType([
     T.StructField("n_readings", T.LongType()),
 ])
 
+MESSAGES = T.StructType([
+    T.StructField("msg_key", T.StringType()),
+    T.StructField("msg_value", T.StringType()),
+])
+
 ARCHIVE = T.StructType([
     T.StructField("msg_offset", T.LongType()),
     T.StructField("topic", T.StringType()),
@@ -89,6 +95,18 @@ def publish_messages(messages: DataFrame, path: str, fmt: str = "parquet",
     messages.write.mode("overwrite").format(fmt).options(**(options or {})).save(path)
 
 
+def start_publish_json(driving: DataFrame, path: str, checkpoint: str,
+                       name: str = "publish_driving_json", **trigger) -> StreamingQuery:
+    """Send readings to a feed folder as keyed JSON messages while they arrive, each id once.
+
+    Ids already sent stay in the query's state, since a copy may arrive at any time.
+    """
+    messages = (driving.select(*READING.fieldNames()).dropDuplicates(["reading_id"])
+                .select(F.col("vehicle_id").alias("msg_key"),
+                        feed_codec.encode_reading_json().alias("msg_value")))
+    return runner.start_file_sink(messages, path, checkpoint, name, **trigger)
+
+
 # Raw archive --------------------------------------------------------------------
 
 def start_raw_archive(messages: DataFrame, path: str, checkpoint: str,
@@ -122,13 +140,13 @@ class FanoutPaths:
         return f"{self.root}/_checkpoints/{name}"
 
 
-def store_decoded(paths: FanoutPaths):
+def store_decoded(paths: FanoutPaths, decode: Callable[[DataFrame], DataFrame]):
     """``foreachBatch`` handler: one decode, accepted rows and rejects stored per batch."""
     keyed_writer = runner.batch_writer(paths.keyed, ["event_date"])
     rejects_writer = runner.batch_writer(paths.rejects, ["publish_date"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = feed_codec.decode_messages(batch).persist()
+        decoded = decode(batch).persist()
         try:
             accepted = feed_codec.accepted_readings(decoded)
             keyed_writer(accepted.withColumn("event_date", utc_date("event_time")), batch_id)
@@ -141,6 +159,17 @@ def store_decoded(paths: FanoutPaths):
     return handle
 
 
+def start_ingest(messages: DataFrame, paths: FanoutPaths, name: str = "ingest",
+                 decode: Callable[[DataFrame], DataFrame] = feed_codec.decode_messages,
+                 **trigger) -> StreamingQuery:
+    """Start the query that fills the keyed store and the quarantine from a feed.
+
+    ``decode`` is ``feed_codec.decode_messages`` (CSV) or ``feed_codec.decode_json_messages``.
+    """
+    return runner.start_batch_sink(messages, store_decoded(paths, decode),
+                                   paths.checkpoint("decode"), name, **trigger)
+
+
 def start_fanout(messages: DataFrame, paths: FanoutPaths, window: str = "10 minutes",
                  delay: str = alerts.LATENESS, name: str = "fanout",
                  **trigger) -> list[StreamingQuery]:
@@ -148,8 +177,7 @@ def start_fanout(messages: DataFrame, paths: FanoutPaths, window: str = "10 minu
     accepted = feed_codec.accepted_readings(feed_codec.decode_messages(messages))
     alert_rows = alerts.overspeed_alerts(accepted, window, None, delay)
     return [
-        runner.start_batch_sink(messages, store_decoded(paths), paths.checkpoint("decode"),
-                                f"{name}_decode", **trigger),
+        start_ingest(messages, paths, f"{name}_decode", **trigger),
         runner.start_file_sink(alert_rows, paths.alerts, paths.checkpoint("alerts"),
                                f"{name}_alerts", **trigger),
     ]
@@ -181,15 +209,37 @@ def overspeed_vehicles(alert_rows: DataFrame) -> DataFrame:
                  F.max("avg_speed_kmh").alias("max_avg_speed_kmh")))
 
 
-def reject_counts(rejected: DataFrame) -> DataFrame:
-    """Per publish hour and reason: rejected messages and distinct non-null keys.
+REJECTS_BY_KEY = T.StructType([
+    T.StructField("hour_start", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("msg_key", T.StringType()),
+    T.StructField("n_messages", T.LongType()),
+])
+
 
-    A streaming aggregation in update mode; the set of keys per (hour,
-    reason) stays in state, bounded by the number of vehicles.
+def start_reject_counts(messages: DataFrame, path: str, checkpoint: str,
+                        name: str = "reject_counts", **trigger) -> StreamingQuery:
+    """Count each micro-batch's rejected messages by publish hour, reason and key.
+
+    The counts of a batch are stored on their own and nothing stays in state;
+    ``reject_counts`` adds them up.
     """
-    return (rejected.groupBy(hour_start("publish_time").alias("hour_start"), "reason")
-            .agg(F.count(F.lit(1)).alias("n_messages"),
-                 F.size(F.collect_set("msg_key")).cast("long").alias("n_keys")))
+    store = runner.batch_writer(path)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        rejected = feed_codec.decode_messages(batch).where("reason is not null")
+        store(rejected.groupBy(hour_start("publish_time").alias("hour_start"), "reason", "msg_key")
+              .agg(F.count("*").alias("n_messages")), batch_id)
+
+    return runner.start_batch_sink(messages, count, checkpoint, name, **trigger)
+
+
+def reject_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Per publish hour and reason: rejected messages and distinct non-null keys so far."""
+    return (runner.read_batches(spark, path, REJECTS_BY_KEY)
+            .groupBy("hour_start", "reason", "msg_key").agg(F.sum("n_messages").alias("n_messages"))
+            .groupBy("hour_start", "reason")
+            .agg(F.sum("n_messages").alias("n_messages"), F.count("msg_key").alias("n_keys")))
 
 
 # Reference SQL (DuckDB) ---------------------------------------------------------
@@ -295,3 +345,12 @@ SELECT DISTINCT vehicle_id AS msg_key,
        || ',' || {_sql_csv_field('vehicle_id')} || ',' || {_sql_csv_field('area_id')}
        || ',' || COALESCE(CAST(speed_kmh AS VARCHAR), '') AS msg_value
 FROM drive_log"""
+
+
+PUBLISH_DRIVING_JSON_SQL = """
+SELECT DISTINCT vehicle_id AS msg_key,
+       '{"reading_id":' || reading_id || ',"event_time":"'
+       || strftime(timezone('UTC', event_time), '%Y-%m-%dT%H:%M:%S.%f')
+       || '","vehicle_id":' || to_json(vehicle_id) || COALESCE(',"area_id":' || to_json(area_id), '')
+       || COALESCE(',"speed_kmh":' || speed_kmh, '') || '}' AS msg_value
+FROM drive_log"""

@@ -1,4 +1,4 @@
-"""Keyed upsert tables fed by streams (current status, live counters).
+"""Keyed upsert tables fed by streams (current status).
 
 Each micro-batch is reduced to one row per key and stored in its own
 ``_batch=<id>`` folder (idempotent on replay); readers take, per key, the
@@ -76,11 +76,6 @@ def current_status(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return runner.read_current(spark, path, schema, ["vehicle_id"], STATUS_ORDER)
 
 
-def counts_sink(path: str):
-    """``foreachBatch`` handler for update-mode aggregates: store the batch's rows."""
-    return runner.batch_writer(path)
-
-
 def status_schema(df: DataFrame) -> T.StructType:
     return T.StructType([df.schema[c] for c in CURRENT_STATUS_COLUMNS])
 

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from roadpulse.functions import feed_codec
+from roadpulse.schemas import READING_FIELDS
 from roadpulse.streaming import feed
 
 MESSAGE_CASES = [
@@ -140,3 +141,33 @@ def test_publish_quotes_only_when_needed(spark):
         "speed_kmh decimal(7,2)")
     (m,) = feed.feed_messages(rows).collect()
     assert m.msg_value == '1,2024-01-01T00:00:00.000007,"V,1","a""b",5.00'
+
+
+def test_json_messages_pass_the_same_checks(spark):
+    """The messages are made up, most of them broken on purpose."""
+    time = '"event_time":"2026-03-01T00:00:00"'
+    cases = {
+        f'{{"reading_id":7,{time},"vehicle_id":"V","speed_kmh":80.50,"more":[1]}}': None,
+        f'{{"reading_id":"7",{time},"vehicle_id":"V","area_id":"","speed_kmh":"80.5"}}': None,
+        f'{{"reading_id":7,{time},"vehicle_id":"V","speed_kmh":80.500}}': "malformed",
+        f'{{"reading_id":7.0,{time},"vehicle_id":"V"}}': "malformed",
+        f'{{"reading_id":7,{time},"vehicle_id":"V"}} x': "malformed",
+        f'{{"reading_id":7,{time},"vehicle_id":null}}': "missing_required",
+        f'{{"reading_id":7,{time},"vehicle_id":"V","speed_kmh":-1}}': "negative_speed",
+        "7,2026-03-01T00:00:00,V,,80.50": "malformed",
+        "": "malformed",
+    }
+    rows = feed_codec.decode_json_messages(
+        spark.createDataFrame([(v,) for v in cases], "msg_value string")).collect()
+    assert {r.msg_value: r.reason for r in rows} == cases
+    assert [str(r.speed_kmh) for r in rows[:2]] == ["80.50", "80.50"]
+
+
+def test_json_round_trip(spark, sf001):
+    from roadpulse.sources import read_table
+    log = read_table(spark, sf001, "drive_log").select(*READING_FIELDS).distinct()
+    log = log.where("coalesce(speed_kmh, 0) >= 0 and vehicle_id <> '' and coalesce(area_id, 'x') <> ''")
+    back = feed_codec.accepted_readings(feed_codec.decode_json_messages(
+        log.select(feed_codec.encode_reading_json().alias("msg_value"))))
+    assert back.count() == log.count()
+    assert back.exceptAll(log).isEmpty()

@@ -8,8 +8,10 @@ from collections import defaultdict
 
 import pytest
 from helpers import assert_matches_sql
+from pyspark.sql import functions as F
 
 from roadpulse import jobs
+from roadpulse.functions import status_codec
 from roadpulse.operators import documents, profiles
 from roadpulse.plans import status_load
 from roadpulse.streaming import upsert
@@ -119,3 +121,16 @@ def test_attribute_profile_by_brute_force(spark, odd):
         assert (r.n_present, r.n_null, r.n_string, r.n_distinct) == (
             s["present"], s["null"], s["string"], len(s["values"]))
         assert r.n_present + r.n_null + r.n_absent == len(records)
+
+
+def test_number_texts_are_those_of_the_document_itself(spark):
+    """The payloads are made up: nested members must not lend their numbers to outer ones."""
+    payloads = ['{"gps":{"x":5},"x":"abc","y":12.50}', '{"a":{"v":1},"b":{"v":2},"v":12.50,"s":"n: 1.50"}',
+                '{"v":[1,2],"e":1.50E+3,"q":"say \\"7\\"","n":null}']
+    rows = spark.createDataFrame([(p,) for p in payloads], "payload string")
+    parsed = status_codec.with_document(rows)
+    got = [r[0] for r in parsed.select(
+        status_codec.attribute_texts("payload", F.col("_doc"))).collect()]
+    assert got == [{"gps": '{"x":5}', "x": "abc", "y": "12.50"},
+                   {"a": '{"v":1}', "b": '{"v":2}', "v": "12.50", "s": "n: 1.50"},
+                   {"v": "[1,2]", "e": "1.50E+3", "q": 'say "7"'}]
