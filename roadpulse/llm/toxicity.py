@@ -6,7 +6,8 @@ occurrences. A class keeps only what its count exceeds the shared count by, afte
 everything else backs off to the counts shared by both classes, where the two likelihoods are
 equal. Rare and ordinary expressions thus weigh nothing, and inflected or compounded insults
 are caught by the parts they share. A document's evidence is the difference of its two
-log-likelihoods divided by the square root of its length.
+log-likelihoods divided by the square root of its length. Several discounts are tried, and the
+one that separates the labelled rows best is kept.
 
 Counts live in a fixed number of hashed cells, so the model has the same size for any corpus.
 """
@@ -29,6 +30,8 @@ BLOCK = 1 << 20
 #: Labelled rows used for fitting; a larger table is sampled evenly by hash to about this many.
 MAX_LABELLED = 1_000_000
 THRESHOLD = 0.7
+#: Discounts tried, as multiples of the shared count; on a tie the first is kept.
+DISCOUNTS = (4.0, 3.0, 2.0, 1.5)
 #: Bins of the evidence (per square root of length) from which the cut is chosen.
 BINS_PER_UNIT, MOST_EVIDENCE = 200, 10.0
 
@@ -53,11 +56,15 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def _evidence(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """Toxic minus ordinary log-likelihood over the square root of the length, per text."""
-    sums = np.zeros(len(texts))
+    """Toxic minus ordinary log-likelihood over the square root of the length, per text.
+
+    ``weights`` are those of one model, or a row for each of several models.
+    """
+    sums = np.zeros((*weights.shape[:-1], len(texts)))
     for rows, first, last, cells in _blocks(texts):
-        running = np.concatenate([[0.0], np.cumsum(weights[cells], dtype=np.float64)])
-        sums[rows] += running[last] - running[first]
+        running = np.zeros((*weights.shape[:-1], len(cells) + 1))
+        np.cumsum(weights[..., cells], axis=-1, dtype=np.float64, out=running[..., 1:])
+        sums[..., rows] += running[..., last] - running[..., first]
     return sums / np.sqrt(np.maximum(np.diff(utf8(texts)[0]), 1))
 
 
@@ -119,44 +126,49 @@ def fit(documents: DataFrame, labels: DataFrame,
     ordinary, toxic = np.zeros(CELLS), np.zeros(CELLS)
     ordinary[summed["cell"].to_numpy()] = summed["ordinary"].to_numpy()
     toxic[summed["cell"].to_numpy()] = summed["toxic"].to_numpy()
-    weights = _ratios(toxic, ordinary)
-    model = spark.sparkContext.broadcast(weights)
+    models = np.stack([_ratios(toxic, ordinary, discount) for discount in DISCOUNTS])
+    tried = spark.sparkContext.broadcast(models)
 
     def bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chosen, is_toxic = _labelled(batch, *known.value)
-            found = np.clip(_evidence(chosen, model.value), 0, MOST_EVIDENCE)
-            yield pa.RecordBatch.from_pydict({
-                "bin": np.floor(found * BINS_PER_UNIT).astype(np.int32), "toxic": is_toxic})
-
-    histogram = texts.mapInArrow(bins, "bin int, toxic boolean").groupBy("bin", "toxic").count()
-    found = np.zeros((2, int(MOST_EVIDENCE * BINS_PER_UNIT) + 1))
+            for model, evidence in enumerate(_evidence(chosen, tried.value)):
+                found = np.clip(evidence, 0, MOST_EVIDENCE)
+                yield pa.RecordBatch.from_pydict({
+                    "model": np.full(len(found), model, np.int32),
+                    "bin": np.floor(found * BINS_PER_UNIT).astype(np.int32), "toxic": is_toxic})
+
+    histogram = (texts.mapInArrow(bins, "model int, bin int, toxic boolean")
+                 .groupBy("model", "bin", "toxic").count())
+    found = np.zeros((len(models), 2, int(MOST_EVIDENCE * BINS_PER_UNIT) + 1))
     for row in histogram.collect():
-        found[int(row["toxic"]), row["bin"]] = row["count"]
-    return weights, _cut(found[1], found[0])
+        found[row["model"], int(row["toxic"]), row["bin"]] = row["count"]
+    cuts = [_cut(toxic_rows, ordinary_rows) for ordinary_rows, toxic_rows in found]
+    best = int(np.argmax([quality for _, quality in cuts]))
+    return models[best], cuts[best][0]
 
 
-def _ratios(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+def _ratios(toxic: np.ndarray, ordinary: np.ndarray, multiple: float) -> np.ndarray:
     """Log of toxic over ordinary likelihood by cell, both backing off to the shared counts."""
     if not toxic.any() or not ordinary.any():
         return np.zeros(len(toxic), np.float32)
     share = toxic.sum() / (toxic.sum() + ordinary.sum())
     shared = (toxic + ordinary) * share
-    discount = 3 + 3 * shared
+    discount = 3 + multiple * shared
     kept = np.maximum(toxic - discount, 0)
     kept_ordinary = np.maximum(ordinary * share / (1 - share) - discount, 0)
     return np.log((kept + shared + 1) / (kept_ordinary + shared + 1)).astype(np.float32)
 
 
-def _cut(toxic: np.ndarray, ordinary: np.ndarray) -> float:
-    """The evidence at which toxic and ordinary training rows separate best (greatest F1)."""
+def _cut(toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
+    """The evidence at which toxic and ordinary training rows separate best, and the F1 there."""
     if not toxic.any():
-        return MOST_EVIDENCE
+        return MOST_EVIDENCE, 0.0
     caught, wrong = np.cumsum(toxic[::-1])[::-1], np.cumsum(ordinary[::-1])[::-1]
     quality = 2 * caught / (caught + wrong + toxic.sum())
     quality[0] = 0
     best = np.flatnonzero(quality == quality.max())
-    return float((best[0] + best[-1]) / 2 + 0.5) / BINS_PER_UNIT
+    return float((best[0] + best[-1]) / 2 + 0.5) / BINS_PER_UNIT, float(quality.max())
 
 
 def score(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
