@@ -1,15 +1,14 @@
-"""Toxicity scores from two class-conditional language models.
-
-Both models count five-byte expressions of lower-cased text: in how many toxic and in how many
-ordinary documents each occurs, as Kneser-Ney smoothing counts contexts rather than
-occurrences. A class keeps only what its count exceeds the shared count by, after a discount;
-everything else backs off to the counts shared by both classes, where the two likelihoods are
-equal. Rare and ordinary expressions thus weigh nothing, and inflected or compounded insults
-are caught by the parts they share. A document's evidence is the difference of its two
-log-likelihoods divided by the square root of its length. Several discounts are tried, and the
-one that separates the labelled rows best is kept.
-
-Counts live in a fixed number of hashed cells, so the model has the same size for any corpus.
+"""Toxicity scores from expressions that toxic documents hold more often than ordinary ones.
+
+Expressions are five-byte runs of lower-cased text, so that inflected or compounded insults are
+caught by the parts they share. For each one the labelled documents of either class that hold it
+are counted. What its toxic count exceeds the expected one by, after a discount, gives its weight;
+rare and ordinary expressions weigh nothing. A document's evidence is the sum of its weights per
+unit of length, so a long text needs as dense a run of insults as a short one. Several discounts
+are tried, and the one that separates the labelled rows best is kept.
+
+Every expression is counted under its own five bytes, in a table that grows with the corpus. Only
+those with a weight are handed to the tasks that score.
 """
 
 from __future__ import annotations
@@ -21,51 +20,67 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.tables import read_corpus
-from roadpulse.llm.words import letter_values, mixed, utf8
+from roadpulse.llm.tables import read_corpus, stored
+from roadpulse.llm.words import slices, utf8
 
 GRAM = 5
-CELLS = 1 << 21
-BLOCK = 1 << 20
+#: Bytes of text looked at together, and distinct expressions a task holds before it hands them on.
+BLOCK, HELD = 1 << 20, 1 << 21
+#: Added to every length, so that a single hit in a very short text isn't a high rate.
+LEAST_LENGTH = 300
 #: Labelled rows used for fitting; a larger table is sampled evenly by hash to about this many.
 MAX_LABELLED = 1_000_000
 THRESHOLD = 0.7
 #: Discounts tried, as multiples of the shared count; on a tie the first is kept.
 DISCOUNTS = (4.0, 3.0, 2.0, 1.5)
-#: Bins of the evidence (per square root of length) from which the cut is chosen.
+#: Bins of the evidence from which the cut is chosen.
 BINS_PER_UNIT, MOST_EVIDENCE = 200, 10.0
 
 
-def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """(text numbers, first and last cell of each in this block, cells) for ~1 MB at a time."""
-    offsets, data = utf8(texts)
-    letters = letter_values()
-    for at in range(0, max(0, len(data) - GRAM + 1), BLOCK):
-        values = letters[data[at:at + BLOCK + GRAM - 1]]
-        count = len(values) - GRAM + 1
-        total = values[:count].copy()
-        for k in range(1, GRAM):
-            total *= np.uint64(0x9E3779B97F4A7C15)
-            total += values[k:k + count]
-        cells = (mixed(total) & np.uint64(CELLS - 1)).astype(np.int64)
-        rows = np.arange(max(0, np.searchsorted(offsets, at, side="right") - 1),
-                         np.searchsorted(offsets, at + count, side="left"))
-        first = np.clip(offsets[rows] - at, 0, count)
-        last = np.clip(offsets[rows + 1] - GRAM + 1 - at, first, count)
-        yield rows, first, last, cells
-
-
-def _evidence(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """Toxic minus ordinary log-likelihood over the square root of the length, per text.
-
-    ``weights`` are those of one model, or a row for each of several models.
+_LOWER = np.arange(256, dtype=np.uint64)
+_LOWER[65:91] += np.uint64(32)
+_MARK_BITS = 22
+
+
+def _expressions(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first text, text of each expression from there on, expressions) for ~1 MB of whole texts at a time."""
+    at = 0
+    for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", BLOCK):
+        offsets, data = utf8(part.column(0))
+        letters = _LOWER[data]
+        found = np.zeros(max(0, len(data) - GRAM + 1), np.uint64)
+        for k in range(GRAM):
+            found <<= np.uint64(8)
+            found |= letters[k:k + len(found)]
+        owner = np.repeat(np.arange(len(part)), np.diff(offsets))
+        inside = owner[:len(found)] == owner[GRAM - 1:]
+        yield at, owner[:len(found)][inside], found[inside]
+        at += len(part)
+
+
+def _marks(expressions: np.ndarray) -> np.ndarray:
+    return (expressions * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _MARK_BITS)
+
+
+def _evidence(texts: pa.Array, expressions: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Logarithm of one plus the summed weights per thousand bytes, for each text.
+
+    ``expressions`` are sorted; ``weights`` are those of one model, or a row for each of several.
     """
-    sums = np.zeros((*weights.shape[:-1], len(texts)))
-    for rows, first, last, cells in _blocks(texts):
-        running = np.zeros((*weights.shape[:-1], len(cells) + 1))
-        np.cumsum(weights[..., cells], axis=-1, dtype=np.float64, out=running[..., 1:])
-        sums[..., rows] += running[..., last] - running[..., first]
-    return sums / np.sqrt(np.maximum(np.diff(utf8(texts)[0]), 1))
+    models = np.atleast_2d(weights)
+    sums = np.zeros((len(models), len(texts)))
+    known = np.zeros(1 << _MARK_BITS, bool)
+    known[_marks(expressions)] = True
+    for first, owner, found in _expressions(texts) if len(expressions) else ():
+        likely = np.flatnonzero(known[_marks(found)])
+        at = np.minimum(np.searchsorted(expressions, found[likely]), len(expressions) - 1)
+        same = expressions[at] == found[likely]
+        rows = owner[likely[same]]
+        for own, weight in zip(sums, models):
+            added = np.bincount(rows, weights=weight[at[same]])
+            own[first:first + len(added)] += added
+    rate = 1000 * sums / (np.diff(utf8(texts)[0]) + LEAST_LENGTH)
+    return np.log1p(np.maximum(rate, 0)).reshape(*weights.shape[:-1], len(texts))
 
 
 def _training_labels(labels: DataFrame, trains: F.Column) -> tuple[np.ndarray, np.ndarray]:
@@ -91,11 +106,11 @@ def _labelled(batch: pa.RecordBatch, ids: np.ndarray,
 
 
 def fit(documents: DataFrame, labels: DataFrame,
-        trains: F.Column | None = None) -> tuple[np.ndarray, float]:
-    """Learn the log-likelihood ratio of every cell and the evidence that separates the classes.
+        trains: F.Column | None = None) -> tuple[np.ndarray, np.ndarray, float]:
+    """Learn the telling expressions, their weights and the evidence that separates the classes.
 
     ``labels`` has doc_id and toxic (1 or 0; null rows are ignored); ``trains`` selects the
-    labelled rows to learn from. Without toxic or without ordinary rows all ratios are 0.
+    labelled rows to learn from. Without toxic or without ordinary rows nothing has a weight.
     """
     spark = documents.sparkSession
     trains = F.lit(True) if trains is None else trains
@@ -103,36 +118,51 @@ def fit(documents: DataFrame, labels: DataFrame,
     texts = documents.select(F.col("doc_id").cast("long"), "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, CELLS), np.int64)
+        keys, counts, waiting = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
+
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            every, index = np.unique(np.concatenate([keys, *waiting]), return_inverse=True)
+            added = np.concatenate([counts, np.ones(len(index) - len(counts), np.int64)])
+            return every, np.bincount(index, weights=added, minlength=len(every)).astype(np.int64)
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            for at in range(0, len(keys), 100_000):
+                part = keys[at:at + 100_000]
+                yield pa.RecordBatch.from_pydict({
+                    "expression": (part >> np.uint64(1)).astype(np.int64),
+                    "is_toxic": (part & np.uint64(1)).astype(bool), "n": counts[at:at + 100_000]})
+
         for batch in batches:
             chosen, toxic = _labelled(batch, *known.value)
-            for rows, first, last, cells in _blocks(chosen):
-                owner = np.repeat(rows, last - first)
-                inside = np.repeat(first - np.concatenate([[0], np.cumsum(last - first)[:-1]]),
-                                   last - first) + np.arange(len(owner))
-                once = np.unique(owner * CELLS + cells[inside])
-                for kind in (0, 1):
-                    own = once[toxic[once // CELLS] == bool(kind)]
-                    counts[kind] += np.bincount(own % CELLS, minlength=CELLS)
-        used = np.flatnonzero(counts.any(axis=0))
-        for at in range(0, len(used), 100_000):
-            part = used[at:at + 100_000]
-            yield pa.RecordBatch.from_pydict({
-                "cell": part.astype(np.int32), "ordinary": counts[0][part], "toxic": counts[1][part]})
-
-    summed = (texts.mapInArrow(count, "cell int, ordinary long, toxic long")
-              .groupBy("cell").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-              .toArrow())
-    ordinary, toxic = np.zeros(CELLS), np.zeros(CELLS)
-    ordinary[summed["cell"].to_numpy()] = summed["ordinary"].to_numpy()
-    toxic[summed["cell"].to_numpy()] = summed["toxic"].to_numpy()
-    models = np.stack([_ratios(toxic, ordinary, discount) for discount in DISCOUNTS])
-    tried = spark.sparkContext.broadcast(models)
+            for first, owner, found in _expressions(chosen):
+                once = np.unique(owner.astype(np.uint64) << np.uint64(8 * GRAM) | found)
+                kind = toxic[first + (once >> np.uint64(8 * GRAM)).astype(np.int64)]
+                waiting.append((once & np.uint64((1 << 8 * GRAM) - 1)) << np.uint64(1) | kind.astype(np.uint64))
+                if sum(map(len, waiting)) > HELD:
+                    (keys, counts), waiting = merged(), []
+                    if len(keys) > HELD:
+                        yield from rows()
+                        keys, counts = keys[:0], counts[:0]
+        keys, counts = merged()
+        yield from rows()
+
+    counts = stored(texts.mapInArrow(count, "expression long, is_toxic boolean, n long").groupBy("expression")
+                    .agg(F.sum(F.when(F.col("is_toxic"), F.col("n")).otherwise(0)).alias("toxic"),
+                         F.sum(F.when(F.col("is_toxic"), 0).otherwise(F.col("n"))).alias("ordinary")), "toxicity")
+    total = counts.agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).first()
+    share = (total.toxic or 0) / max(1, (total.toxic or 0) + (total.ordinary or 0))
+    least = 3 + min(DISCOUNTS) * share * (F.col("toxic") + F.col("ordinary"))
+    telling = counts.where((F.col("toxic") > least) | (F.col("ordinary") * share > least * (1 - share))) \
+        .where(F.lit(0 < share < 1)).orderBy("expression").toArrow()
+    expressions = telling["expression"].to_numpy().astype(np.uint64)
+    models = np.stack([_ratios(telling["toxic"].to_numpy(), telling["ordinary"].to_numpy(), share, discount)
+                       for discount in DISCOUNTS])
+    tried = spark.sparkContext.broadcast((expressions, models))
 
     def bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chosen, is_toxic = _labelled(batch, *known.value)
-            for model, evidence in enumerate(_evidence(chosen, tried.value)):
+            for model, evidence in enumerate(_evidence(chosen, *tried.value)):
                 found = np.clip(evidence, 0, MOST_EVIDENCE)
                 yield pa.RecordBatch.from_pydict({
                     "model": np.full(len(found), model, np.int32),
@@ -145,19 +175,18 @@ def fit(documents: DataFrame, labels: DataFrame,
         found[row["model"], int(row["toxic"]), row["bin"]] = row["count"]
     cuts = [_cut(toxic_rows, ordinary_rows) for ordinary_rows, toxic_rows in found]
     best = int(np.argmax([quality for _, quality in cuts]))
-    return models[best], cuts[best][0]
+    return expressions, models[best], cuts[best][0]
 
 
-def _ratios(toxic: np.ndarray, ordinary: np.ndarray, multiple: float) -> np.ndarray:
-    """Log of toxic over ordinary likelihood by cell, both backing off to the shared counts."""
-    if not toxic.any() or not ordinary.any():
-        return np.zeros(len(toxic), np.float32)
-    share = toxic.sum() / (toxic.sum() + ordinary.sum())
+def _ratios(toxic: np.ndarray, ordinary: np.ndarray, share: float, multiple: float) -> np.ndarray:
+    """Weights of expressions: by how much their counts exceed those expected at the toxic ``share``."""
+    if not len(toxic):
+        return np.zeros(0)
     shared = (toxic + ordinary) * share
     discount = 3 + multiple * shared
     kept = np.maximum(toxic - discount, 0)
     kept_ordinary = np.maximum(ordinary * share / (1 - share) - discount, 0)
-    return np.log((kept + shared + 1) / (kept_ordinary + shared + 1)).astype(np.float32)
+    return np.log((kept + shared + 1) / (kept_ordinary + shared + 1))
 
 
 def _cut(toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
@@ -171,19 +200,19 @@ def _cut(toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
     return float((best[0] + best[-1]) / 2 + 0.5) / BINS_PER_UNIT, float(quality.max())
 
 
-def score(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
+def score(documents: DataFrame, model: tuple[np.ndarray, np.ndarray, float]) -> DataFrame:
     """doc_id, score (0 to 1) and predicted (1 if score >= 0.7, else 0) of every document.
 
     Null, empty and very short texts carry no evidence and score near 0. Repeated rows are
     scored alike; an empty table gives no rows; other columns are ignored.
     """
-    weights, cut = model
+    *weights, cut = model
     shared = documents.sparkSession.sparkContext.broadcast(weights)
     logit = np.log(THRESHOLD / (1 - THRESHOLD))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = _evidence(batch.column("text"), shared.value)
+            found = _evidence(batch.column("text"), *shared.value)
             steep = 4 * (found / cut - 1)
             value = 1 / (1 + np.exp(-np.clip(steep + logit, -30, 30)))
             yield pa.RecordBatch.from_pydict({
@@ -196,14 +225,14 @@ def score(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
                         .otherwise(F.least("score", F.lit(np.nextafter(THRESHOLD, 0).item())))))
 
 
-def kept(documents: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
+def kept(documents: DataFrame, model: tuple[np.ndarray, np.ndarray, float]) -> DataFrame:
     """The documents whose evidence stays below the model's cut, with all their columns."""
-    weights, cut = model
+    *weights, cut = model
     shared = documents.sparkSession.sparkContext.broadcast(weights)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(_evidence(batch.column("text"), shared.value) < cut))
+            yield batch.filter(pa.array(_evidence(batch.column("text"), *shared.value) < cut))
 
     return documents.mapInArrow(clean, documents.schema)
 

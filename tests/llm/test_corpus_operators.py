@@ -106,6 +106,19 @@ def test_toxicity_is_learned_and_held_out_rows_are_scored(spark, vocabulary):
     assert toxicity.kept(frame, model).count() == sum(r.predicted == 0 for r in rows)
 
 
+def test_toxicity_of_long_clean_texts_and_of_single_expressions(spark, vocabulary):
+    texts = [prose(vocabulary, 1000 + k, 60) + " zorgblat quexfump" * (k % 4 == 0) for k in range(200)]  # invented insults
+    stray = " ".join(f"{prose(vocabulary, 5000 + k, 1000)} zorgblat" for k in range(120))
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(200)], "doc_id long, toxic int")
+    frame = table(spark, [*texts, stray])
+    rows = {r.doc_id: r.predicted for r in toxicity.score(frame, toxicity.fit(frame, labels)).collect()}
+    assert rows == {k: int(k % 4 == 0 and k < 200) for k in range(201)}
+    # Made-up expressions whose 64-bit hashes end in the same 21 bits.
+    frame = table(spark, [("pvnvw", "yfmmg")[k % 4 > 0] for k in range(200)])
+    rows = {r.doc_id: r.predicted for r in toxicity.score(frame, toxicity.fit(frame, labels)).collect()}
+    assert rows == {k: int(k % 4 == 0) for k in range(200)}
+
+
 def test_token_counts_equal_the_library(spark, vocabulary):
     sentencepiece = pytest.importorskip("sentencepiece")
     import os
