@@ -21,9 +21,9 @@ _MARKUP = re.compile(
     r"<!--(?:.*?-->|.*)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.DOTALL)
 _SPACE = re.compile(r"[ \t\n\f\r]+")
-_HIDDEN_BY = re.compile(
-    r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden|\stype\s*=\s*[\"']?hidden", re.I)
-_START_AT = re.compile(r"\sstart\s*=\s*[\"']?(\d{1,9})", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/=\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']\S*)))?|\"[^\"]*\"|'[^']*'")
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+_NUMBER = re.compile(r"\s*(\d{1,9})")
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements whose content is text up to their own end tag.
@@ -42,6 +42,20 @@ ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt"
 _ENDS_PARAGRAPH = (SPACED | LINES) - {"html", "body", "option"}
 
 
+def _attributes(written: str) -> dict[str, str]:
+    """Names and values of a start tag's attributes; of a repeated name the first counts."""
+    found = {}
+    for name, *values in _ATTRIBUTE.findall(written):
+        if name:
+            found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def _hides(attributes: dict[str, str]) -> bool:
+    return ("hidden" in attributes or attributes.get("type", "").strip().lower() == "hidden"
+            or bool(_HIDING_STYLE.search(attributes.get("style", ""))))
+
+
 class _Flow:
     """Text of one block context: the page, or one table cell."""
 
@@ -79,19 +93,20 @@ class _Page:
         self.hidden = self.pre = 0
         self.flows, self.tables, self.lists = [_Flow()], [], []
 
-    def start(self, tag: str, attributes: str) -> None:
+    def start(self, tag: str, written: str) -> None:
+        attributes = _attributes(written) if written else {}
         if tag in ENDS:
             self._imply(*ENDS[tag])
         if tag in _ENDS_PARAGRAPH:
             self._imply({"p"}, {"td", "th", "table", "li", "body", "div", "blockquote"})
-        hides = tag in NEVER_SHOWN or bool(attributes) and bool(_HIDDEN_BY.search(attributes))
+        hides = tag in NEVER_SHOWN or _hides(attributes)
         if not self.hidden and not hides:
             self._lay_out(tag, attributes)
         if tag not in VOID:
             self.open.append((tag, hides))
             self.hidden += hides
 
-    def _lay_out(self, tag: str, attributes: str) -> None:
+    def _lay_out(self, tag: str, attributes: dict[str, str]) -> None:
         flow = self.flows[-1]
         if tag == "br":
             flow.breaks, flow.space = flow.breaks + 1, False
@@ -102,7 +117,7 @@ class _Page:
         if tag == "pre":
             self.pre += 1
         elif tag in ("ul", "ol"):
-            first = _START_AT.search(attributes)
+            first = _NUMBER.match(attributes.get("start", ""))
             self.lists.append(int(first[1]) if first else 1 if tag == "ol" else None)
         elif tag == "li":
             number = self.lists[-1] if self.lists else None

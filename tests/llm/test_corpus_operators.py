@@ -236,3 +236,13 @@ def test_page_text_is_laid_out_as_seen(spark):
     rows = page_text.extract_text(frame).collect()
     assert [r.text for r in rows if r.page_id == 1] == [expected] * 2
     assert {r.page_id: r.n_chars for r in rows}[2] == 0
+
+
+def test_only_attributes_that_hide_an_element_hide_it():
+    shown = ["title='The hidden valley'", 'data-css="display:none"', 'alt="a type=hidden b"', "class=hidden", "href=/a/hidden"]
+    gone = ["hidden", "HIDDEN=''", 'title="x" hidden', "style='color:red; Display : none'", "style=visibility:hidden"]
+    for attributes in shown:
+        assert page_text.render(f"a <b {attributes}>b</b> c") == "a b c"
+    for attributes in gone:
+        assert page_text.render(f"a <b {attributes}>b</b> c") == "a c"
+    assert page_text.render("<ol title=' start=7' start=3><li>a</ol>") == "3. a"
