@@ -1,6 +1,6 @@
 """Pack documents into training sequences of fixed size by conflict-constrained best fit.
 
-A sequence never holds two documents of one source or of one group of equal texts. Open
+A sequence never holds two documents of one source or of one group of near duplicates. Open
 sequences are kept in order of the space they have left, each with bitmaps of its sources and
 groups; the search starts at the tightest one that a document fits and goes on until one is
 compatible. Only ids, sizes and keys are dealt out, to many independent shares of bounded size.
@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.tables import read_corpus
+from roadpulse.llm.near_duplicates import near_duplicate_components
+from roadpulse.llm.tables import read_corpus, stored
 
 #: Bytes of a sequence: about 2,048 tokens.
 CAPACITY = 8192
@@ -135,9 +136,20 @@ def _own_groups(groups: pa.ChunkedArray) -> np.ndarray:
 
 
 def pack_documents(documents: DataFrame) -> DataFrame:
-    """Pack texts by their UTF-8 length; texts equal but for case and white space must not meet."""
+    """Pack texts by their UTF-8 length; near duplicates must not meet.
+
+    Texts without words and rows without a doc_id belong to no group of near duplicates; of
+    those, texts equal but for case and white space must not meet.
+    """
+    lowered = documents.select("doc_id", F.lower("text").alias("text"))
+    groups = near_duplicate_components(lowered).where("n_shingles > 0").select(
+        F.col("doc_id").alias("_id"), "component_id")
     same = F.xxhash64(F.lower(F.regexp_replace("text", r"\s+", " ")))
-    return pack(documents, F.octet_length("text"), F.when(F.col("text").isNotNull(), same))
+    sized = documents.select(F.col("doc_id").cast("long"), "source", F.octet_length("text").alias("size"),
+                             F.when(F.col("text").isNotNull(), same).alias("same"))
+    keyed = stored(sized.join(groups, F.col("doc_id") == F.col("_id"), "left").select(
+        "doc_id", "source", "size", F.coalesce("component_id", "same").alias("group")), "packing")
+    return pack(keyed, F.col("size"), F.col("group"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

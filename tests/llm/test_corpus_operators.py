@@ -87,6 +87,13 @@ def test_packing_keeps_sources_and_copies_apart(spark, vocabulary):
     assert sum(sizes.values()) == sum(len((t or "").encode()) for t in [*texts, texts[50]])
 
 
+def test_packing_keeps_near_duplicates_apart(spark, vocabulary):
+    words = prose(vocabulary, 3, 100).split()
+    texts = [" ".join([*words[:k * 4], f"new{k}", *words[k * 4 + 1:]]) for k in range(20)]
+    rows = packing.pack_documents(table(spark, texts, [f"s{k}" for k in range(20)])).collect()
+    assert len({r.sequence for r in rows}) == len(rows) == 20
+
+
 def test_toxicity_is_learned_and_held_out_rows_are_scored(spark, vocabulary):
     insults = ["zorgblat", "quexfump"]  # invented insults with changing endings
     texts, toxic = [None, ""], [0, 0]
