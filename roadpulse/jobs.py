@@ -22,7 +22,7 @@ from roadpulse.plans import explore, status_load, storage
 from roadpulse.schemas import READING
 from roadpulse.session import run_folder
 from roadpulse.sources import read_table, stream_table
-from roadpulse.streaming import alerts, cumulative, feed, near_misses, runner, upsert
+from roadpulse.streaming import alerts, cumulative, feed, leaders, near_misses, runner, unified, upsert
 
 
 def _drive_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,6 +301,15 @@ def driving_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.keyed_store(spark, paths).select(*READING.fieldNames())
 
 
+def unified_driving_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded and live readings in one keyed store; the greatest reading_id wins."""
+    root = run_folder(spark, "unified_driving_store")
+    unified.load_readings(_drive_log(spark, tables_dir), root)
+    runner.drain(unified.start_live_readings(stream_table(spark, tables_dir, "drive_msgs"), root))
+    return unified.unified_readings(spark, root).select("vehicle_id", "event_time", "reading_id", "area_id",
+                                                        "speed_kmh", "source")
+
+
 def driving_stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine of undecodable driving messages."""
     paths = _fanout(spark, tables_dir, "driving_stream_rejects")
@@ -322,8 +331,8 @@ def overspeed_vehicle_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compact_closed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed days of the live keyed store copied into a compact daily table."""
     paths = _fanout(spark, tables_dir, "compact_closed_days")
-    keyed = feed.keyed_store(spark, paths)
-    daily = storage.compact_closed_days(keyed, f"{paths.root}/daily", 4)
+    daily = storage.compact_closed_days(feed.keyed_store(spark, paths), f"{paths.root}/daily", 4,
+                                        feed.keyed_table(paths).rows(spark))
     return daily.select("event_date", "vehicle_id", "event_time", "reading_id", "area_id",
                         "speed_kmh")
 
@@ -395,6 +404,13 @@ def stream_overspeed_cumulative(spark: SparkSession, tables_dir: str) -> DataFra
     return cumulative.cumulative_vehicles(spark, root)
 
 
+def stream_area_leaders_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fastest vehicles per area and day, corrected as late readings come in."""
+    root = run_folder(spark, "stream_area_leaders_daily")
+    runner.drain(leaders.start_daily_leaders(_driving_stream(spark, tables_dir), root))
+    return leaders.daily_leaders(spark, root)
+
+
 def stream_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected driving messages per publish hour and reason, updated live."""
     root = run_folder(spark, "stream_reject_counts")

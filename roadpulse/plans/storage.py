@@ -111,20 +111,22 @@ def last_closed_day(df: DataFrame, allowance_days: int = 4, time_col: str = "eve
     return df.agg(F.date_sub(utc_date(horizon), 1)).first()[0]
 
 
-def compact_closed_days(keyed: DataFrame, daily_path: str,
-                        allowance_days: int = 4) -> DataFrame:
+def compact_closed_days(keyed: DataFrame, daily_path: str, allowance_days: int = 4,
+                        times: DataFrame | None = None) -> DataFrame:
     """Copy closed days of a keyed store into a compact daily table, once each.
 
     Days already in the daily table are never rewritten; open days wait for
     a later run, so compacting again adds nothing and compacting after more
     data only adds newly closed days. Each day is written through
     ``write_days`` (a few files of the advisory size, sorted by key).
+    Where the store has an ``event_date``, only the days to copy are read.
+    ``times`` may give the event times where that is cheaper than ``keyed``.
     Returns the daily table.
     """
     spark = keyed.sparkSession
-    dated = with_event_date(keyed)
+    dated = keyed if DATE_COL in keyed.columns else with_event_date(keyed)
     schema = table_schema(dated)
-    last_closed = last_closed_day(keyed, allowance_days)
+    last_closed = last_closed_day(keyed if times is None else times, allowance_days)
     stored = try_read_days(spark, daily_path, schema)
     if last_closed is None:
         return stored if stored is not None else spark.createDataFrame([], schema)

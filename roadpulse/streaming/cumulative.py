@@ -1,24 +1,13 @@
 """Live cumulative mean speed per vehicle, with corrections applied.
 
-A vehicle's running mean must count each ``(vehicle_id, event_time)`` once,
-with the speed of its greatest ``reading_id``; a correction arriving later
-replaces the earlier speed, so the mean (and the overspeed flag) can fall
-again. An update-mode aggregation per vehicle cannot retract a value, so the
-job works in two steps, both on the JVM:
-
-1. A streaming aggregation on the reading key keeps every version of the key
-   seen so far, each tagged with the timestamp of the micro-batch that
-   brought it (``current_timestamp()`` is fixed per micro-batch, also on
-   replay). In update mode it emits, per micro-batch, the keys that changed.
-   The state is spread by key hash, so a vehicle sending a large share of the
-   readings is not pinned to one task. No reading is too late to count, so
-   there is no watermark and every key stays in state.
-2. ``foreachBatch`` turns each changed key into a delta: the new winner's
-   speed minus the winner before this micro-batch. Deltas are summed per
-   vehicle (partially on the map side) and added to the vehicle's previous
-   totals; the new totals of every touched vehicle are stored as that
-   micro-batch's rows. Replaying a batch rewrites the same rows, since the
-   previous totals are read from earlier batches only.
+A vehicle's running mean counts each ``(vehicle_id, event_time)`` once, with the speed of its
+greatest ``reading_id``. A correction that arrives later replaces the earlier speed, however
+late it is, so the mean and the overspeed flag can fall again.
+
+The readings counted so far are a keyed table, not state of the query. Each micro-batch is added
+to it, what this changed is summed per vehicle with its sign, and the sums are added to the
+vehicle's totals, a second keyed table. A micro-batch reads only the days that it touches, and
+repeating one gives the same totals, since both tables can be read as they were before it.
 """
 
 from __future__ import annotations
@@ -26,67 +15,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions.keys import READING_KEY
 from roadpulse.functions.speed import OVERSPEED_LIMIT_KMH, cents, mean_columns
+from roadpulse.functions.timecols import utc_date
+from roadpulse.plans.keyed_table import KeyedTable, signed_changes
+from roadpulse.schemas import READING
 from roadpulse.streaming import runner
 
 TOTALS = T.StructType([
     T.StructField("vehicle_id", T.StringType()),
     T.StructField("sum_cents", T.LongType()),
     T.StructField("n_speeds", T.LongType()),
+    T.StructField("as_of", T.LongType()),
 ])
 
 
-def key_versions(readings: DataFrame) -> DataFrame:
-    """Per changed key: all its versions ``(reading_id, cents, batch_ts)`` seen so far.
-
-    Run in update mode. Exact repeats are kept as separate versions; they
-    never change the winner.
-    """
-    tagged = (readings
-              .select(*READING_KEY, "reading_id", cents("speed_kmh").alias("cents"),
-                      F.current_timestamp().alias("batch_ts")))
-    return (tagged.groupBy(*READING_KEY)
-            .agg(F.collect_list(F.struct("reading_id", "cents", "batch_ts")).alias("versions")))
-
-
-def key_deltas(changed: DataFrame) -> DataFrame:
-    """Per changed key, the change in (sum of hundredths, count of speeds) of its winner."""
-    v = F.col("versions")
-    batch_ts = F.array_max(F.transform(v, lambda x: x["batch_ts"]))
-    winner = F.array_max(F.transform(v, lambda x: F.struct(x["reading_id"].alias("rid"),
-                                                            x["cents"].alias("c"))))
-    earlier = F.filter(v, lambda x: x["batch_ts"] < batch_ts)
-    before = F.array_max(F.transform(earlier, lambda x: F.struct(x["reading_id"].alias("rid"),
-                                                                 x["cents"].alias("c"))))
-    new_c, old_c = winner["c"], before["c"]
-    same = before.isNotNull() & (winner["rid"] == before["rid"])
-    d_cents = F.when(same, 0).otherwise(F.coalesce(new_c, F.lit(0)) - F.coalesce(old_c, F.lit(0)))
-    d_n = F.when(same, 0).otherwise(new_c.isNotNull().cast("long") - old_c.isNotNull().cast("long"))
-    return changed.select("vehicle_id", d_cents.cast("long").alias("d_cents"),
-                          d_n.cast("long").alias("d_n"))
-
-
-def cumulative_sink(root: str):
-    """``foreachBatch`` handler: new totals of every vehicle touched by the batch."""
-    path = f"{root}/totals"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        deltas = (key_deltas(batch).groupBy("vehicle_id")
-                  .agg(F.sum("d_cents").alias("d_cents"), F.sum("d_n").alias("d_n"))
-                  .persist())
-        earlier = runner.current_before(spark, path, TOTALS, ["vehicle_id"], batch_id)
-        held = (earlier.join(deltas.select("vehicle_id"), "vehicle_id", "left_semi")
-                .drop(runner.BATCH_COL))
-        totals = (deltas.join(held, "vehicle_id", "left")
-                  .select("vehicle_id",
-                          (F.coalesce("sum_cents", F.lit(0)) + F.col("d_cents")).alias("sum_cents"),
-                          (F.coalesce("n_speeds", F.lit(0)) + F.col("d_n")).alias("n_speeds")))
-        runner.batch_writer(path)(totals, batch_id)
-        deltas.unpersist()
-    return handle
+def counted_readings(root: str, *more: str) -> KeyedTable:
+    """The readings that count: one per vehicle and event time, with its speed and ``more`` columns."""
+    fields = [READING[c] for c in (*READING_KEY, "reading_id", "speed_kmh", *more)]
+    return KeyedTable(f"{root}/readings", T.StructType([*fields, T.StructField("event_date", T.DateType())]),
+                      READING_KEY, ["reading_id"], "event_date")
+
+
+def totals_table(root: str) -> KeyedTable:
+    """Exact sum and number of speeds of each vehicle as of its last change."""
+    return KeyedTable(f"{root}/totals", TOTALS, ["vehicle_id"], ["as_of"])
+
+
+def changed_sums(changes: DataFrame, by: list[str]) -> DataFrame:
+    """Sums of signed changes: hundredths and number of speeds, per ``by``."""
+    return (changes.where("speed_kmh is not null").groupBy(*by)
+            .agg(F.sum(F.col("sign") * cents("speed_kmh")).alias("sum_cents"),
+                 F.sum("sign").alias("n_speeds")))
+
+
+def add_to_totals(spark: SparkSession, totals: KeyedTable, sums: DataFrame, number: int) -> None:
+    """Store the new totals of every key in ``sums`` as batch ``number``."""
+    held = totals.current(spark, before=number)
+    if totals.day:
+        held = held.where(F.col(totals.day).isin([row[0] for row in sums.select(totals.day).distinct().collect()]))
+    held = held.withColumnsRenamed({"sum_cents": "held_cents", "n_speeds": "held_speeds"}).drop("as_of")
+    totals.add(sums.join(held, list(totals.key), "left").select(
+        *totals.key, (F.col("sum_cents") + F.coalesce("held_cents", F.lit(0))).alias("sum_cents"),
+        (F.col("n_speeds") + F.coalesce("held_speeds", F.lit(0))).alias("n_speeds"),
+        F.lit(number).cast("long").alias("as_of")), number)
+
+
+def with_day(readings: DataFrame) -> DataFrame:
+    """Readings with their UTC ``event_date``."""
+    return readings.withColumn("event_date", utc_date("event_time"))
 
 
 def vehicle_means(totals: DataFrame, limit=OVERSPEED_LIMIT_KMH) -> DataFrame:
@@ -101,12 +80,17 @@ def vehicle_means(totals: DataFrame, limit=OVERSPEED_LIMIT_KMH) -> DataFrame:
 def cumulative_vehicles(spark: SparkSession, root: str,
                         limit=OVERSPEED_LIMIT_KMH) -> DataFrame:
     """The current row per vehicle: its latest totals as mean, count and flag."""
-    return vehicle_means(runner.read_current(spark, f"{root}/totals", TOTALS, ["vehicle_id"]),
-                         limit)
+    return vehicle_means(totals_table(root).current(spark), limit)
 
 
 def start_cumulative(readings: DataFrame, root: str, name: str = "cumulative",
-                     **trigger):
-    """Start the cumulative query: key versions in update mode into ``cumulative_sink``."""
-    return runner.start_batch_sink(key_versions(readings), cumulative_sink(root),
-                                   f"{root}/_checkpoint", name, output_mode="update", **trigger)
+                     **trigger) -> StreamingQuery:
+    """Start the query that keeps the totals under ``root`` current."""
+    counted, totals = counted_readings(root), totals_table(root)
+
+    def count(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        counted.add(with_day(batch), number)
+        add_to_totals(spark, totals, changed_sums(signed_changes(spark, counted, number), ["vehicle_id"]), number)
+
+    return runner.start_batch_sink(readings, count, f"{root}/_checkpoint", name, **trigger)

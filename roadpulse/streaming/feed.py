@@ -4,11 +4,10 @@ The fan-out feeds two stores from one message stream, with two streaming
 queries, each with its own checkpoint:
 
 - the decode query: every micro-batch is decoded once and written twice --
-  accepted readings to the keyed store (partitioned by event date) and
-  rejected messages to the quarantine, each into the batch's own folder, so
-  a replayed batch replaces its earlier attempt. Readers see one reading per
-  ``(vehicle_id, event_time)`` (the greatest ``reading_id``) through
-  ``keyed_store``;
+  accepted readings to the keyed store and rejected messages to the
+  quarantine, into the batch's own folder. A replayed batch changes nothing.
+  Readers see one reading per ``(vehicle_id, event_time)`` (the greatest
+  ``reading_id``) through ``keyed_store``;
 - the alert query: the stateful overspeed rule of
   ``roadpulse.streaming.alerts``, appended to the overspeed store.
 
@@ -28,8 +27,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions import feed_codec
-from roadpulse.functions.keys import distinct_readings, keyed_readings
+from roadpulse.functions.keys import READING_KEY, distinct_readings
 from roadpulse.functions.timecols import hour_start, utc_date
+from roadpulse.plans.keyed_table import KeyedTable
 from roadpulse.schemas import READING
 from roadpulse.streaming import alerts, runner
 
@@ -140,20 +140,23 @@ class FanoutPaths:
         return f"{self.root}/_checkpoints/{name}"
 
 
+def rejected_messages(decoded: DataFrame) -> DataFrame:
+    """The columns of the quarantine, for messages with a reason."""
+    return (decoded.where("reason is not null")
+            .select("msg_offset", "msg_key", "msg_value", "reason", utc_date("publish_time").alias("publish_date")))
+
+
 def store_decoded(paths: FanoutPaths, decode: Callable[[DataFrame], DataFrame]):
     """``foreachBatch`` handler: one decode, accepted rows and rejects stored per batch."""
-    keyed_writer = runner.batch_writer(paths.keyed, ["event_date"])
+    keyed = keyed_table(paths)
     rejects_writer = runner.batch_writer(paths.rejects, ["publish_date"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = decode(batch).persist()
         try:
             accepted = feed_codec.accepted_readings(decoded)
-            keyed_writer(accepted.withColumn("event_date", utc_date("event_time")), batch_id)
-            rejected = (decoded.where(F.col("reason").isNotNull())
-                        .select("msg_offset", "msg_key", "msg_value", "reason",
-                                utc_date("publish_time").alias("publish_date")))
-            rejects_writer(rejected, batch_id)
+            keyed.add(accepted.withColumn("event_date", utc_date("event_time")), batch_id)
+            rejects_writer(rejected_messages(decoded), batch_id)
         finally:
             decoded.unpersist()
     return handle
@@ -183,10 +186,14 @@ def start_fanout(messages: DataFrame, paths: FanoutPaths, window: str = "10 minu
     ]
 
 
+def keyed_table(paths: FanoutPaths) -> KeyedTable:
+    """The keyed store: one reading per vehicle and event time, by event date."""
+    return KeyedTable(paths.keyed, KEYED, READING_KEY, ["reading_id"], "event_date")
+
+
 def keyed_store(spark: SparkSession, paths: FanoutPaths) -> DataFrame:
     """The keyed store as readers see it: one reading per key, greatest reading_id."""
-    rows = runner.read_batches(spark, paths.keyed, KEYED)
-    return keyed_readings(rows.drop("event_date", runner.BATCH_COL))
+    return keyed_table(paths).current(spark)
 
 
 def rejects_store(spark: SparkSession, paths: FanoutPaths) -> DataFrame:
@@ -316,6 +323,15 @@ SELECT vehicle_id, MIN(window_start) AS first_window_start, MAX(window_start) AS
        COUNT(*) AS n_windows, MAX(avg_speed_kmh) AS max_avg_speed_kmh
 FROM ({OVERSPEED_ALERT_STREAM_SQL}) a GROUP BY vehicle_id"""
 
+UNIFIED_DRIVING_STORE_SQL = f"""WITH {DECODED_MESSAGES_SQL}, both_paths AS (
+  SELECT vehicle_id, event_time, reading_id, area_id, speed_kmh, 'batch' AS source, 0 AS msg_offset FROM drive_log
+  UNION ALL
+  SELECT vehicle_id, event_time, reading_id, area_id, speed_kmh, 'live', msg_offset FROM decoded WHERE reason IS NULL
+)
+SELECT vehicle_id, event_time, reading_id, area_id, speed_kmh, source FROM both_paths
+QUALIFY row_number() OVER (PARTITION BY vehicle_id, event_time
+                           ORDER BY reading_id DESC, source, msg_offset DESC) = 1"""
+
 COMPACT_CLOSED_DAYS_SQL = f"""WITH {DECODED_MESSAGES_SQL}
 SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date, vehicle_id, event_time, reading_id,
        area_id, speed_kmh

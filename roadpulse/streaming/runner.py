@@ -14,12 +14,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.functions.keys import latest_by
-
 BATCH_COL = "_batch"
 
 
@@ -83,85 +80,6 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         return spark.createDataFrame([], full)
 
 
-SNAPSHOT_COL = "_upto"
-
-
-def snapshot_current(spark: SparkSession, path: str, schema: T.StructType,
-                     key: Sequence[str], order: str | Sequence[str] = BATCH_COL,
-                     snapshots: str | None = None) -> int | None:
-    """Store the current view of an upsert table, as of its latest batch, as a snapshot.
-
-    The snapshot goes to ``snapshots`` (default ``<path>_snapshots``) under
-    ``_upto=<batch id>`` and keeps each row's ``_batch``. Later reads through
-    ``read_current`` take the newest snapshot plus only the batch folders
-    after it (partition pruning on ``_batch``), so read cost stops growing
-    with the number of micro-batches. Nothing is deleted; the batch folders
-    the snapshot covers can be expired by a retention policy. Returns the
-    batch id covered, or None when the table is empty.
-    """
-    current = _current_with_batch(spark, path, schema, key, order, snapshots)
-    upto = current.agg(F.max(BATCH_COL)).first()[0]
-    if upto is None:
-        return None
-    current.write.mode("overwrite").parquet(f"{snapshots or path + '_snapshots'}/"
-                                            f"{SNAPSHOT_COL}={upto}")
-    return int(upto)
-
-
-def _latest_snapshot(spark: SparkSession, snapshots: str, schema: T.StructType,
-                     before: int | None = None):
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType(), True),
-                                               T.StructField(SNAPSHOT_COL, T.LongType(), True)])
-    try:
-        stored = spark.read.schema(full).parquet(snapshots)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None, None
-    if before is not None:
-        stored = stored.where(F.col(SNAPSHOT_COL) < before)
-    upto = stored.agg(F.max(SNAPSHOT_COL)).first()[0]
-    if upto is None:
-        return None, None
-    return stored.where(F.col(SNAPSHOT_COL) == upto).drop(SNAPSHOT_COL), int(upto)
-
-
-def _current_with_batch(spark: SparkSession, path: str, schema: T.StructType,
-                        key: Sequence[str], order: str | Sequence[str],
-                        snapshots: str | None) -> DataFrame:
-    rows = read_batches(spark, path, schema)
-    snapshot, upto = _latest_snapshot(spark, snapshots or path + "_snapshots", schema)
-    if snapshot is not None:
-        rows = snapshot.unionByName(rows.where(F.col(BATCH_COL) > upto))
-    return latest_by(rows, key, order)
-
-
-def current_before(spark: SparkSession, path: str, schema: T.StructType,
-                   key: Sequence[str], before: int,
-                   order: str | Sequence[str] = BATCH_COL) -> DataFrame:
-    """The current row per ``key`` as of the batches before ``before`` (``_batch`` kept).
-
-    For a ``foreachBatch`` sink that builds on earlier batches: only
-    snapshots covering earlier batches are used, so replaying batch
-    ``before`` never sees its own earlier attempt.
-    """
-    rows = read_batches(spark, path, schema).where(F.col(BATCH_COL) < before)
-    snapshot, upto = _latest_snapshot(spark, path + "_snapshots", schema, before)
-    if snapshot is not None:
-        rows = snapshot.unionByName(rows.where(F.col(BATCH_COL) > upto))
-    return latest_by(rows, key, order)
-
-
-def read_current(spark: SparkSession, path: str, schema: T.StructType,
-                 key: Sequence[str], order: str | Sequence[str] = BATCH_COL,
-                 snapshots: str | None = None) -> DataFrame:
-    """The current row per ``key`` of an upsert table written by ``batch_writer``.
-
-    Uses the newest snapshot of ``snapshot_current`` when there is one.
-    """
-    return _current_with_batch(spark, path, schema, key, order, snapshots).drop(BATCH_COL)
-
-
 def read_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows committed by a file sink (its metadata log filters out partial writes)."""
     try:

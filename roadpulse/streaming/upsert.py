@@ -1,12 +1,8 @@
 """Keyed upsert tables fed by streams (current status).
 
-Each micro-batch is reduced to one row per key and stored in its own
-``_batch=<id>`` folder (idempotent on replay); readers take, per key, the
-row that wins by the table's ordering. For the current-status table the
-ordering is ``(event_time, reading_id)``, not arrival, so a late record
-with an older event time never replaces a newer one, whatever the batch
-boundaries. ``runner.snapshot_current`` stores the current view as a
-snapshot, after which readers skip the batch folders it covers.
+Each micro-batch is added to a keyed table. Its ordering is
+``(event_time, reading_id)``, not arrival, so a late record with an older
+event time never replaces a newer one, whatever the batch boundaries.
 """
 
 from __future__ import annotations
@@ -16,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse.functions import status_codec
-from roadpulse.functions.keys import latest_by
+from roadpulse.plans.keyed_table import KeyedTable
 from roadpulse.streaming import runner
 
 CURRENT_STATUS_COLUMNS = ["vehicle_id", "reading_id", "event_time",
@@ -59,21 +55,21 @@ def status_quarantine(spark: SparkSession, path: str) -> DataFrame:
             .select("reading_id", "first.*").select(*REJECTED_STATUS.names))
 
 
+def status_table(path: str, schema: T.StructType) -> KeyedTable:
+    """The current-status table: one row per vehicle."""
+    return KeyedTable(path, schema, ["vehicle_id"], STATUS_ORDER)
+
+
 def current_status_sink(path: str):
     """``foreachBatch`` handler: keep each batch's newest record per vehicle."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_by(batch, ["vehicle_id"], STATUS_ORDER)
-        runner.batch_writer(path)(newest, batch_id)
+        status_table(path, status_schema(batch)).add(batch, batch_id)
     return handle
 
 
 def current_status(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """One row per vehicle: its record with the greatest (event_time, reading_id).
-
-    Reads the newest snapshot of ``runner.snapshot_current`` (if any) plus the
-    batches after it.
-    """
-    return runner.read_current(spark, path, schema, ["vehicle_id"], STATUS_ORDER)
+    """One row per vehicle: its record with the greatest (event_time, reading_id)."""
+    return status_table(path, schema).current(spark)
 
 
 def status_schema(df: DataFrame) -> T.StructType:

@@ -127,6 +127,7 @@ def test_status_upsert_ignores_late_older_records(spark, scratch):
     ("overspeed_alert_stream", feed.OVERSPEED_ALERT_STREAM_SQL),
     ("driving_stream_rejects", feed.DRIVING_STREAM_REJECTS_SQL),
     ("stream_reject_counts", feed.STREAM_REJECT_COUNTS_SQL),
+    ("stream_area_leaders_daily", sa.DAILY_AREA_LEADERS_SQL),
     ("stream_overspeed_cumulative", sa.AVG_SPEED_BY_VEHICLE_SQL),
 ])
 def test_streams_match_reference_sql(spark, odd, name, sql):
@@ -140,36 +141,3 @@ def test_closed_stream_windows_equal_batch_windows(spark, sf001):
     batch = windows.overspeed_windows(keyed, "10 minutes").where(
         f"window_end <= timestamp'{horizon.isoformat(sep=' ')}'")
     assert normalized(batch.collect()) == stream_rows
-
-
-def test_snapshot_keeps_the_current_view_and_prunes_old_batches(spark, scratch):
-    from helpers import plan_text
-    schema = "vehicle_id string, n long"
-    write = runner.batch_writer(f"{scratch}/t")
-    for batch_id, rows in enumerate([[("A", 1), ("B", 1)], [("A", 2)], [("C", 1)]]):
-        write(spark.createDataFrame(rows, schema), batch_id)
-    struct = spark.createDataFrame([], schema).schema
-    before = normalized(runner.read_current(spark, f"{scratch}/t", struct, ["vehicle_id"]).collect())
-    assert runner.snapshot_current(spark, f"{scratch}/t", struct, ["vehicle_id"]) == 2
-    write(spark.createDataFrame([("B", 5)], schema), 3)
-    after = runner.read_current(spark, f"{scratch}/t", struct, ["vehicle_id"])
-    assert normalized(after.collect()) == sorted(
-        [r for r in before if r[0] != "B"] + [("B", 5)])
-    assert "PartitionFilters: [isnotnull(_batch" in plan_text(after)
-
-
-def test_cumulative_totals_continue_from_a_snapshot(spark, scratch):
-    landing = Landing(spark, scratch)
-    deliveries = [[(1, "2024-01-01T00:00:00", "G", "north", "90")],
-                  [(2, "2024-01-01T00:00:10", "G", "north", "50")],
-                  [(1, "2024-01-01T00:00:00", "G", "north", "90"),
-                   (3, "2024-01-01T00:00:00", "G", "north", "70")]]
-    for i, rows in enumerate(deliveries):
-        landing.deliver(driving(spark, rows))
-        runner.drain(cumulative.start_cumulative(stream_folder(spark, landing.root, DRIVE_LOG),
-                                                 scratch, "snapshotted"))
-        if i == 1:
-            assert runner.snapshot_current(spark, f"{scratch}/totals", cumulative.TOTALS,
-                                           ["vehicle_id"]) is not None
-    (row,) = cumulative.cumulative_vehicles(spark, scratch).collect()
-    assert (row.avg_speed_kmh, row.n_readings) == (60.0, 2)
