@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from roadpulse.operators import condition, documents, fleet_health, profiles, trips, usage, windows
 from roadpulse.operators import speed_analysis as sa
-from roadpulse.plans import explore, status_load, storage
+from roadpulse.plans import bucketed, explore, status_load, storage
 from roadpulse.schemas import READING
 from roadpulse.session import run_folder
 from roadpulse.sources import read_table, stream_table
@@ -239,6 +239,14 @@ def area_leaders_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.area_leaders_sql(spark, _drive_log(spark, tables_dir), "stored_drive_log")
 
 
+def area_leaders_bucketed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship question over readings stored in buckets, which need no keyed shuffle."""
+    run = run_folder(spark, "area_leaders_bucketed")
+    stored = bucketed.store_in_buckets(_drive_log(spark, tables_dir), f"readings_{run.rsplit('/', 1)[-1]}",
+                                       f"{run}/readings")
+    return bucketed.top_vehicle_per_area(stored.keyed(spark))
+
+
 def area_leaders_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-day fastest vehicles per area, refreshed for every stored day."""
     run = run_folder(spark, "area_leaders_daily_refresh")
