@@ -22,7 +22,18 @@ from roadpulse.plans import bucketed, explore, status_load, storage
 from roadpulse.schemas import READING
 from roadpulse.session import run_folder
 from roadpulse.sources import read_table, stream_table
-from roadpulse.streaming import alerts, cumulative, feed, leaders, near_misses, runner, unified, upsert
+from roadpulse.streaming import (
+    alerts,
+    cumulative,
+    feed,
+    leaders,
+    live_condition,
+    live_trips,
+    near_misses,
+    runner,
+    unified,
+    upsert,
+)
 
 
 def _drive_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -419,6 +430,20 @@ def stream_area_leaders_daily(spark: SparkSession, tables_dir: str) -> DataFrame
     return leaders.daily_leaders(spark, root)
 
 
+def stream_driving_with_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each driving reading with the car's condition, joined while both streams run."""
+    root = run_folder(spark, "stream_driving_with_status")
+    runner.drain(live_condition.start_driving_with_status(
+        _driving_stream(spark, tables_dir), stream_table(spark, tables_dir, "status_log"), root))
+    return live_condition.joined_readings(spark, root)
+
+
+def stream_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each car's trips, appended to the trip log once they are certain to be over."""
+    return _alerts_to_files(spark, live_trips.closed_trips(_driving_stream(spark, tables_dir)), "stream_trips",
+                            live_trips.TRIPS)
+
+
 def stream_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected driving messages per publish hour and reason, updated live."""
     root = run_folder(spark, "stream_reject_counts")

@@ -56,6 +56,14 @@ SELECT r.vehicle_id, r.event_time, r.reading_id, r.area_id, r.speed_kmh, s.readi
 FROM r ASOF LEFT JOIN s ON r.vehicle_id = s.vehicle_id AND r.event_time >= s.event_time
 """
 
+#: The same for readings that no later row of either table can change.
+CLOSED_DRIVING_WITH_STATUS_SQL = f"""
+SELECT * FROM ({DRIVING_WITH_STATUS_SQL}) j
+WHERE event_time <= (SELECT LEAST((SELECT MAX(event_time) FROM drive_log),
+                                  (SELECT MAX(event_time) FROM status_log))) - INTERVAL 4 DAY
+  AND EXISTS (FROM status_log)
+"""
+
 
 def status_fault_episodes(status: DataFrame) -> DataFrame:
     """When each engine or light fault of a vehicle began, how often it was sent, when it was gone.

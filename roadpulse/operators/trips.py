@@ -74,3 +74,11 @@ SELECT vehicle_id, CAST(trip_no AS BIGINT) AS trip_no, MIN(event_time) AS trip_s
        COALESCE(SUM(CAST(speed_kmh * 100 AS BIGINT)) > 8000 * COUNT(speed_kmh), FALSE) AS is_overspeed
 FROM numbered GROUP BY vehicle_id, trip_no
 """
+
+#: Trips that no late reading can change any more.
+CLOSED_TRIPS_SQL = f"""
+SELECT vehicle_id, trip_start AS start_time, trip_end AS end_time, n_readings, n_speeds, avg_speed_kmh,
+       max_speed_kmh, is_overspeed
+FROM ({TRIP_SUMMARY_SQL}) t
+WHERE trip_end < (SELECT MAX(event_time) FROM drive_log) - INTERVAL 4 DAY - INTERVAL 10 MINUTE
+"""

@@ -7,6 +7,12 @@ from pyspark.sql import types as T
 
 SPEED = T.DecimalType(7, 2)
 
+
+def columns(**types: T.DataType) -> T.StructType:
+    """A schema of nullable columns."""
+    return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
+
+
 # Typed driving readings as collected (largest table, arrival order).
 DRIVE_LOG = T.StructType([
     T.StructField("reading_id", T.LongType(), False),
