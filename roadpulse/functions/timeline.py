@@ -37,7 +37,7 @@ def in_slice() -> Window:
     return Window.partitionBy("vehicle_id", "slice").orderBy("event_time")
 
 
-def at_most_after(later: str, earlier: str, seconds: int) -> Column:
+def at_most_after(later: str | Column, earlier: str, seconds: int) -> Column:
     """Whether ``later`` comes at most so many seconds after ``earlier``."""
     return F.unix_micros(later) - F.unix_micros(earlier) <= seconds * MICROS_PER_SECOND
 

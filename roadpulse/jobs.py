@@ -16,7 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadpulse.operators import condition, documents, fleet_health, profiles, trips, usage, windows
+from roadpulse.operators import (
+    condition,
+    documents,
+    fleet_health,
+    profiles,
+    sequences,
+    speed_summaries,
+    trips,
+    usage,
+    windows,
+)
 from roadpulse.operators import speed_analysis as sa
 from roadpulse.plans import bucketed, explore, status_load, storage
 from roadpulse.schemas import READING
@@ -28,6 +38,7 @@ from roadpulse.streaming import (
     feed,
     leaders,
     live_condition,
+    live_rules,
     live_trips,
     near_misses,
     runner,
@@ -267,6 +278,15 @@ def area_leaders_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFram
     return table.select("event_date", "area_id", "vehicle_id", "avg_speed_kmh", "n_readings")
 
 
+def speed_summary_by_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speeds and vehicles per day, week and overall, from stored hourly summaries."""
+    run = run_folder(spark, "speed_summary_by_range")
+    dated = storage.with_event_date(_drive_log(spark, tables_dir))
+    days = [r[0] for r in dated.select("event_date").distinct().collect()]
+    summaries = storage.refresh_days(dated, speed_summaries.hourly_summaries, days, f"{run}/hourly")
+    return speed_summaries.summary_by_range(summaries, speed_summaries.calendar_ranges(summaries))
+
+
 def driving_keyed_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """drive_log merged in arrival order, in four batches, into a keyed table."""
     run = run_folder(spark, "driving_keyed_merge")
@@ -444,6 +464,13 @@ def stream_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
                             live_trips.TRIPS)
 
 
+def stream_sequence_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near misses and stop-and-go driving, found by event-sequence rules as readings arrive."""
+    root = run_folder(spark, "stream_sequence_rules")
+    runner.drain(live_rules.start_sequence_rules(_driving_stream(spark, tables_dir), sequences.DRIVING_RULES, root))
+    return live_rules.recorded_sequences(spark, root)
+
+
 def stream_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected driving messages per publish hour and reason, updated live."""
     root = run_folder(spark, "stream_reject_counts")

@@ -14,10 +14,11 @@ there are.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,10 +89,14 @@ HAVING SUM(CAST(speed_kmh * 100 AS BIGINT)) > 8000 * COUNT(speed_kmh)
 
 def load_rules(rules: DataFrame) -> list[Rule]:
     """Read the enabled rules (a small configuration table) into the driver once."""
-    enabled = rules.where(F.col("enabled")).select(
-        "rule_name", "measure", "aggregate", "comparison", "threshold")
+    return as_rules(rules.where(F.col("enabled")).select(
+        "rule_name", "measure", "aggregate", "comparison", "threshold").collect())
+
+
+def as_rules(rows: Iterable[Row]) -> list[Rule]:
+    """Rows of the rule table as rules; what is unknown raises an error."""
     out = []
-    for r in enabled.collect():
+    for r in rows:
         if r.aggregate not in AGGREGATES or r.comparison not in COMPARISONS:
             raise ValueError(f"rule {r.rule_name}: unsupported {r.aggregate} {r.comparison}")
         out.append(Rule(r.rule_name, r.measure, r.aggregate, r.comparison, float(r.threshold)))
@@ -126,7 +131,7 @@ def rule_aggregates(rules: list[Rule], schema: T.StructType) -> list[Column]:
     return [c.alias(name) for name, c in cols.items()]
 
 
-def _compare(left: Column, op: str, right: Column) -> Column:
+def compare(left: Column, op: str, right: Column) -> Column:
     return {">": left > right, ">=": left >= right, "<": left < right, "<=": left <= right}[op]
 
 
@@ -162,8 +167,8 @@ def _results(limits: Column, measure: str, aggregate: str, comparison: str, exac
         value = F.col(f"_{'cnt' if aggregate == 'count' else aggregate}__{measure}").cast("double")
 
     def result(rule: Column) -> Column:
-        holds = (F.when(n > 0, _compare(total, comparison, n * rule["limit"])) if exact
-                 else _compare(value, comparison, rule["limit"]))
+        holds = (F.when(n > 0, compare(total, comparison, n * rule["limit"])) if exact
+                 else compare(value, comparison, rule["limit"]))
         return F.struct(rule["rule_name"].alias("rule_name"), value.alias("value"), holds.alias("holds"))
     return F.transform(limits, result)
 

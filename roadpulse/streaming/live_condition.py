@@ -5,6 +5,8 @@ can still bring an earlier one: its watermark is the lower of the two. Each micr
 holds all readings and statuses of the next stretch of time. Its readings look for the latest
 status there, or else take the one that the car had before, from a keyed table with one row per
 car. Released rows leave the state; a status never expires.
+
+After a restart, rows are released again once both streams have brought new ones.
 """
 
 from __future__ import annotations

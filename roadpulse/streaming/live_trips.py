@@ -24,9 +24,9 @@ def closed_trips(readings: DataFrame, gap_seconds: int = TRIP_GAP_SECONDS, delay
                  limit=OVERSPEED_LIMIT_KMH) -> DataFrame:
     """Trips of a stream of readings, each once, after the lateness allowance has passed.
 
-    A gap of exactly ``gap_seconds`` does not end a trip, so sessions end a microsecond later.
+    A gap of exactly ``gap_seconds`` does not end a trip.
     """
-    session = F.session_window("event_time", f"{gap_seconds} seconds 1 microsecond")
+    session = F.session_window("event_time", f"{gap_seconds} seconds")
     trips = (keyed_stream(readings, ["speed_kmh"], delay).groupBy("vehicle_id", session)
              .agg(F.min("event_time").alias("start_time"), F.max("event_time").alias("end_time"),
                   F.count("*").alias("n_readings"), F.count("speed_kmh").alias("n_speeds"),
