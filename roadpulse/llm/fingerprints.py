@@ -1,7 +1,7 @@
 """Homomorphic fingerprints of documents.
 
 Each paragraph (line) is hashed to a wide vector and a document's fingerprint is the sum of its
-paragraphs' vectors modulo 2**16. Paragraph order does not matter, and paragraphs can be added
+paragraphs' vectors modulo 2**32. Paragraph order does not matter, and paragraphs can be added
 to or taken from a fingerprint without the text.
 
 The first lanes are a cryptographic hash of each paragraph: equal fingerprints mean equal
@@ -22,17 +22,17 @@ from pyspark.sql import functions as F
 from roadpulse.llm.tables import read_corpus
 from roadpulse.llm.words import letter_values, mixed
 
-EXACT_LANES, LIKENESS_LANES, GRAM = 32, 128, 8
+EXACT_LANES, LIKENESS_LANES, GRAM = 16, 128, 8
 BLOCK = 1 << 18
 _LINE_END = 10
 
 
 def fingerprint(text: str) -> np.ndarray:
-    """The fingerprint of a text: unsigned 16-bit lanes, all zero for an empty text."""
+    """The fingerprint of a text: unsigned 32-bit lanes, all zero for an empty text."""
     data = text.encode("utf-8", "surrogatepass")
-    digests = b"".join(blake2b(line, digest_size=2 * EXACT_LANES).digest()
+    digests = b"".join(blake2b(line, digest_size=4 * EXACT_LANES).digest()
                        for line in data.split(b"\n") if line)
-    exact = np.frombuffer(digests, "<u2").reshape(-1, EXACT_LANES).sum(axis=0, dtype=np.uint64)
+    exact = np.frombuffer(digests, "<u4").reshape(-1, EXACT_LANES).sum(axis=0, dtype=np.uint64)
     likeness = np.zeros(LIKENESS_LANES, np.int64)
     raw, letters = np.frombuffer(data, np.uint8), letter_values()
     for at in range(0, len(raw), BLOCK):
@@ -51,7 +51,7 @@ def fingerprint(text: str) -> np.ndarray:
         lanes = (hashes & np.uint64(2 * LIKENESS_LANES - 1)).astype(np.int64)
         counts = np.bincount(lanes, minlength=2 * LIKENESS_LANES)
         likeness += counts[:LIKENESS_LANES] - counts[LIKENESS_LANES:]
-    return np.concatenate([exact, likeness.astype(np.uint64)]).astype(np.uint16)
+    return np.concatenate([exact, likeness.astype(np.uint64)]).astype(np.uint32)
 
 
 def added(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -68,13 +68,13 @@ def likeness(one: np.ndarray, other: np.ndarray) -> float:
     """How much text two fingerprints share: 1 for equal ones, about 0 for unrelated ones."""
     if np.array_equal(one, other):
         return 1.0
-    a, b = (x[EXACT_LANES:].astype(np.int16).astype(np.float64) for x in (one, other))
+    a, b = (x[EXACT_LANES:].astype(np.int32).astype(np.float64) for x in (one, other))
     size = a @ a + b @ b
     return float(np.clip(2 * (a @ b) / size, 0, 1)) if size else 0.0
 
 
 def as_text(lanes: np.ndarray) -> str:
-    return lanes.astype("<u2").tobytes().hex()
+    return lanes.astype("<u4").tobytes().hex()
 
 
 def _with_successors(documents: DataFrame) -> DataFrame:
