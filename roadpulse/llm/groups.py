@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from roadpulse.llm.tables import stored
 
 LINKS = "one long, other long"
+#: Blocks of up to so many rows are compared pair by pair, many blocks at once.
+SMALL = 16
+
+Compare = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def joined_up(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -50,12 +54,13 @@ def dealt_in_blocks(rows: DataFrame, key: str, most: int) -> DataFrame:
             .withColumn("block", F.xxhash64(key, "pair.low", "pair.high")).drop("pair", "parts"))
 
 
-def linked_within(rows: DataFrame, compare: Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray],
+def linked_within(rows: DataFrame, comparer: Callable[[pa.Table], Compare],
                   pairs_at_once: int = 1 << 18) -> DataFrame:
-    """Star-shaped links (one, other) between the rows of each ``block`` that ``compare`` accepts.
+    """Star-shaped links (one, other) between the rows of each ``block`` that belong together.
 
-    ``compare`` gets a table of rows and the two row numbers of each pair, and says which pairs
-    are linked. Pairs are made and judged inside the task; each row yields one link at most.
+    ``comparer`` gets a table of rows and returns a function of two arrays of row numbers, which
+    says for each pair whether it is linked. Pairs are made and judged inside the task; each row
+    yields one link at most.
     """
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -65,19 +70,20 @@ def linked_within(rows: DataFrame, compare: Callable[[pa.Table, np.ndarray, np.n
             keys = held["block"].to_numpy()
             last = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
             if last:
-                yield from _links_of(held.slice(0, last).combine_chunks(), compare, pairs_at_once)
+                yield from _links_of(held.slice(0, last).combine_chunks(), comparer, pairs_at_once)
                 held = held.slice(last)
         if held is not None and len(held):
-            yield from _links_of(held.combine_chunks(), compare, pairs_at_once)
+            yield from _links_of(held.combine_chunks(), comparer, pairs_at_once)
 
     return (rows.repartition("block").sortWithinPartitions("block", "id")
             .mapInArrow(links, LINKS))
 
 
-def _links_of(table: pa.Table, compare, pairs_at_once: int) -> Iterator[pa.RecordBatch]:
-    keys, ids = table["block"].to_numpy(), table["id"].to_numpy()
+def _links_of(table: pa.Table, comparer: Callable[[pa.Table], Compare], pairs_at_once: int) -> Iterator[pa.RecordBatch]:
+    keys, ids, linked = table["block"].to_numpy(), table["id"].to_numpy(), comparer(table)
     ends = np.searchsorted(keys, keys, side="right")
-    partners = ends - np.arange(len(keys)) - 1
+    sizes = ends - np.searchsorted(keys, keys)
+    partners = np.where(sizes <= SMALL, ends - np.arange(len(keys)) - 1, 0)
     done = np.concatenate([[0], np.cumsum(partners)])
     ones, others = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     at = 0
@@ -86,16 +92,34 @@ def _links_of(table: pa.Table, compare, pairs_at_once: int) -> Iterator[pa.Recor
         one = np.repeat(np.arange(at, end), partners[at:end])
         other = one + 1 + np.arange(len(one)) - (done[one] - done[at])
         if len(one):
-            linked = compare(table, one, other)
-            ones.append(one[linked])
-            others.append(other[linked])
+            found = linked(one, other)
+            ones.append(one[found])
+            others.append(other[found])
         at = end
     root = joined_up(len(keys), np.concatenate(ones), np.concatenate(others))
+    for start in np.flatnonzero((sizes > SMALL) & (np.diff(keys, prepend=~keys[:1]) != 0)):
+        _join_large(root, np.arange(start, ends[start]), linked, pairs_at_once)
     member = np.flatnonzero(root != np.arange(len(keys)))
     if len(member):
         yield pa.RecordBatch.from_pydict({"one": ids[root[member]], "other": ids[member]})
 
 
+def _join_large(root: np.ndarray, left: np.ndarray, linked: Compare, pairs_at_once: int) -> None:
+    """Set the ``root`` of all rows of one block by reaching out from one row at a time.
+
+    Rows that are joined already are not compared with each other. A family of copies thus takes
+    about as many comparisons as it has members, since its first ones reach nearly all others.
+    """
+    while len(left) > 1:
+        first, reached, left, step = left[0], left[:1], left[1:], 1
+        while len(reached) and len(left):
+            step = min(2 * step, max(1, pairs_at_once // len(left)))
+            now, reached = reached[:step], reached[step:]
+            found = linked(np.repeat(now, len(left)), np.tile(left, len(now))).reshape(len(now), -1).any(axis=0)
+            root[left[found]] = first
+            reached, left = np.concatenate([reached, left[found]]), left[~found]
+
+
 def components(links: DataFrame, job: str) -> DataFrame:
     """(id, component) of all linked ids; a component is named by its smallest id.
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.groups import components, dealt_in_blocks, linked_within
+from roadpulse.llm.groups import Compare, components, dealt_in_blocks, linked_within
 from roadpulse.llm.tables import read_corpus, stored
 from roadpulse.llm.words import NON_SPACE, hash_words, mixed, shingles, slices
 
@@ -26,8 +26,8 @@ LINKED_PERCENT = 75
 REGISTERS, BAND = 128, 4
 #: Base, rate and greatest register value of the sketch.
 BASE, RATE, GREATEST = 1.001, 20.0, (1 << 15) - 2
-#: Sketches are followed up if the likeliest similarity is at least this: four standard errors less.
-FOLLOW_UP = 0.6
+#: Sketches are followed up if the likeliest similarity is at least this: six standard errors less.
+FOLLOW_UP = 0.5
 #: Sketches, and full sets, compared in one task at most.
 SKETCHES_AT_ONCE, SETS_AT_ONCE = 4096, 1024
 #: Size of the table of marks that picks the texts to look at again (8 MB of bits).
@@ -107,32 +107,33 @@ def _bands(sketches: DataFrame) -> DataFrame:
     return sketches.select("id", F.explode(keys).alias("band"))
 
 
-def _compare_sketches(table: pa.Table, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def _compare_sketches(table: pa.Table) -> Compare:
     registers = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.int16).reshape(-1, REGISTERS)
     sizes = table["n_shingles"].to_numpy()
-    linked = np.zeros(len(one), bool)
-    for at in range(0, len(one), 1 << 15):
-        a, b = one[at:at + (1 << 15)], other[at:at + (1 << 15)]
-        linked[at:at + len(a)] = may_be_similar((registers[a] > registers[b]).sum(axis=1),
-                                                (registers[a] < registers[b]).sum(axis=1), sizes[a], sizes[b])
-    possible = np.minimum(sizes[one], sizes[other]) * 100 >= LINKED_PERCENT * np.maximum(sizes[one], sizes[other])
-    return linked & possible
+
+    def linked(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        found = 100 * np.minimum(sizes[one], sizes[other]) >= LINKED_PERCENT * np.maximum(sizes[one], sizes[other])
+        for at in range(0, len(one), 1 << 15):
+            a, b = one[at:at + (1 << 15)], other[at:at + (1 << 15)]
+            found[at:at + len(a)] &= may_be_similar((registers[a] > registers[b]).sum(axis=1),
+                                                    (registers[a] < registers[b]).sum(axis=1), sizes[a], sizes[b])
+        return found
+    return linked
 
 
-def _compare_sets(table: pa.Table, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def _compare_sets(table: pa.Table) -> Compare:
     """Exact comparison of full sets: 100 * intersection >= 75 * union."""
     sets = [np.frombuffer(x, np.uint64) for x in table["elements"].to_pylist()]
     sizes = np.array([len(x) for x in sets])
-    linked = 100 * np.minimum(sizes[one], sizes[other]) >= LINKED_PERCENT * np.maximum(sizes[one], sizes[other])
-    current = None
-    for k in np.flatnonzero(linked):
-        a, b = one[k], other[k]
-        if a != current:
-            current, mine = a, sets[a]
-        theirs = sets[b]
-        at = np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)
-        common = int((mine[at] == theirs).sum())
-        linked[k] = 100 * common >= LINKED_PERCENT * (len(mine) + len(theirs) - common)
+
+    def linked(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        found = 100 * np.minimum(sizes[one], sizes[other]) >= LINKED_PERCENT * np.maximum(sizes[one], sizes[other])
+        for k in np.flatnonzero(found):
+            mine, theirs = sets[one[k]], sets[other[k]]
+            at = np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)
+            common = int((mine[at] == theirs).sum())
+            found[k] = 100 * common >= LINKED_PERCENT * (len(mine) + len(theirs) - common)
+        return found
     return linked
 
 
@@ -204,6 +205,22 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates, the one with the smallest id, with all its columns.
+
+    Rows without a doc_id take part and give way to those with one. Of repeated rows one is left.
+    """
+    by_content = F.shiftrightunsigned(F.xxhash64(F.struct(*documents.columns)), 2) + F.lit(1 << 62)
+    rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), by_content).alias("key"),
+                            F.struct(*documents.columns).alias("row"))
+    copies = (near_duplicate_components(rows.select(F.col("key").alias("doc_id"), "row.text"))
+              .where("not kept").select(F.col("doc_id").alias("key")))
+    left = rows.join(copies, "key", "left_anti")
+    repeated = stored(rows.groupBy("key").count().where("count > 1").select("key"), "near-duplicates")
+    return (left.join(repeated, "key", "left_anti")
+            .union(left.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select("row.*"))
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate components of all documents."""
     return near_duplicate_components(read_corpus(spark, tables_dir, "documents"))
