@@ -10,7 +10,8 @@ distance over the whole item.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.tables import read_corpus
-from roadpulse.llm.words import ALPHANUMERIC, hash_words, mixed, slices
-
-WALKS, STEPS, SAMPLES_PER_WALK, SAMPLED = 3, 24, 4, 4
-#: Items are embedded from every so many words, so that one unchanged stretch is enough.
-EVERY = 4
-#: Shorter items can't be told from chance.
+from roadpulse.llm.words import ALPHANUMERIC, hash_words, mixed, shingles, slices
+
+WALKS, STEPS, SAMPLED = 4, 24, 3
+#: Each walk is sampled once within each of these numbers of steps; short ones find short items.
+REACH = (8, 10, 14, 20)
+#: The last words of an item from which no walk starts.
+LEAST_LEFT = 5
+#: Shorter items count where they stand word for word, and are too common to reject a document for.
 MIN_WORDS = 8
 #: Greatest edit distance in words, as a share of the item's words.
 MOST_EDITED = 0.25
-#: Of the twelve words after a hit, so many must stand within two words of their place.
-LEAST_COMMON = 7
+#: Of the item's next twelve words after a hit, this share must stand within two words of its place.
+LEAST_COMMON = 7 / 12
 #: Items looked up in one pass over the documents; more items take more passes.
 ITEMS_AT_ONCE = 20_000
 _TABLE_BITS = 20
@@ -37,14 +40,10 @@ BLOCK = 1 << 13
 
 
 def _steps() -> np.ndarray:
-    """The sampled steps of each hash, spread over shorter and longer parts of the walk.
-
-    They are three steps apart at least, since a walk that stays would sample one word twice.
-    """
+    """The sampled steps of each hash, three apart at least: a walk that stays would repeat a word."""
     random = np.random.default_rng(7)
-    reach = np.linspace(14, STEPS, SAMPLES_PER_WALK).astype(int)
     apart = 3 * np.arange(SAMPLED)
-    return np.array([[np.sort(random.choice(most - apart[-1], SAMPLED)) + apart for most in reach]
+    return np.array([[np.sort(random.choice(most - apart[-1], SAMPLED, replace=most <= 8)) + apart for most in REACH]
                      for _ in range(WALKS)])
 
 
@@ -57,9 +56,9 @@ def embedded(words: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
     for walk in range(WALKS):
         bits = mixed(ended + np.uint64((walk + 1) * 0x9E3779B97F4A7C15 % 2**64))
         at = starts.copy()
-        hashes = [np.full(len(starts), walk * SAMPLES_PER_WALK + k + 1, np.uint64) for k in range(SAMPLES_PER_WALK)]
+        hashes = [np.full(len(starts), walk * len(REACH) + k + 1, np.uint64) for k in range(len(REACH))]
         for step in range(int(_SAMPLED_STEPS[walk].max()) + 1):
-            sampling = [k for k in range(SAMPLES_PER_WALK) if step in _SAMPLED_STEPS[walk][k]]
+            sampling = [k for k in range(len(REACH)) if step in _SAMPLED_STEPS[walk][k]]
             word = ended[at] if sampling else None
             for k in sampling:
                 hashes[k] ^= word
@@ -88,7 +87,7 @@ class _Items:
         self.ids, self.words = ids, words
         keys, items, places = [], [], []
         for item, own in enumerate(words):
-            starts = np.arange(0, max(1, len(own) - STEPS // 2 + 1), EVERY)
+            starts = np.arange(max(1, len(own) - LEAST_LEFT))
             for hashes in embedded(own, starts):
                 keys.append(hashes)
                 items.append(np.full(len(starts), item))
@@ -123,7 +122,8 @@ class _Items:
         for k in range(STEPS // 2):
             word = self.flat[self.begins[item] + place + k]
             common += np.any([text[at + k + shift] == word for shift in range(5)], axis=0)
-        likely = common >= LEAST_COMMON
+        left = np.diff(self.begins)[item] - STEPS - place
+        likely = common >= np.ceil(LEAST_COMMON * np.minimum(left, STEPS // 2))
         return item[likely], place[likely], at[likely]
 
 
@@ -147,27 +147,58 @@ def _passages(items: _Items, words: np.ndarray, firsts: np.ndarray) -> Iterator[
             yield owner, which, int(first + start - firsts[owner]), int(first + end - firsts[owner]), edits
 
 
-def _lookup(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    table = benchmark.orderBy("item_id", "text").toArrow()
-    hashes, firsts = hash_words(table["text"].combine_chunks(), ALPHANUMERIC)
-    long_enough = np.flatnonzero(np.diff(firsts) >= MIN_WORDS)
-    ids = table["item_id"].to_pylist()
-    shared = documents.sparkSession.sparkContext.broadcast(
-        ([ids[k] for k in long_enough], [hashes[firsts[k]:firsts[k + 1]] for k in long_enough]))
+def _verbatim(short: dict[int, tuple[np.ndarray, np.ndarray]], words: np.ndarray,
+              firsts: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+    """The places of short items, given by length as sorted hashes with their items."""
+    for size, (keys, items) in short.items():
+        hashes = shingles(words, size)
+        at = np.flatnonzero(np.isin(hashes, keys))
+        text = np.searchsorted(firsts, at, side="right") - 1
+        inside = at + size <= firsts[text + 1]
+        for owner, begin in zip(text[inside].tolist(), at[inside].tolist()):
+            start = begin - int(firsts[owner])
+            for k in range(np.searchsorted(keys, hashes[begin]), np.searchsorted(keys, hashes[begin], side="right")):
+                yield owner, int(items[k]), start, start + size, 0
+
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = _Items(*shared.value)
-        for whole in batches:
-            for batch in slices(whole, "text", 1 << 22):
-                words, begins = hash_words(batch.column("text"), ALPHANUMERIC)
-                rows = list(_passages(items, words, begins)) if len(words) and items.ids else []
-                own = batch.column("doc_id").to_pylist() if rows else []
-                yield pa.RecordBatch.from_pylist(
-                    [{"doc_id": own[text], "item_id": items.ids[item], "first_word": int(first),
-                      "end_word": int(end), "edits": edits} for text, item, first, end, edits in rows], _FOUND)
+Passage = tuple[int, int, int, int, int]
 
-    return (documents.select(F.col("doc_id").cast("long"), F.lower(F.coalesce("text", F.lit(""))).alias("text"))
-            .mapInArrow(search, "doc_id long, item_id long, first_word long, end_word long, edits int"))
+
+def _searches(benchmark: DataFrame) -> Iterator[Callable[[], Callable[[pa.Array], list[Passage]]]]:
+    """Searches for all items, as many at a time as one pass over the documents takes.
+
+    A search is made ready inside a task and then maps lower-case texts to their passages: the
+    number of the text, item_id, first word, end word and edits.
+    """
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.lower("text").alias("text"))
+    passes = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    for number in range(passes):
+        table = (items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
+                 .orderBy("item_id", "text").toArrow())
+        hashes, firsts = hash_words(table["text"].combine_chunks(), ALPHANUMERIC)
+        shared = benchmark.sparkSession.sparkContext.broadcast((table["item_id"].to_pylist(), hashes, firsts))
+
+        def ready(shared=shared) -> Callable[[pa.Array], list[Passage]]:
+            ids, hashes, firsts = shared.value
+            sizes = np.diff(firsts)
+            enough = np.flatnonzero(sizes >= MIN_WORDS)
+            long_ones = _Items(enough, [hashes[firsts[k]:firsts[k + 1]] for k in enough])
+            short = {}
+            for size in np.unique(sizes[(sizes > 0) & (sizes < MIN_WORDS)]).tolist():
+                own = np.flatnonzero(sizes == size)
+                keys = np.array([shingles(hashes[firsts[k]:firsts[k + 1]], size)[0] for k in own])
+                order = np.argsort(keys, kind="stable")
+                short[size] = keys[order], own[order]
+
+            def search(texts: pa.Array) -> list[Passage]:
+                words, begins = hash_words(texts, ALPHANUMERIC)
+                if not len(words):
+                    return []
+                near = [(text, enough[item], *rest) for text, item, *rest in _passages(long_ones, words, begins)] \
+                    if len(enough) else []
+                return [(text, ids[item], *rest) for text, item, *rest in [*near, *_verbatim(short, words, begins)]]
+            return search
+        yield ready
 
 
 _FOUND = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("first_word", pa.int64()),
@@ -177,24 +208,47 @@ _FOUND = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("first_wor
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Passages within a quarter of an item's words of it: doc_id, item_id, first_word, end_word, edits.
 
-    Words are runs of letters and digits, counted from 0 in each document. Items with a null
-    text or fewer than eight words are never found. Null and empty documents have no passages,
-    repeated rows have the same ones, and other columns are ignored.
+    Words are runs of letters and digits, counted from 0 in each document. Items of fewer than
+    eight words must stand there word for word; those without words are never found. Null and
+    empty documents have no passages, repeated rows have the same ones, other columns are
+    ignored, and an empty table on either side gives an empty one.
     """
-    items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.lower("text").alias("text"))
-    passes = max(1, -(-items.count() // ITEMS_AT_ONCE))
-    found = None
-    for number in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        one = _lookup(documents, part)
-        found = one if found is None else found.union(one)
-    return found
+    texts = documents.select(F.col("doc_id").cast("long"), F.lower(F.coalesce("text", F.lit(""))).alias("text"))
+    found = []
+    for ready in _searches(benchmark):
+        def rows(batches: Iterator[pa.RecordBatch], ready=ready) -> Iterator[pa.RecordBatch]:
+            search = ready()
+            for whole in batches:
+                for batch in slices(whole, "text", 1 << 22):
+                    passages = search(batch.column("text"))
+                    own = batch.column("doc_id").to_pylist() if passages else []
+                    yield pa.RecordBatch.from_pylist(
+                        [dict(zip(_FOUND.names, (own[text], *rest))) for text, *rest in passages], _FOUND)
+
+        found.append(texts.mapInArrow(rows, "doc_id long, item_id long, first_word long, end_word long, edits int"))
+    return reduce(DataFrame.union, found)
 
 
 def without_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark item was found, with all their columns."""
-    leaks = find_passages(documents, benchmark).select("doc_id").distinct()
-    return documents.join(leaks, "doc_id", "left_anti")
+    """The documents in which no benchmark item was found, with all their columns.
+
+    Items of fewer than eight words don't count, since they also occur by chance. Rows without a
+    doc_id are searched like all others.
+    """
+    words = F.regexp_count(F.lower("text"), F.lit(r"[0-9a-z\x{80}-\x{10FFFF}]+"))
+    for ready in _searches(benchmark.where(words >= MIN_WORDS)):
+        def clean(batches: Iterator[pa.RecordBatch], ready=ready) -> Iterator[pa.RecordBatch]:
+            search = ready()
+            for whole in batches:
+                for batch in slices(whole, "searched", 1 << 22):
+                    keep = np.ones(len(batch), bool)
+                    keep[[text for text, *_ in search(batch.column("searched"))]] = False
+                    yield batch.select(["row"]).filter(pa.array(keep))
+
+        rows = documents.select(F.struct(*documents.columns).alias("row"),
+                                F.lower(F.coalesce("text", F.lit(""))).alias("searched"))
+        documents = rows.mapInArrow(clean, rows.select("row").schema).select("row.*")
+    return documents
 
 
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
