@@ -3,6 +3,10 @@
 Each stage takes (spark, documents, tables_dir) and returns the documents it keeps, with the
 columns of the documents table. The last returns the packing plan. Between stages the result is
 written to the shared storage, so a failure costs one stage at most.
+
+Null and empty texts pass all filters. Rows without a doc_id are compared, searched and cleaned
+like others, but lines are not counted in them. Of a repeated row one copy is left after the near
+duplicates. An empty table gives an empty plan.
 """
 
 from __future__ import annotations
@@ -30,8 +34,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id."""
-    groups = near_duplicates.near_duplicate_components(docs)
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(COLUMNS)
+    return near_duplicates.without_near_duplicates(docs).select(COLUMNS)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
