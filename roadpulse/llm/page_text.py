@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.tables import read_corpus
 
+# Quotes count after an equals sign only, and one that is never closed is an ordinary character.
+# Nothing is read twice, so broken tags take no longer than others.
 _MARKUP = re.compile(
-    r"<!--(?:.*?-->|.*)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.DOTALL)
+    r"<!--(?:.*?-->|.*)|<[!?][^>]*>?"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>?", re.DOTALL)
 _SPACE = re.compile(r"[ \t\n\f\r]+")
 _ATTRIBUTE = re.compile(r"([^\s/=\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']\S*)))?|\"[^\"]*\"|'[^']*'")
-_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+_HIDING_STYLE = re.compile(r"(?<![\w-])display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*(visible|hidden|collapse)", re.I)
 _NUMBER = re.compile(r"\s*(\d{1,9})")
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -32,7 +35,7 @@ NEVER_SHOWN = {"head", "script", "style", "title", "template", "noscript", "ifra
                "noembed", "noframes", "audio", "video", "canvas"}
 #: Elements set off by an empty line, and those that only start a new line.
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "pre", "blockquote", "table", "figure", "hr"}
-LINES = {"address", "article", "aside", "body", "dd", "details", "div", "dt", "fieldset", "figcaption", "footer",
+LINES = {"address", "article", "aside", "body", "caption", "dd", "details", "div", "dt", "fieldset", "figcaption", "footer",
          "form", "header", "html", "legend", "li", "main", "nav", "option", "section", "summary", "center"}
 #: Start tags that end an open element of the given kinds, searched up to the given borders.
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -89,8 +92,10 @@ class _Flow:
 
 class _Page:
     def __init__(self) -> None:
-        self.open: list[tuple[str, bool]] = []
-        self.hidden = self.pre = 0
+        self.open: list[tuple[str, bool, bool, int]] = []
+        #: Where each kind of element is open, innermost last.
+        self.places: dict[str, list[int]] = {}
+        self.hidden, self.pre, self.visible = 0, 0, True
         self.flows, self.tables, self.lists = [_Flow()], [], []
 
     def start(self, tag: str, written: str) -> None:
@@ -103,8 +108,13 @@ class _Page:
         if not self.hidden and not hides:
             self._lay_out(tag, attributes)
         if tag not in VOID:
-            self.open.append((tag, hides))
+            span = _NUMBER.match(attributes.get("colspan", "")) if tag in ("td", "th") else None
+            self.places.setdefault(tag, []).append(len(self.open))
+            self.open.append((tag, hides, self.visible, max(1, min(1000, int(span[1]))) if span else 1))
             self.hidden += hides
+            # Children inherit visibility, but may set their own.
+            own = _VISIBILITY.findall(attributes.get("style", ""))
+            self.visible = own[-1].lower() == "visible" if own else self.visible
 
     def _lay_out(self, tag: str, attributes: dict[str, str]) -> None:
         flow = self.flows[-1]
@@ -141,20 +151,21 @@ class _Page:
 
     def _imply(self, tags: set[str], borders: set[str]) -> None:
         """Close the innermost open element of ``tags`` and all inside it, unless a border comes first."""
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] in tags:
-                while len(self.open) > at:
-                    self._close(*self.open.pop())
-                return
-            if self.open[at][0] in borders:
-                return
-
-    def _close(self, tag: str, hides: bool) -> None:
+        innermost = lambda kinds: max((self.places[tag][-1] for tag in kinds if self.places.get(tag)), default=-1)
+        at = innermost(tags)
+        if at > innermost(borders - tags):
+            while len(self.open) > at:
+                self.close()
+
+    def close(self) -> None:
+        """Close the innermost open element."""
+        tag, hides, self.visible, span = self.open.pop()
+        self.places[tag].pop()
         self.hidden -= hides
         if self.hidden or hides:
             return
         if tag in ("td", "th") and self.tables and len(self.flows) > 1:
-            self.tables[-1][-1].append(_SPACE.sub(" ", self.flows.pop().text()))
+            self.tables[-1][-1].append((_SPACE.sub(" ", self.flows.pop().text()), span))
         elif tag == "table" and self.tables:
             self._write_table(self.tables.pop())
         elif tag == "pre":
@@ -166,16 +177,26 @@ class _Page:
         elif tag in LINES:
             self.flows[-1].line(1)
 
-    def _write_table(self, rows: list[list[str]]) -> None:
-        rows = [row for row in rows if any(row)]
-        widths = [max(len(row[k]) for row in rows if k < len(row)) for k in range(max(map(len, rows), default=0))]
+    def _write_table(self, rows: list[list[tuple[str, int]]]) -> None:
+        """Write rows of cells, each a text and the columns it spans, so that columns line up."""
+        rows = [row for row in rows if any(text for text, _ in row)]
+        widths = [0] * max((sum(span for _, span in row) for row in rows), default=0)
+        for row in rows:
+            column = 0
+            for text, span in row:
+                if span == 1:
+                    widths[column] = max(widths[column], len(text))
+                column += span
         for row in rows:
-            cells = [cell.ljust(width) for cell, width in zip(row, widths)]
+            cells, column = [], 0
+            for text, span in row:
+                cells.append(text.ljust(sum(widths[column:column + span]) + 2 * (span - 1)))
+                column += span
             self.flows[-1].add("  ".join(cells).rstrip(), True)
             self.flows[-1].line(1)
 
     def text(self, text: str) -> None:
-        if not self.hidden:
+        if self.visible and not self.hidden:
             self.flows[-1].add(unescape(text) if "&" in text else text, self.pre > 0)
 
 
@@ -204,7 +225,7 @@ def render(html: str | None) -> str:
             page.text(html[at:raw_end.start() if raw_end else len(html)])
             at = raw_end.start() if raw_end else len(html)
     while page.open:
-        page._close(*page.open.pop())
+        page.close()
     return page.flows[0].text().strip("\n")
 
 
