@@ -15,6 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,15 +168,15 @@ Passage = tuple[int, int, int, int, int]
 def _searches(benchmark: DataFrame) -> Iterator[Callable[[], Callable[[pa.Array], list[Passage]]]]:
     """Searches for all items, as many at a time as one pass over the documents takes.
 
-    A search is made ready inside a task and then maps lower-case texts to their passages: the
-    number of the text, item_id, first word, end word and edits.
+    A search is made ready inside a task and then maps texts to their passages: the number of the
+    text, item_id, first word, end word and edits.
     """
-    items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.lower("text").alias("text"))
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
     passes = max(1, -(-items.count() // ITEMS_AT_ONCE))
     for number in range(passes):
         table = (items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
                  .orderBy("item_id", "text").toArrow())
-        hashes, firsts = hash_words(table["text"].combine_chunks(), ALPHANUMERIC)
+        hashes, firsts = hash_words(pc.utf8_lower(table["text"].combine_chunks()), ALPHANUMERIC)
         shared = benchmark.sparkSession.sparkContext.broadcast((table["item_id"].to_pylist(), hashes, firsts))
 
         def ready(shared=shared) -> Callable[[pa.Array], list[Passage]]:
@@ -191,7 +192,7 @@ def _searches(benchmark: DataFrame) -> Iterator[Callable[[], Callable[[pa.Array]
                 short[size] = keys[order], own[order]
 
             def search(texts: pa.Array) -> list[Passage]:
-                words, begins = hash_words(texts, ALPHANUMERIC)
+                words, begins = hash_words(pc.utf8_lower(texts), ALPHANUMERIC)
                 if not len(words):
                     return []
                 near = [(text, enough[item], *rest) for text, item, *rest in _passages(long_ones, words, begins)] \
@@ -213,7 +214,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     empty documents have no passages, repeated rows have the same ones, other columns are
     ignored, and an empty table on either side gives an empty one.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.lower(F.coalesce("text", F.lit(""))).alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
     found = []
     for ready in _searches(benchmark):
         def rows(batches: Iterator[pa.RecordBatch], ready=ready) -> Iterator[pa.RecordBatch]:
@@ -240,14 +241,12 @@ def without_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         def clean(batches: Iterator[pa.RecordBatch], ready=ready) -> Iterator[pa.RecordBatch]:
             search = ready()
             for whole in batches:
-                for batch in slices(whole, "searched", 1 << 22):
+                for batch in slices(whole, "text", 1 << 22):
                     keep = np.ones(len(batch), bool)
-                    keep[[text for text, *_ in search(batch.column("searched"))]] = False
-                    yield batch.select(["row"]).filter(pa.array(keep))
+                    keep[[text for text, *_ in search(batch.column("text"))]] = False
+                    yield batch.filter(pa.array(keep))
 
-        rows = documents.select(F.struct(*documents.columns).alias("row"),
-                                F.lower(F.coalesce("text", F.lit(""))).alias("searched"))
-        documents = rows.mapInArrow(clean, rows.select("row").schema).select("row.*")
+        documents = documents.mapInArrow(clean, documents.schema)
     return documents
 
 
