@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from roadpulse.llm.tables import read_corpus
 from roadpulse.llm.words import ALPHANUMERIC, hash_words, mixed, shingles, slices
 
-WALKS, STEPS, SAMPLED = 4, 24, 3
-#: Each walk is sampled once within each of these numbers of steps; short ones find short items.
-REACH = (8, 10, 14, 20)
+STEPS = 24
+#: Items of at least so many words are looked up by longer samples, which fewer other texts share.
+LONG = 15
 #: The last words of an item from which no walk starts.
 LEAST_LEFT = 5
 #: Shorter items count where they stand word for word, and are too common to reject a document for.
@@ -40,26 +40,29 @@ _TABLE_BITS = 20
 BLOCK = 1 << 13
 
 
-def _steps() -> np.ndarray:
-    """The sampled steps of each hash, three apart at least: a walk that stays would repeat a word."""
+def _steps(walks: int, sampled: int, reach: tuple[int, ...]) -> np.ndarray:
+    """The steps that each hash samples: for each walk, once within each number of steps in ``reach``.
+
+    They are three apart at least, since a walk that stays would repeat a word.
+    """
     random = np.random.default_rng(7)
-    apart = 3 * np.arange(SAMPLED)
-    return np.array([[np.sort(random.choice(most - apart[-1], SAMPLED, replace=most <= 8)) + apart for most in REACH]
-                     for _ in range(WALKS)])
+    apart = 3 * np.arange(sampled)
+    return np.array([[np.sort(random.choice(most - apart[-1], sampled, replace=most - apart[-1] < sampled)) + apart
+                      for most in reach] for _ in range(walks)])
 
 
-_SAMPLED_STEPS = _steps()
+LONG_SAMPLES, SHORT_SAMPLES = _steps(3, 4, (14, 17, 20, 24)), _steps(4, 3, (8, 10, 14, 20))
 
 
-def embedded(words: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+def embedded(words: np.ndarray, starts: np.ndarray, samples: np.ndarray) -> Iterator[np.ndarray]:
     """For each walk and sample, a hash of the sampled words for the text from each start on."""
     ended = np.concatenate([words, np.zeros(STEPS + 1, np.uint64)])
-    for walk in range(WALKS):
+    for walk, own in enumerate(samples):
         bits = mixed(ended + np.uint64((walk + 1) * 0x9E3779B97F4A7C15 % 2**64))
         at = starts.copy()
-        hashes = [np.full(len(starts), walk * len(REACH) + k + 1, np.uint64) for k in range(len(REACH))]
-        for step in range(int(_SAMPLED_STEPS[walk].max()) + 1):
-            sampling = [k for k in range(len(REACH)) if step in _SAMPLED_STEPS[walk][k]]
+        hashes = [np.full(len(starts), walk * len(own) + k + 1, np.uint64) for k in range(len(own))]
+        for step in range(int(own.max()) + 1):
+            sampling = [k for k in range(len(own)) if step in own[k]]
             word = ended[at] if sampling else None
             for k in sampling:
                 hashes[k] ^= word
@@ -84,12 +87,12 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 class _Items:
     """Embedded benchmark items: hash, item and the word of the item at which it was taken."""
 
-    def __init__(self, ids: np.ndarray, words: list[np.ndarray]) -> None:
-        self.ids, self.words = ids, words
+    def __init__(self, ids: np.ndarray, words: list[np.ndarray], samples: np.ndarray) -> None:
+        self.ids, self.words, self.samples = ids, words, samples
         keys, items, places = [], [], []
         for item, own in enumerate(words):
             starts = np.arange(max(1, len(own) - LEAST_LEFT))
-            for hashes in embedded(own, starts):
+            for hashes in embedded(own, starts, samples):
                 keys.append(hashes)
                 items.append(np.full(len(starts), item))
                 places.append(starts)
@@ -106,26 +109,27 @@ class _Items:
 
     def near(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(item, word of the item, word of the text) wherever hashes agree and most words near do."""
-        found = []
+        text = np.concatenate([np.zeros(2, np.uint64), words, np.zeros(STEPS, np.uint64)])
+        found = [np.zeros((3, 0), np.int64)]
         for begin in range(0, len(words), BLOCK):
             starts = np.arange(min(BLOCK, len(words) - begin))
-            for hashes in embedded(words[begin:begin + BLOCK + STEPS], starts):
+            for hashes in embedded(words[begin:begin + BLOCK + STEPS], starts, self.samples):
                 at = np.flatnonzero(self.known[hashes >> np.uint64(64 - _TABLE_BITS)])
                 first = np.searchsorted(self.keys, hashes[at])
                 count = np.searchsorted(self.keys, hashes[at], side="right") - first
                 which = np.repeat(first, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                found.append(np.stack([self.items[which], self.places[which], begin + np.repeat(at, count)]))
-        item, place, at = np.concatenate(found, axis=1)
-        if not len(item):
-            return item, place, at
-        text = np.concatenate([np.zeros(2, np.uint64), words, np.zeros(STEPS, np.uint64)])
+                if len(which):
+                    hits = np.stack([self.items[which], self.places[which], begin + np.repeat(at, count)])
+                    found.append(hits[:, self._likely(text, *hits)])
+        return tuple(np.concatenate(found, axis=1))
+
+    def _likely(self, text: np.ndarray, item: np.ndarray, place: np.ndarray, at: np.ndarray) -> np.ndarray:
         common = np.zeros(len(item), np.int64)
         for k in range(STEPS // 2):
             word = self.flat[self.begins[item] + place + k]
             common += np.any([text[at + k + shift] == word for shift in range(5)], axis=0)
         left = np.diff(self.begins)[item] - STEPS - place
-        likely = common >= np.ceil(LEAST_COMMON * np.minimum(left, STEPS // 2))
-        return item[likely], place[likely], at[likely]
+        return common >= np.ceil(LEAST_COMMON * np.minimum(left, STEPS // 2))
 
 
 def _passages(items: _Items, words: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
@@ -182,8 +186,10 @@ def _searches(benchmark: DataFrame) -> Iterator[Callable[[], Callable[[pa.Array]
         def ready(shared=shared) -> Callable[[pa.Array], list[Passage]]:
             ids, hashes, firsts = shared.value
             sizes = np.diff(firsts)
-            enough = np.flatnonzero(sizes >= MIN_WORDS)
-            long_ones = _Items(enough, [hashes[firsts[k]:firsts[k + 1]] for k in enough])
+            kinds = [(np.flatnonzero(sizes >= LONG), LONG_SAMPLES),
+                     (np.flatnonzero((sizes >= MIN_WORDS) & (sizes < LONG)), SHORT_SAMPLES)]
+            embedded_items = [_Items(own, [hashes[firsts[k]:firsts[k + 1]] for k in own], samples)
+                              for own, samples in kinds if len(own)]
             short = {}
             for size in np.unique(sizes[(sizes > 0) & (sizes < MIN_WORDS)]).tolist():
                 own = np.flatnonzero(sizes == size)
@@ -195,8 +201,8 @@ def _searches(benchmark: DataFrame) -> Iterator[Callable[[], Callable[[pa.Array]
                 words, begins = hash_words(pc.utf8_lower(texts), ALPHANUMERIC)
                 if not len(words):
                     return []
-                near = [(text, enough[item], *rest) for text, item, *rest in _passages(long_ones, words, begins)] \
-                    if len(enough) else []
+                near = [(text, items.ids[item], *rest) for items in embedded_items
+                        for text, item, *rest in _passages(items, words, begins)]
                 return [(text, ids[item], *rest) for text, item, *rest in [*near, *_verbatim(short, words, begins)]]
             return search
         yield ready
