@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from roadpulse.operators import (
     condition,
     documents,
+    fault_causes,
     fleet_health,
     profiles,
     sequences,
@@ -27,7 +28,7 @@ from roadpulse.operators import (
     windows,
 )
 from roadpulse.operators import speed_analysis as sa
-from roadpulse.plans import bucketed, explore, status_load, storage
+from roadpulse.plans import bucketed, explore, snapshots, status_load, storage
 from roadpulse.schemas import READING
 from roadpulse.session import run_folder
 from roadpulse.sources import read_table, stream_table
@@ -41,6 +42,7 @@ from roadpulse.streaming import (
     live_trips,
     near_misses,
     runner,
+    silence,
     unified,
     upsert,
 )
@@ -442,6 +444,27 @@ def stream_overspeed_cumulative(spark: SparkSession, tables_dir: str) -> DataFra
     return cumulative.cumulative_vehicles(spark, root)
 
 
+def overspeed_store_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The overspeed store as saved at each midnight."""
+    root = run_folder(spark, "overspeed_store_snapshots")
+    snapshots.take_snapshots(_drive_log(spark, tables_dir), root)
+    return snapshots.overspeed_snapshots(spark, root)
+
+
+def stream_silent_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cars that sent neither readings nor status records for more than three days."""
+    root = run_folder(spark, "stream_silent_vehicles")
+    sources = {name: stream_table(spark, tables_dir, name) for name in ("drive_log", "status_log")}
+    runner.drain(silence.start_silence_watch(root, sources))
+    return silence.silences(spark, root, len(sources))
+
+
+def driving_before_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each car was driven in the week before an engine fault, and before that week."""
+    return fault_causes.driving_before_faults(_drive_log(spark, tables_dir),
+                                              read_table(spark, tables_dir, "status_log"))
+
+
 def stream_area_leaders_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fastest vehicles per area and day, corrected as late readings come in."""
     root = run_folder(spark, "stream_area_leaders_daily")

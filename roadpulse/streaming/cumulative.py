@@ -12,6 +12,8 @@ repeating one gives the same totals, since both tables can be read as they were
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,12 +70,12 @@ def with_day(readings: DataFrame) -> DataFrame:
     return readings.withColumn("event_date", utc_date("event_time"))
 
 
-def vehicle_means(totals: DataFrame, limit=OVERSPEED_LIMIT_KMH) -> DataFrame:
-    """Mean, count and overspeed flag from ``(vehicle_id, sum_cents, n_speeds)`` rows."""
+def vehicle_means(totals: DataFrame, limit=OVERSPEED_LIMIT_KMH, more: Sequence[str] = ()) -> DataFrame:
+    """Mean, count and overspeed flag from ``(vehicle_id, sum_cents, n_speeds)`` rows and ``more`` columns."""
     sums = (totals.where(F.col("n_speeds") > 0)
-            .select("vehicle_id", F.col("sum_cents").alias("_sum_cents"),
+            .select(*more, "vehicle_id", F.col("sum_cents").alias("_sum_cents"),
                     F.col("n_speeds").alias("n_readings")))
-    return sums.select("vehicle_id", *mean_columns(limit)[:1], "n_readings",
+    return sums.select(*more, "vehicle_id", *mean_columns(limit)[:1], "n_readings",
                        *mean_columns(limit)[1:])
 
 
