@@ -48,7 +48,7 @@ def test_snapshots_of_an_empty_log(spark, scratch):
 
 
 def test_silences_show_while_they_last_and_end_later(spark, scratch):
-    def deliver(table, schema, number, *times):
+    def deliver(table, number, *times):
         rows = spark.createDataFrame([(number, ts(t), ts(t), car) for car, t in times],
                                      "reading_id long, event_time timestamp, received_time timestamp, vehicle_id string")
         rows.write.parquet(f"{scratch}/{table}/{number}")
@@ -60,14 +60,14 @@ def test_silences_show_while_they_last_and_end_later(spark, scratch):
         return normalized(silence.silences(spark, f"{scratch}/store", 2).collect())
 
     start = "2024-01-01T12:00:00"
-    deliver("drive_log", DRIVE_LOG, 1, ("A", start), ("B", start), ("B", "2024-01-04T12:00:00"), ("C", "2024-01-20T00:00:00"))
-    (spark.createDataFrame([], STATUS_LOG).write.parquet(f"{scratch}/status_log/0"))
+    deliver("drive_log", 1, ("A", start), ("B", start), ("B", "2024-01-04T12:00:00"), ("C", "2024-01-20T00:00:00"))
+    spark.createDataFrame([], STATUS_LOG).write.parquet(f"{scratch}/status_log/0")
     assert watch() == []
-    deliver("status_log", STATUS_LOG, 2, ("B", "2024-01-07T12:00:00.000001"), ("C", "2024-01-13T00:00:00"))
+    deliver("status_log", 2, ("B", "2024-01-07T12:00:00.000001"), ("C", "2024-01-13T00:00:00"))
     silent_a, silent_b = ("A", ts(start), None), ("B", ts("2024-01-04T12:00:00"), ts("2024-01-07T12:00:00.000001"))
     assert watch() == normalized([silent_a, silent_b])
     assert watch() == normalized([silent_a, silent_b])
-    deliver("drive_log", DRIVE_LOG, 3, ("A", "2024-01-12T00:00:00"), ("B", "2024-01-05T00:00:00"))
+    deliver("drive_log", 3, ("A", "2024-01-12T00:00:00"), ("B", "2024-01-05T00:00:00"))
     assert watch() == [("A", ts(start), ts("2024-01-12T00:00:00"))]
 
 
