@@ -15,9 +15,11 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from roadpulse.functions.timecols import utc_date
 from roadpulse.operators import (
     condition,
     documents,
+    driving_styles,
     fault_causes,
     fleet_health,
     profiles,
@@ -28,9 +30,9 @@ from roadpulse.operators import (
     windows,
 )
 from roadpulse.operators import speed_analysis as sa
-from roadpulse.plans import bucketed, explore, snapshots, status_load, storage
+from roadpulse.plans import bucketed, erasure, explore, snapshots, status_load, storage
 from roadpulse.schemas import READING
-from roadpulse.session import run_folder
+from roadpulse.session import run_folder, storage_root
 from roadpulse.sources import read_table, stream_table
 from roadpulse.streaming import (
     alerts,
@@ -48,6 +50,9 @@ from roadpulse.streaming import (
 )
 
 
+TEST_RIG = "SC00000000"
+
+
 def _drive_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "drive_log")
 
@@ -234,7 +239,7 @@ def search_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All keyed readings of the fleet test rig SC00000000."""
-    return explore.lookup_by_key(_drive_log(spark, tables_dir), "SC00000000")
+    return explore.lookup_by_key(_drive_log(spark, tables_dir), TEST_RIG)
 
 
 # Ad-hoc question answered by sql_query: overspeed readings per area and day,
@@ -296,6 +301,12 @@ def driving_keyed_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "speed_kmh", "accel_step", "brake_step", "steer_angle", "turn_signal")
 
 
+def driving_style_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fleet in five segments of cars driven alike."""
+    storage_root(spark)
+    return driving_styles.driving_style_segments(_drive_log(spark, tables_dir))
+
+
 # Status records ---------------------------------------------------------------
 
 def _status_ingest(spark: SparkSession, tables_dir: str, run: str) -> dict[str, DataFrame]:
@@ -368,6 +379,29 @@ def overspeed_vehicle_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.overspeed_vehicles(feed.overspeed_store(spark, paths))
 
 
+def _collected(spark: SparkSession, tables_dir: str, table: str, root: str, day: str, time: str,
+               about=erasure.rows_of) -> erasure.Store:
+    """A table stored as collected, by the UTC date of ``time``."""
+    dated = read_table(spark, tables_dir, table).withColumn(day, utc_date(time))
+    storage.write_days(dated, f"{root}/{table}", day)
+    return erasure.Store(f"{root}/{table}", storage.table_schema(dated, day), [day], about)
+
+
+def erase_vehicle_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fleet test rig erased from all stores; rows removed from the collected tables by day."""
+    paths = _fanout(spark, tables_dir, "erase_vehicle_data")
+    ingested = _status_ingest(spark, tables_dir, paths.root)
+    for store in [*feed.erasable_stores(paths), *status_load.erasable_stores(
+            ingested, f"{paths.root}/status", f"{paths.root}/status_rejects")]:
+        erasure.erase(spark, store, [TEST_RIG])
+    root = f"{paths.root}/collected"
+    tables = {"driving": _collected(spark, tables_dir, "drive_log", root, "event_date", "event_time"),
+              "status": _collected(spark, tables_dir, "status_log", root, "event_date", "event_time"),
+              "feed": _collected(spark, tables_dir, "drive_msgs", root, "publish_date", "publish_time",
+                                 erasure.messages_of)}
+    return erasure.erase_with_report(spark, tables, [TEST_RIG], f"{root}/erased")
+
+
 def compact_closed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed days of the live keyed store copied into a compact daily table."""
     paths = _fanout(spark, tables_dir, "compact_closed_days")

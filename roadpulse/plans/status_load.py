@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from roadpulse.operators import documents
 from roadpulse.plans import storage
+from roadpulse.plans.erasure import Store
 
 
 def ingest_status(status: DataFrame, table_path: str, rejects_path: str) -> dict[str, DataFrame]:
@@ -40,6 +41,13 @@ def ingest_status(status: DataFrame, table_path: str, rejects_path: str) -> dict
             "rejects": stored_rejects.select(*[c for c in rejects.columns if c != "event_date"])}
 
 
+def erasable_stores(stored: dict[str, DataFrame], table_path: str, rejects_path: str) -> list[Store]:
+    """What ``plans.erasure`` has to go through to erase a vehicle from the tables of ``ingest_status``."""
+    return [Store(path, storage.table_schema(storage.with_event_date(stored[part])), [storage.DATE_COL],
+                  order=["vehicle_id", "event_time"])
+            for part, path in (("status", table_path), ("rejects", rejects_path))]
+
+
 def store_status_documents(status: DataFrame, path: str) -> DataFrame:
     """Store status documents by event date, sorted by (vehicle_id, event_time).
 

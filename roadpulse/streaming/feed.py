@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpulse.functions import feed_codec
 from roadpulse.functions.keys import READING_KEY, distinct_readings
 from roadpulse.functions.timecols import hour_start, utc_date
+from roadpulse.plans.erasure import Store, messages_of, runs_of
 from roadpulse.plans.keyed_table import KeyedTable
 from roadpulse.schemas import READING
 from roadpulse.streaming import alerts, runner
@@ -181,8 +182,8 @@ def start_fanout(messages: DataFrame, paths: FanoutPaths, window: str = "10 minu
     alert_rows = alerts.overspeed_alerts(accepted, window, None, delay)
     return [
         start_ingest(messages, paths, f"{name}_decode", **trigger),
-        runner.start_file_sink(alert_rows, paths.alerts, paths.checkpoint("alerts"),
-                               f"{name}_alerts", **trigger),
+        runner.start_batch_sink(alert_rows, runner.batch_writer(paths.alerts), paths.checkpoint("alerts"),
+                                f"{name}_alerts", **trigger),
     ]
 
 
@@ -204,7 +205,16 @@ def rejects_store(spark: SparkSession, paths: FanoutPaths) -> DataFrame:
 
 def overspeed_store(spark: SparkSession, paths: FanoutPaths) -> DataFrame:
     """All alerts appended to the overspeed store."""
-    return runner.read_files(spark, paths.alerts, ALERTS)
+    return runner.read_batches(spark, paths.alerts, ALERTS).drop(runner.BATCH_COL)
+
+
+def erasable_stores(paths: FanoutPaths) -> list[Store]:
+    """What ``plans.erasure`` has to go through to erase a vehicle from the fan-out's stores."""
+    batch = T.StructField(runner.BATCH_COL, T.LongType())
+    return [runs_of(keyed_table(paths)),
+            Store(paths.alerts, T.StructType([*ALERTS.fields, batch]), [runner.BATCH_COL]),
+            Store(paths.rejects, T.StructType([*REJECTS.fields, batch]), [runner.BATCH_COL, "publish_date"],
+                  messages_of)]
 
 
 def overspeed_vehicles(alert_rows: DataFrame) -> DataFrame:
