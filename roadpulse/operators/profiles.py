@@ -101,18 +101,25 @@ FROM l GROUP BY 1, 2
 def duplicate_readings_report(driving: DataFrame) -> DataFrame:
     """Per UTC day: rows, distinct readings, exact repeats, keys and corrected keys.
 
-    Copies are counted per reading first, partially on the map side, so even
-    a reading redelivered millions of times costs one row per task in the
-    shuffle; then per key, then per day.
+    Readings and keys are counted apart, each reduced once and then summed by
+    day, so a task holds one table of readings or of keys at a time. Both are
+    reduced on the map side first: a reading redelivered millions of times
+    costs one row per task in the shuffle.
     """
-    per_reading = (driving.groupBy("vehicle_id", "event_time", "reading_id")
-                   .agg(F.count(F.lit(1)).alias("copies")))
-    per_key = (per_reading.groupBy("vehicle_id", "event_time")
-               .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("ids")))
-    return (per_key.groupBy(utc_date("event_time").alias("event_date"))
-            .agg(F.sum("rows").alias("n_rows"), F.sum("ids").alias("n_distinct_readings"),
-                 F.count(F.lit(1)).alias("n_keys"),
-                 F.count(F.when(F.col("ids") > 1, 1)).alias("n_corrected_keys"))
+    day = utc_date("event_time").alias("event_date")
+    readings = (driving.select("vehicle_id", "event_time", "reading_id").distinct()
+                .groupBy(day).agg(F.count(F.lit(1)).alias("n_distinct_readings")))
+    per_key = (driving.groupBy("vehicle_id", "event_time")
+               .agg(F.count(F.lit(1)).alias("rows"), F.count("reading_id").alias("ids"),
+                    F.min("reading_id").alias("least"), F.max("reading_id").alias("greatest")))
+    # A missing id counts as an id of its own.
+    corrected = (F.col("least") < F.col("greatest")) | F.col("ids").between(1, F.col("rows") - 1)
+    keys = (per_key.groupBy(day)
+            .agg(F.sum("rows").alias("n_rows"), F.count(F.lit(1)).alias("n_keys"),
+                 F.count_if(corrected).alias("n_corrected_keys")))
+    counts = ["n_rows", "n_distinct_readings", "n_keys", "n_corrected_keys"]
+    return (readings.unionByName(keys, allowMissingColumns=True)
+            .groupBy("event_date").agg(*[F.sum(c).alias(c) for c in counts])
             .select("event_date", "n_rows", "n_distinct_readings",
                     (F.col("n_rows") - F.col("n_distinct_readings")).alias("n_exact_repeats"),
                     "n_keys", "n_corrected_keys"))

@@ -20,6 +20,12 @@ def test_exact_profiles_match_reference_sql(spark, sf001, odd):
                            profiles.ARRIVAL_LATENESS_PROFILE_SQL, tables)
 
 
+def test_no_stage_of_the_duplicates_report_holds_two_tables_of_keys(spark, sf001):
+    report = jobs.duplicate_readings_report(spark, sf001)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert max(stage.count("HashAggregate(keys=[vehicle_id") for stage in plan.split("Exchange ")) == 1
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_approx_distinct_within_five_percent(spark, data_root, which):
     drive_log = spark.read.parquet(f"{data_root}/{which}/drive_log.parquet")
