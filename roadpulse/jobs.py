@@ -391,9 +391,8 @@ def erase_vehicle_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fleet test rig erased from all stores; rows removed from the collected tables by day."""
     paths = _fanout(spark, tables_dir, "erase_vehicle_data")
     ingested = _status_ingest(spark, tables_dir, paths.root)
-    for store in [*feed.erasable_stores(paths), *status_load.erasable_stores(
-            ingested, f"{paths.root}/status", f"{paths.root}/status_rejects")]:
-        erasure.erase(spark, store, [TEST_RIG])
+    erasure.erase_all(spark, [*feed.erasable_stores(paths), *status_load.erasable_stores(
+        ingested, f"{paths.root}/status", f"{paths.root}/status_rejects")], [TEST_RIG])
     root = f"{paths.root}/collected"
     tables = {"driving": _collected(spark, tables_dir, "drive_log", root, "event_date", "event_time"),
               "status": _collected(spark, tables_dir, "status_log", root, "event_date", "event_time"),

@@ -10,7 +10,8 @@ know the vehicle: erase once more when its last open windows have been written.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -63,10 +64,14 @@ class Store:
     def folders(self, rows: DataFrame) -> list[str]:
         return sorted(self.folder(row) for row in rows.select(*self.partitions).distinct().collect())
 
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        """Rows as they are written. They come from files of useful size in such folders: no shuffle."""
+        return rows.sortWithinPartitions(*self.partitions, *self.order)
+
     def write(self, rows: DataFrame, path: str, mode: str) -> None:
         """Write rows in folders: over all that ``path`` holds (static) or only over their own (dynamic)."""
-        (rows.hint("rebalance", *self.partitions).sortWithinPartitions(*self.partitions, *self.order)
-         .write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*self.partitions).parquet(path))
+        (self.in_order(rows).write.mode("overwrite").option("partitionOverwriteMode", mode)
+         .partitionBy(*self.partitions).parquet(path))
 
 
 def runs_of(table: KeyedTable) -> Store:
@@ -113,6 +118,12 @@ def erase(spark: SparkSession, store: Store, vehicle_ids: Sequence[str]) -> None
     finish_stopped(spark, store)
 
 
+def erase_all(spark: SparkSession, stores: Iterable[Store], vehicle_ids: Sequence[str]) -> None:
+    """Erase from several stores at once: the short jobs of one fill the gaps that others leave."""
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda store: erase(spark, store, vehicle_ids), stores))
+
+
 def erase_with_report(spark: SparkSession, tables: Mapping[str, Store], vehicle_ids: Sequence[str],
                       report: str) -> DataFrame:
     """Erase vehicles from day-partitioned tables; per table and day: rows before, erased and left.
@@ -130,8 +141,7 @@ def erase_with_report(spark: SparkSession, tables: Mapping[str, Store], vehicle_
             for name, store in tables.items()])
 
     by_day(F.count("*").alias("n_before"), F.count_if("gone").alias("n_erased")).write.parquet(report)
-    for store in tables.values():
-        erase(spark, store, vehicle_ids)
+    erase_all(spark, tables.values(), vehicle_ids)
     left = by_day(F.count("*").alias("n_left"))
     return (spark.read.schema(REMOVED).parquet(report).join(left, ["table_name", "stored_date"], "left")
             .select(*REMOVED.names, F.coalesce("n_left", F.lit(0)).alias("n_left")))

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from helpers import DRIVING_SCHEMA, assert_matches_sql, driving, normalized, ts
+from helpers import DRIVING_SCHEMA, assert_matches_sql, driving, normalized, plan_text, ts
 
 from roadpulse import jobs
 from roadpulse.operators import driving_styles
@@ -51,6 +51,10 @@ def test_only_days_of_the_vehicle_are_written_again(spark, store):
     assert spark.read.schema(store.schema).parquet(f"{store.path}/_erasure/kept").isEmpty()
 
 
+def test_kept_rows_are_not_shuffled(spark, store):
+    assert "Exchange" not in plan_text(store.in_order(store.rows(spark).where("vehicle_id <> 'A'")))
+
+
 @pytest.mark.parametrize("fails_at", [1, 2, 3, 4])
 def test_a_stopped_erasure_is_finished_by_the_next(spark, store, monkeypatch, fails_at):
     calls, write, plan = [], erasure.Store.write, erasure._plan
