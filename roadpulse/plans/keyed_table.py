@@ -7,7 +7,8 @@ thus read from a few runs per level, of which there are log(n).
 Batches are numbered from 0. Which runs make up the table after a batch follows from its number,
 so there is no list of runs to keep, an earlier state can be read as long as its runs exist, and
 a batch that is sent again is recognised and changes nothing. Runs that were merged stay in
-place, since readers may still use them; a retention policy can expire them.
+place, since readers may still use them; a retention policy can expire them. Tables that only
+their own writer reads can be ``recycled``: new runs then take the place of merged ones.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +37,7 @@ class KeyedTable:
     order: Sequence[str]
     day: str | None = None
     fan_in: int = 8
+    recycled: bool = False
 
     def count(self, spark: SparkSession) -> int:
         """How many batches the table holds."""
@@ -56,8 +58,11 @@ class KeyedTable:
             batches, level = batches // self.fan_in, level + 1
         return found
 
-    def add(self, batch: DataFrame, number: int) -> None:
-        """Store batch ``number``; one that is held already is left as it is."""
+    def add(self, batch: DataFrame, number: int, needed: Column | None = None) -> None:
+        """Store batch ``number``; one that is held already is left as it is.
+
+        Rows that are not ``needed`` any more are dropped when their runs are merged.
+        """
         spark = batch.sparkSession
         if number < self.count(spark):
             return
@@ -65,7 +70,8 @@ class KeyedTable:
         self._write(newest, self._run(0, number))
         batches, level = number + 1, 0
         while batches % self.fan_in == 0:
-            merged = self._newest(self._read(spark, [self._run(level, k) for k in range(batches - self.fan_in, batches)]))
+            held = self._read(spark, [self._run(level, k) for k in range(batches - self.fan_in, batches)])
+            merged = self._newest(held if needed is None else held.where(needed))
             batches, level = batches // self.fan_in, level + 1
             self._write(merged.repartitionByRange(*self._sorting), self._run(level, batches - 1))
         # Two slots in turn: one of them is whole at any time.
@@ -92,6 +98,8 @@ class KeyedTable:
         return self._newest(self.rows(spark, before))
 
     def _run(self, level: int, number: int) -> str:
+        # The runs before these have been merged, also for a batch that is sent again.
+        number = number % (2 * self.fan_in) if self.recycled else number
         return f"{self.path}/level={level}/run={number}"
 
     @property

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
 from helpers import assert_matches_sql, driving, normalized, plan_text
+from pyspark.sql import functions as F
 
 from roadpulse import jobs
 from roadpulse.functions.keys import keyed_readings
@@ -47,6 +49,17 @@ def test_table_equals_the_newest_row_of_each_key(spark, scratch):
     assert len(held.runs(13)) == 3
 
 
+def test_a_recycled_table_keeps_only_what_is_needed(spark, scratch):
+    held = table(spark, scratch, fan_in=2, recycled=True)
+    for number in range(11):
+        held.add(spark.createDataFrame([(f"v{number}", number, 0)], SCHEMA), number, needed=F.col("n") > number - 3)
+        kept = {row.n for row in held.current(spark).collect()}
+        assert set(range(max(0, number - 2), number + 1)) <= kept and len(kept) <= 8
+        before = {row.n for row in held.current(spark, before=number).collect()}
+        assert set(range(max(0, number - 3), number)) <= before
+    assert len(os.listdir(f"{scratch}/level=0")) == 4
+
+
 def test_tables_of_several_sources_are_read_as_one(spark, scratch):
     one, other = table(spark, f"{scratch}/one"), table(spark, f"{scratch}/other")
     one.append(spark.createDataFrame([("a", 1, 1), ("b", 1, 5)], SCHEMA))

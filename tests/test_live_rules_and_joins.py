@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import os
 import random
 
 import pytest
@@ -122,6 +123,36 @@ def test_a_status_lasts_until_the_next_whichever_stream_runs_ahead(spark, scratc
     assert [(r.reading_id, r.status_id, r.engine) for r in rows] == [(1, None, None), (2, 1, "ok"), (3, 1, "ok"), (4, 2, "fail")]
 
 
+def test_readings_wait_on_disk_and_are_joined_once(spark, scratch):
+    def deliver(number, readings, statuses):
+        """New rows of both sources, fed to a restarted stream."""
+        rows = driving(spark, [(key, when, "A", "x", "1") for key, when in readings])
+        rows.coalesce(1).write.parquet(f"{scratch}/driving/{number}")
+        rows = spark.createDataFrame([(key, ts(when), ts(when), "A", "f", "{}") for key, when in statuses], STATUS_LOG)
+        rows.coalesce(1).write.parquet(f"{scratch}/status/{number}")
+        query = live_condition.start_driving_with_status(
+            stream_folder(spark, f"{scratch}/driving", DRIVE_LOG), stream_folder(spark, f"{scratch}/status", STATUS_LOG),
+            f"{scratch}/run", "1 day")
+        runner.drain(query)
+        assert not any(progress.stateOperators for progress in query.recentProgress)
+        found = live_condition.joined_readings(spark, f"{scratch}/run").orderBy("event_time").collect()
+        return [(r.reading_id, r.status_id) for r in found]
+
+    first = deliver(0, [(1, "2024-01-01T00:00:00"), (2, "2024-01-04T00:00:00"), (3, "2024-01-05T00:00:00")],
+                    [(1, "2024-01-03T00:00:00"), (2, "2024-01-08T00:00:00")])
+    assert first == [(1, None), (2, 1)]
+    # A correction of a reading that waits; the other source has nothing new to tell.
+    rows = ([(4, "2024-01-05T00:00:00"), (5, "2024-01-06T00:00:00"), (6, "2024-01-07T00:00:00")], [])
+    second = [*first, (4, 1), (5, 1)]
+    assert deliver(1, *rows) == second
+    # The batch is done again if the stream stopped before it was noted as done.
+    for noted in ("1", ".1.crc"):
+        os.remove(f"{scratch}/run/_checkpoint/commits/{noted}")
+    assert deliver(2, [], []) == second
+    assert deliver(3, [(7, "2024-01-09T00:00:00")], [(3, "2024-01-06T12:00:00"), (4, "2024-01-09T00:00:00")]) == [
+        *second, (6, 3)]
+
+
 def test_range_summaries_stay_within_their_errors(spark, odd):
     rows = jobs.speed_summary_by_range(spark, odd).collect()
     readings = [(r.event_time.date(), r.area_id, r.vehicle_id, r.speed_kmh) for r in speed_summaries.keyed_readings(
